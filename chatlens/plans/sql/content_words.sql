@@ -1,0 +1,11 @@
+-- Word occurrences whose lower-case form is not a stop word.  The capital dotted I
+-- lower-cases to i plus a combining dot under the Unicode default mapping.
+with m as (
+  select "timestamp" at time zone 'UTC' as ts, channel, author,
+         trim(regexp_replace(content, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') as content
+  from chat_messages
+), t as (
+  select ts, channel, author, unnest(string_split(content, ' ')) as word from m
+)
+select ts as "timestamp", channel, author, word from t
+where word <> '' and lower(replace(word, 'İ', 'i' || chr(775))) not in ({stop_words})
