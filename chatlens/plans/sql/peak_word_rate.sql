@@ -11,4 +11,4 @@ with m as (
 select channel, time_bucket(interval '10 minutes', minute) as "timestamp",
        cast(max(wordcount) as bigint) as wordcount
 from wpm group by channel, time_bucket(interval '10 minutes', minute)
-order by channel, "timestamp"
+order by channel nulls first, "timestamp"

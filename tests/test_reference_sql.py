@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns exactly the rows the SQL states."""
+"""Every query with reference SQL returns exactly the rows the SQL states; where
+the query fixes an order, the order matches too."""
 
 from __future__ import annotations
 
@@ -8,17 +9,23 @@ from chatlens.plans import queries as Q
 from chatlens.plans import reference_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
-ORDERED = {"peak_word_rate", "top_users", "top_words", "top_users_by_total", "top_words_by_total"}
+ORDERED = {
+    "peak_word_rate",
+    "top_users",
+    "top_words",
+    "top_users_by_total",
+    "top_words_by_total",
+    "word_count_series",
+    "word_leaderboard",
+    "user_leaderboard",
+    "global_top_words",
+}
 
 
 @pytest.mark.parametrize("name", reference_sql.names())
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_query_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    df = getattr(Q, name)(spark, root)
-    actual = spark_rows(df)
+    actual = spark_rows(getattr(Q, name)(spark, root))
     expected = duck_rows(root, reference_sql.load(name))
-    assert_same_rows(actual, expected, context=f"{name}@{folder}")
-    if name in ORDERED:
-        keys = [tuple(r[:1]) for r in actual]
-        assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or "")), name
+    assert_same_rows(actual, expected, ordered=name in ORDERED, context=f"{name}@{folder}")
