@@ -24,12 +24,28 @@ def stop_word_list() -> str:
 def names() -> list[str]:
     """Names of the queries that have reference SQL."""
     folder = resources.files("chatlens.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(
+        p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
+
+
+def _read(name: str) -> str:
+    return resources.files("chatlens.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of query ``name``, ready to run."""
-    text = resources.files("chatlens.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    """The reference SQL of query ``name``, ready to run.
+
+    ``{stop_words}`` expands to the stop-word list and ``{decoded_wire}`` to the
+    shared common table expression that decodes topic records.
+    """
+    text = _read(name)
+    if "{decoded_wire}" in text:
+        text = text.replace("{decoded_wire}", _strip_comments(_read("_decoded_wire")))
     return text.replace("{stop_words}", stop_word_list())
 
 

@@ -53,17 +53,27 @@ def serve_stream(
     output_mode: str = "update",
     query_name: str | None = None,
     fmt: str = "parquet",
+    trace: str | None = None,
     **options,
 ) -> StreamingQuery:
     """Upsert each trigger's changed rows of a streaming aggregate into a serving table.
 
     The checkpoint makes the query resume where it stopped; if a micro-batch is
     replayed after a failure its rows are appended again, which set semantics
-    absorb.
+    absorb.  With ``trace`` set, each trigger's rows are also kept in that
+    folder under ``batch=<id>``, replaced (not doubled) if the batch replays.
     """
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        serve_batch(batch, path, "append", fmt, **options)
+    def write(batch: DataFrame, epoch: int) -> None:
+        if trace is None:
+            serve_batch(batch, path, "append", fmt, **options)
+            return
+        batch.persist()
+        try:
+            serve_batch(batch, path, "append", fmt, **options)
+            _keyed(batch).write.mode("overwrite").parquet(f"{trace}/batch={epoch}")
+        finally:
+            batch.unpersist()
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:

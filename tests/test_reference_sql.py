@@ -7,6 +7,7 @@ import pytest
 
 from chatlens.plans import queries as Q
 from chatlens.plans import reference_sql
+from chatlens.plans import streams as S
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 ORDERED = {
@@ -26,6 +27,7 @@ ORDERED = {
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_query_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    actual = spark_rows(getattr(Q, name)(spark, root))
+    query = getattr(Q, name, None) or getattr(S, name)
+    actual = spark_rows(query(spark, root))
     expected = duck_rows(root, reference_sql.load(name))
     assert_same_rows(actual, expected, ordered=name in ORDERED, context=f"{name}@{folder}")
