@@ -51,12 +51,19 @@ def live_word_rate_serving(spark: SparkSession, root: str) -> DataFrame:
     return views.word_count_series(serving.read_serving(spark, path, "wordcount"))
 
 
+def serve_word_totals(spark: SparkSession, records: DataFrame, cfg: live.LiveConfig) -> DataFrame:
+    """Run the running word-total stream over ``records`` until caught up and
+    return the serving view.  Calling it again with the same ``cfg`` resumes
+    from the checkpoint and keeps adding to the same serving table."""
+    messages = live.clean_messages(records)
+    path = _serve(spark, cfg, "wordfreq", live.word_totals(messages, cfg))
+    return views.word_leaderboard(serving.read_serving(spark, path, "wordfreq"), ordered=False)
+
+
 def live_word_totals_serving(spark: SparkSession, root: str) -> DataFrame:
     """Running word totals per channel in the serving table; its view after the input."""
     cfg = job_config(spark, "live_word_totals_serving")
-    messages = live.clean_messages(topic_stream(spark, root))
-    path = _serve(spark, cfg, "wordfreq", live.word_totals(messages, cfg))
-    return views.word_leaderboard(serving.read_serving(spark, path, "wordfreq"), ordered=False)
+    return serve_word_totals(spark, topic_stream(spark, root), cfg)
 
 
 def live_user_totals_serving(spark: SparkSession, root: str) -> DataFrame:
