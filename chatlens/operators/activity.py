@@ -115,3 +115,59 @@ def game_word_rate(per_minute: DataFrame, games_of_channels: DataFrame, games: D
     per_game = rows.groupBy("game_id", "timestamp").agg(F.sum("wordcount").alias("wordcount"))
     names = games.select("game_id", F.col("name").alias("game_name"))
     return per_game.join(names, "game_id", "left").select("game_id", "game_name", "timestamp", "wordcount")
+
+
+def channel_chatter_overlap(messages: DataFrame, min_shared: int = 20) -> DataFrame:
+    """Channel pairs ``a < b`` sharing at least ``min_shared`` chatters, with the
+    number shared and their Jaccard similarity.
+
+    Counting shared chatters by pairing the channels of each author would emit
+    every channel pair of a bot that chats everywhere.  Instead the
+    ``min_shared - 1`` authors present in the most channels are set apart: on
+    their own they can never lift a pair to ``min_shared``, so candidate pairs
+    come from the other authors only, and the set-apart authors are added back
+    exactly through per-channel arrays of at most ``min_shared - 1`` names.
+    """
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
+    edges = (
+        messages.where(F.col("channel").isNotNull() & F.col("author").isNotNull())
+        .select("channel", "author")
+        .distinct()
+    )
+    sizes = edges.groupBy("channel").agg(F.count(F.lit(1)).alias("size"))
+    degree = edges.groupBy("author").agg(F.count(F.lit(1)).alias("degree"))
+    # At most min_shared - 1 rows: a proven bound, so broadcasting is safe.
+    heavy = F.broadcast(degree.orderBy(F.desc("degree"), F.asc("author")).limit(min_shared - 1).select("author"))
+    light = edges.join(heavy, "author", "left_anti")
+    heavy_sets = (
+        edges.join(heavy, "author", "left_semi")
+        .groupBy("channel")
+        .agg(F.collect_set("author").alias("heavy"))
+    )
+    a, b = light.alias("a"), light.alias("b")
+    pairs = (
+        a.join(b, (F.col("a.author") == F.col("b.author")) & (F.col("a.channel") < F.col("b.channel")))
+        .groupBy(F.col("a.channel").alias("channel_a"), F.col("b.channel").alias("channel_b"))
+        .agg(F.count(F.lit(1)).alias("light_shared"))
+    )
+    ha = heavy_sets.select(F.col("channel").alias("channel_a"), F.col("heavy").alias("heavy_a"))
+    hb = heavy_sets.select(F.col("channel").alias("channel_b"), F.col("heavy").alias("heavy_b"))
+    sa = sizes.select(F.col("channel").alias("channel_a"), F.col("size").alias("size_a"))
+    sb = sizes.select(F.col("channel").alias("channel_b"), F.col("size").alias("size_b"))
+    both = F.coalesce(F.size(F.array_intersect("heavy_a", "heavy_b")), F.lit(0))
+    shared = (F.col("light_shared") + both).cast("long")
+    return (
+        pairs.join(ha, "channel_a", "left")
+        .join(hb, "channel_b", "left")
+        .withColumn("shared", shared)
+        .where(F.col("shared") >= F.lit(min_shared))
+        .join(sa, "channel_a")
+        .join(sb, "channel_b")
+        .select(
+            "channel_a",
+            "channel_b",
+            "shared",
+            (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"),
+        )
+    )

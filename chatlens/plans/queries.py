@@ -391,3 +391,8 @@ def serving_overwrite_rerun(spark: SparkSession, root: str, cut: str = SERVING_R
     serving.serve_batch(batch.rank_messages(early).top_words, path)
     serving.serve_batch(batch.rank_messages(messages).top_words, path, mode="overwrite")
     return serving.read_serving(spark, path, "wordfreq_batch")
+
+
+def channel_chatter_overlap(spark: SparkSession, root: str, min_shared: int = 20) -> DataFrame:
+    """Channel pairs sharing at least ``min_shared`` chatters, with Jaccard similarity."""
+    return activity.channel_chatter_overlap(chat_messages(spark, root), min_shared)
