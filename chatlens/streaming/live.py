@@ -68,7 +68,10 @@ def clean_messages(records: DataFrame) -> DataFrame:
 
 
 def word_rate(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
-    return metrics.words_per_window(messages, cfg.word_rate_window, cfg.word_rate_delay)
+    """Words per channel-minute.  Every row moves the watermark, but a window
+    only exists once a row with a channel and a word count has been counted."""
+    rate = metrics.words_per_window(messages, cfg.word_rate_window, cfg.word_rate_delay)
+    return rate.where(F.col("channel").isNotNull() & F.col("wordcount").isNotNull())
 
 
 def word_totals(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
