@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.session import checkpoint_root
+
 
 def channel_summary(messages: DataFrame) -> DataFrame:
     """One activity line per channel: messages, words, distinct chatters, blank
@@ -135,6 +137,11 @@ def channel_chatter_overlap(messages: DataFrame, min_shared: int = 20) -> DataFr
         .select("channel", "author")
         .distinct()
     )
+    # The distinct edges feed five branches; a reliable checkpoint (in the
+    # session's shared checkpoint folder) computes them once instead of once
+    # per branch, and cuts the lineage back to the message scan.
+    checkpoint_root(messages.sparkSession)
+    edges = edges.checkpoint()
     sizes = edges.groupBy("channel").agg(F.count(F.lit(1)).alias("size"))
     degree = edges.groupBy("author").agg(F.count(F.lit(1)).alias("degree"))
     # At most min_shared - 1 rows: a proven bound, so broadcasting is safe.

@@ -41,20 +41,26 @@ def late_flags(records: DataFrame, window: str = "1 minute", delay: str = "1 min
     event = F.unix_micros("timestamp")
     recv = F.unix_micros("received_at")
 
-    buckets = (
-        records.where(F.col("timestamp").isNotNull())
-        .groupBy(_floor_micros(event, grid).alias("point"))
-        .agg(F.min(recv).alias("first_recv"))
-    )
-    thresholds = buckets.select(
-        (_floor_micros(F.col("point"), w_us) + F.lit(w_us + d_us)).alias("point"),
-        F.lit(None).cast("long").alias("first_recv"),
-    )
+    # One pass over the records: the earliest receive time per event-time
+    # bucket.  Rows without a time form a null bucket, which is kept rather than
+    # filtered (a filter would be pushed into the scan and decode each payload
+    # twice): it sorts after every point in the suffix below and never matches
+    # a threshold.
+    buckets = records.groupBy(_floor_micros(event, grid).alias("point")).agg(F.min(recv).alias("first_recv"))
+    # Each bucket also contributes its window's threshold as a point of its own.
+    threshold_of_point = _floor_micros(F.col("point"), w_us) + F.lit(w_us + d_us)
+    points = buckets.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("point"), F.col("first_recv")),
+                F.struct(threshold_of_point.alias("point"), F.lit(None).cast("long").alias("first_recv")),
+            )
+        ).alias("p")
+    ).select("p.*")
     # Earliest receive time among records with event time at or after each point.
     suffix = Window.orderBy(F.desc("point")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earliest = (
-        buckets.unionByName(thresholds)
-        .groupBy("point")
+        points.groupBy("point")
         .agg(F.min("first_recv").alias("first_recv"))
         .select(F.col("point").alias("_threshold"), F.min("first_recv").over(suffix).alias("_earliest"))
     )
