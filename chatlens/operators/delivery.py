@@ -90,10 +90,11 @@ def lag_profile(records: DataFrame, percentiles: dict[str, int] | None = None) -
     hot channel), and the cumulative counts run over distinct values only.
     """
     percentiles = percentiles or {"p50_lag": 50, "p99_lag": 99}
-    lags = records.where(F.col("timestamp").isNotNull() & F.col("channel").isNotNull()).select(
-        "channel", (F.unix_micros("received_at") - F.unix_micros("timestamp")).alias("lag_us")
-    )
-    counts = lags.groupBy("channel", "lag_us").agg(F.count(F.lit(1)).alias("n"))
+    # No filter before aggregating: one on decoded fields would be pushed into
+    # the scan and decode every payload twice.  Rows without a time count zero
+    # (``count`` of a null lag) and sort first, so they change no rank.
+    lags = records.select("channel", (F.unix_micros("received_at") - F.unix_micros("timestamp")).alias("lag_us"))
+    counts = lags.groupBy("channel", "lag_us").agg(F.count("lag_us").alias("n"))
     running = Window.partitionBy("channel").orderBy("lag_us").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -109,4 +110,6 @@ def lag_profile(records: DataFrame, percentiles: dict[str, int] | None = None) -
         reached = F.col("cum") * F.lit(100) >= F.col("total") * F.lit(p)
         aggs.append((F.min(F.when(reached, F.col("lag_us"))) / F.lit(1e6)).alias(name))
     aggs.append((F.max("lag_us") / F.lit(1e6)).alias("max_lag"))
-    return cum.groupBy("channel").agg(*aggs)
+    profile = cum.groupBy("channel").agg(*aggs)
+    # One predicate over the channel and the count, so it stays above the aggregate.
+    return profile.where(F.when(F.col("channel").isNotNull(), F.col("records")) > F.lit(0))

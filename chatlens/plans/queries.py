@@ -117,14 +117,11 @@ def decode_wire_records(spark: SparkSession, root: str) -> DataFrame:
 def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Route decoded records: complete ones to the message table, others to the
     quarantine; returns each record's partition, offset and status as written."""
-
-    folder = job_folder(spark, "decode_quarantine")
+    folder = f"{job_folder(spark, 'decode_quarantine')}/routed"
     checked = msg.decode_with_status(chat_wire(spark, root), keep=["partition", "offset", "received_at"])
-    quarantine.route_records(checked, f"{folder}/messages", f"{folder}/quarantine")
-    passed = spark.read.parquet(f"{folder}/messages").select(
-        "partition", "offset", F.lit(msg.STATUS_OK).alias("status")
-    )
-    held = spark.read.parquet(f"{folder}/quarantine").select("partition", "offset", "status")
+    quarantine.route_records(checked, folder)
+    passed = quarantine.read_messages(spark, folder).select("partition", "offset", F.lit(msg.STATUS_OK).alias("status"))
+    held = quarantine.read_quarantine(spark, folder).select("partition", "offset", "status")
     return passed.unionByName(held)
 
 
@@ -135,7 +132,6 @@ def wire_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_chat_messages(spark: SparkSession, root: str) -> DataFrame:
     """Publish every message as a JSON record to a folder; returns the published records."""
-
     folder = f"{job_folder(spark, 'publish_chat_messages')}/topic"
     wire.publish_records(msg.encode_messages(chat_messages(spark, root)), folder, fmt="text")
     return wire.read_published(spark, folder, fmt="text")
@@ -156,7 +152,6 @@ LIVE_CHANNELS = 10
 def channel_selection(spark: SparkSession, root: str, game_id: int | None = LIVE_GAME_ID,
                       language: str | None = LIVE_LANGUAGE, first: int = LIVE_CHANNELS) -> DataFrame:
     """Top live channels by viewers (by default the live job's selection)."""
-
     use_utc(spark)
     return channels.select_channels(read_table(spark, root, "live_streams"), game_id, language, first)
 
@@ -164,7 +159,6 @@ def channel_selection(spark: SparkSession, root: str, game_id: int | None = LIVE
 def selected_channel_messages(spark: SparkSession, root: str, game_id: int | None = LIVE_GAME_ID,
                               language: str | None = LIVE_LANGUAGE, first: int = LIVE_CHANNELS) -> DataFrame:
     """Messages of the selected channels only."""
-
     chosen = channel_selection(spark, root, game_id, language, first)
     return channels.restrict_to_channels(chat_messages(spark, root), chosen)
 
@@ -173,28 +167,24 @@ def selected_channel_messages(spark: SparkSession, root: str, game_id: int | Non
 
 def word_count_series(spark: SparkSession, root: str, until=None, lookback: str = "30 minutes") -> DataFrame:
     """Current words per channel and minute from the serving history."""
-
     use_utc(spark)
     return views.word_count_series(read_table(spark, root, "serving_wordcount"), until, lookback)
 
 
 def word_leaderboard(spark: SparkSession, root: str, channel: str | None = None) -> DataFrame:
     """Current count per channel and word from the serving history."""
-
     use_utc(spark)
     return views.word_leaderboard(read_table(spark, root, "serving_wordfreq"), channel)
 
 
 def user_leaderboard(spark: SparkSession, root: str, channel: str | None = None) -> DataFrame:
     """Current message count per channel and user from the serving history."""
-
     use_utc(spark)
     return views.user_leaderboard(read_table(spark, root, "serving_msgperuser"), channel)
 
 
 def serving_distinct_rows(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     """The word-frequency serving table read as a set."""
-
     use_utc(spark)
     return serving.read_serving(spark, table_path(root, "serving_wordfreq"), "wordfreq", n)
 
@@ -202,7 +192,6 @@ def serving_distinct_rows(spark: SparkSession, root: str, n: int | None = None)
 def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge word totals of the messages into a copy of the word-frequency serving
     table and read it back as a set."""
-
     table = f"{job_folder(spark, 'serving_upsert')}/wordfreq"
     serving.serve_batch(read_table(spark, root, "serving_wordfreq"), table)
     serving.serve_batch(word_frequencies(spark, root), table)
@@ -213,37 +202,31 @@ def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One activity line per channel."""
-
     return activity.channel_summary(_normalized(spark, root))
 
 
 def cross_channel_chatters(spark: SparkSession, root: str) -> DataFrame:
     """Authors active in more than one channel."""
-
     return activity.cross_channel_chatters(chat_messages(spark, root))
 
 
 def spam_repeats(spark: SparkSession, root: str, min_repeats: int = 5) -> DataFrame:
     """Authors posting the same cleaned text at least ``min_repeats`` times in a channel."""
-
     return activity.spam_repeats(_normalized(spark, root), min_repeats)
 
 
 def message_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Messages per channel and length in words."""
-
     return activity.message_length_distribution(_normalized(spark, root))
 
 
 def word_rate_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly words, messages and active minutes per channel."""
-
     return activity.word_rate_rollup(_normalized(spark, root), "1 hour")
 
 
 def first_time_chatters(spark: SparkSession, root: str) -> DataFrame:
     """New chatters per channel and 5-minute window."""
-
     return activity.first_time_chatters(chat_messages(spark, root), "5 minutes")
 
 
@@ -259,7 +242,6 @@ def _games_of_channels(spark: SparkSession, root: str) -> DataFrame:
 
 def word_rate_by_game(spark: SparkSession, root: str) -> DataFrame:
     """Words per minute summed over the channels of each game."""
-
     return activity.game_word_rate(
         words_per_minute(spark, root), _games_of_channels(spark, root), read_table(spark, root, "games")
     )
@@ -267,7 +249,6 @@ def word_rate_by_game(spark: SparkSession, root: str) -> DataFrame:
 
 def top_words_per_game(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most used words of each game's chat, stop words removed."""
-
     per_channel = word_frequencies(spark, root).where(F.col("channel").isNotNull())
     per_game = (
         channels.with_game(per_channel, _games_of_channels(spark, root))
@@ -289,19 +270,16 @@ def global_top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def approx_distinct_chatters(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct chatters per channel and 5-minute window."""
-
     return approx.approx_distinct_chatters(chat_messages(spark, root), "5 minutes")
 
 
 def approx_top_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Approximately the ``k`` most frequent words per channel."""
-
     return approx.approx_top_words(_content_words(spark, root), k)
 
 
 def approx_word_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of each channel's per-minute words."""
-
     return approx.approx_quantiles(
         words_per_minute(spark, root), "channel", "wordcount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     )
@@ -315,13 +293,11 @@ def _decoded_with_receipt(spark: SparkSession, root: str) -> DataFrame:
 
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, records the 1-minute word-rate stream may drop as late."""
-
     return delivery.late_row_report(_decoded_with_receipt(spark, root), "1 minute", "1 minute")
 
 
 def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """Receive lag percentiles per channel, to choose watermark delays."""
-
     return delivery.lag_profile(_decoded_with_receipt(spark, root))
 
 
@@ -335,7 +311,6 @@ def _ranked_to_serving(spark: SparkSession, root: str, name: str):
 
 def batch_peak_word_rate_serving(spark: SparkSession, root: str) -> DataFrame:
     """10-minute word peaks written to the batch serving table, read back as its view."""
-
     path = batch.serving_paths(f"{job_folder(spark, 'batch_peak_word_rate_serving')}/serving")["wordcount_batch"]
     serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).peak_word_rate, path)
     return views.current_values(serving.read_serving(spark, path, "wordcount_batch"), ["channel", "timestamp"], "wordcount")
@@ -343,7 +318,6 @@ def batch_peak_word_rate_serving(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_top_users_serving(spark: SparkSession, root: str) -> DataFrame:
     """Top three users per channel written to the batch serving table, read back."""
-
     path = batch.serving_paths(f"{job_folder(spark, 'batch_top_users_serving')}/serving")["msgperuser_batch"]
     serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).top_users, path)
     return serving.read_serving(spark, path, "msgperuser_batch")
@@ -351,7 +325,6 @@ def batch_top_users_serving(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_top_words_serving(spark: SparkSession, root: str) -> DataFrame:
     """Top five words per channel written to the batch serving table, read back."""
-
     path = batch.serving_paths(f"{job_folder(spark, 'batch_top_words_serving')}/serving")["wordfreq_batch"]
     serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).top_words, path)
     return serving.read_serving(spark, path, "wordfreq_batch")
@@ -359,7 +332,6 @@ def batch_top_words_serving(spark: SparkSession, root: str) -> DataFrame:
 
 def rankings_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The three batch serving tables as one report: ``report, channel, item, value``."""
-
     peaks = serving.read_serving(spark, paths["wordcount_batch"], "wordcount_batch").select(
         F.lit("peak_word_rate").alias("report"), "channel",
         F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("item"), F.col("wordcount").alias("value"),
@@ -384,7 +356,6 @@ SERVING_RERUN_CUT = "2024-06-14 20:00:00"
 def serving_overwrite_rerun(spark: SparkSession, root: str, cut: str = SERVING_RERUN_CUT) -> DataFrame:
     """Rank words over messages before ``cut``, then over all messages in
     overwrite mode; the table then holds only the second run's rows."""
-
     path = batch.serving_paths(f"{job_folder(spark, 'serving_overwrite_rerun')}/serving")["wordfreq_batch"]
     messages = chat_messages(spark, root)
     early = messages.where(F.col("timestamp") < F.lit(cut).cast("timestamp"))

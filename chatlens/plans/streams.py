@@ -150,10 +150,10 @@ def stream_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     offset and status as routed to the message table or the quarantine."""
     folder = job_folder(spark, "stream_decode_quarantine")
     checked = msg.decode_with_status(topic_stream(spark, root), keep=["partition", "offset", "received_at"])
-    messages_path, quarantine_path = f"{folder}/messages", f"{folder}/quarantine"
-    quarantine.route_stream(checked, messages_path, quarantine_path, f"{folder}/checkpoint").awaitTermination()
-    passed = spark.read.parquet(messages_path).select("partition", "offset", F.lit(msg.STATUS_OK).alias("status"))
-    held = spark.read.parquet(quarantine_path).select("partition", "offset", "status")
+    routed = f"{folder}/routed"
+    quarantine.route_stream(checked, routed, f"{folder}/checkpoint").awaitTermination()
+    passed = quarantine.read_messages(spark, routed).select("partition", "offset", F.lit(msg.STATUS_OK).alias("status"))
+    held = quarantine.read_quarantine(spark, routed).select("partition", "offset", "status")
     return passed.unionByName(held)
 
 

@@ -1,9 +1,16 @@
 """Routing validated records: complete messages to the message table, the
-rest, raw as received and with their status, to a quarantine folder."""
+rest, raw as received and with their status, to the quarantine.
+
+Records are written once, partitioned by ``status``: the ``status=ok`` folder
+is the message table and the other status folders are the quarantine.  One
+write decodes each payload once; filtering into two separate writes would scan
+and decode the topic twice.  Quarantined rows keep the raw ``value`` (and
+their partial decoding, for diagnosis); message rows drop it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,34 +19,28 @@ from chatlens.schemas import MESSAGE_COLUMNS
 
 MESSAGE_TABLE_COLUMNS = ["partition", "offset"] + MESSAGE_COLUMNS
 QUARANTINE_COLUMNS = ["partition", "offset", "received_at", "value", "status"]
+ROUTED_COLUMNS = ["partition", "offset", "received_at"] + MESSAGE_COLUMNS + ["value", "status"]
+
 
+def _routed(checked: DataFrame) -> DataFrame:
+    keep_raw = F.when(F.col("status") != F.lit(STATUS_OK), F.col("value"))
+    return checked.withColumn("value", keep_raw).select(*ROUTED_COLUMNS)
 
-def route_records(checked: DataFrame, messages_path: str, quarantine_path: str, mode: str = "append") -> None:
-    """Write the ``ok`` rows of ``decode_with_status`` output to the message
-    table and every other record to the quarantine."""
-    ok = F.col("status") == F.lit(STATUS_OK)
-    checked.where(ok).select(*MESSAGE_TABLE_COLUMNS).write.mode(mode).parquet(messages_path)
-    checked.where(~ok).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
 
+def route_records(checked: DataFrame, root: str, mode: str = "append") -> None:
+    """Write ``decode_with_status`` output under ``root``, one folder per status."""
+    _routed(checked).write.mode(mode).partitionBy("status").parquet(root)
 
-def route_stream(
-    checked: DataFrame, messages_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+
+def route_stream(checked: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Route a stream of checked records, exactly once per micro-batch.
 
-    Each micro-batch goes to folders named after its batch id and is written in
-    overwrite mode, so a batch replayed after a failure replaces its own output
-    instead of adding to it.
+    Each micro-batch goes to ``root/batch=<id>`` in overwrite mode, so a batch
+    replayed after a failure replaces its own output instead of adding to it.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            route_records(
-                batch, f"{messages_path}/batch={epoch}", f"{quarantine_path}/batch={epoch}", mode="overwrite"
-            )
-        finally:
-            batch.unpersist()
+        _routed(batch).write.mode("overwrite").partitionBy("status").parquet(f"{root}/batch={epoch}")
 
     return (
         checked.writeStream.option("checkpointLocation", checkpoint)
@@ -47,3 +48,13 @@ def route_stream(
         .foreachBatch(write)
         .start()
     )
+
+
+def read_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message table: the ``ok`` records (partition pruning skips the rest)."""
+    return spark.read.parquet(root).where(F.col("status") == F.lit(STATUS_OK)).select(*MESSAGE_TABLE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined raw records with their status."""
+    return spark.read.parquet(root).where(F.col("status") != F.lit(STATUS_OK)).select(*QUARANTINE_COLUMNS)
