@@ -47,15 +47,27 @@ def decode_with_status(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -
     return with_status(decode_messages(raw, keep=carried))
 
 
+def normalize_content(messages: DataFrame) -> DataFrame:
+    """Collapse each whitespace run in ``content`` to one space and trim the ends."""
+    return messages.withColumn("content", clean_content(F.col("content")))
+
+
+def with_word_count(messages: DataFrame) -> DataFrame:
+    """Add ``word_count``: space-separated pieces of the cleaned content, stop
+    words included; empty content counts 1, null content gives null."""
+    return messages.withColumn("word_count", word_count(F.col("content")))
+
+
 def normalize_messages(messages: DataFrame) -> DataFrame:
-    """Clean ``content`` whitespace and add ``word_count`` (stop words included)."""
-    cleaned = clean_content(F.col("content"))
-    others = [c for c in messages.columns if c != "content"]
-    out = messages.select(*others, cleaned.alias("content"))
-    out = out.withColumn("word_count", word_count(F.col("content")))
+    """Clean ``content`` whitespace and add ``word_count`` (stop words included).
+
+    The four message columns come first, then ``word_count``, then any other
+    columns the input carries (such as ``received_at``).
+    """
+    out = with_word_count(normalize_content(messages))
     front = [c for c in MESSAGE_COLUMNS if c in out.columns]
     rest = [c for c in out.columns if c not in front and c != "word_count"]
-    return out.select(*front, "word_count", *rest) if rest else out.select(*front, "word_count")
+    return out.select(*front, "word_count", *rest)
 
 
 def encode_messages(messages: DataFrame) -> DataFrame:

@@ -36,6 +36,16 @@ def peak_word_rate(per_minute: DataFrame, window: str = "10 minutes", ordered: b
     return out.orderBy("channel", "timestamp") if ordered else out
 
 
+def peak_user_activity(user_windows: DataFrame) -> DataFrame:
+    """Each user's best window per channel (``channel, user, msgcount``); never above the total."""
+    return peak_by(user_windows, ["channel", "user"], "msgcount")
+
+
+def peak_word_frequencies(word_windows: DataFrame) -> DataFrame:
+    """Each word's best window per channel (``channel, word, count``); never above the total."""
+    return peak_by(word_windows, ["channel", "word"], "count")
+
+
 def top_ranked(
     scores: DataFrame, key: str, measure: str, k: int, group: str = "channel", ordered: bool = False
 ) -> DataFrame:

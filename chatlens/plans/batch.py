@@ -35,8 +35,8 @@ def rank_windows(per_minute: DataFrame, user_windows: DataFrame, word_windows: D
     peaks = rankings.peak_word_rate(
         per_minute.where(F.col("channel").isNotNull() & F.col("wordcount").isNotNull()), "10 minutes"
     )
-    user_peaks = rankings.peak_by(user_windows, ["channel", "user"], "msgcount")
-    word_peaks = rankings.peak_by(word_windows, ["channel", "word"], "count")
+    user_peaks = rankings.peak_user_activity(user_windows)
+    word_peaks = rankings.peak_word_frequencies(word_windows)
     return Rankings(peaks, rankings.top_users(user_peaks, users), rankings.top_words(word_peaks, top))
 
 

@@ -74,12 +74,12 @@ def peak_word_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Each user's best 5-minute window per channel."""
-    return rankings.peak_by(user_activity_windowed(spark, root), ["channel", "user"], "msgcount")
+    return rankings.peak_user_activity(user_activity_windowed(spark, root))
 
 
 def peak_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Each word's best 5-minute window per channel."""
-    return rankings.peak_by(word_frequencies_windowed(spark, root), ["channel", "word"], "count")
+    return rankings.peak_word_frequencies(word_frequencies_windowed(spark, root))
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
