@@ -82,12 +82,23 @@ def serve_stream(
     return writer.foreachBatch(write).start()
 
 
-def read_serving(spark: SparkSession, path: str, table: str | None = None, limit: int | None = None) -> DataFrame:
-    """A serving table as a set: each stored row once, optionally only ``limit`` rows."""
-    reader = spark.read
+def read_serving(
+    spark: SparkSession,
+    path: str | None,
+    table: str | None = None,
+    limit: int | None = None,
+    fmt: str = "parquet",
+    **options,
+) -> DataFrame:
+    """A serving table as a set: each stored row once, optionally only ``limit`` rows.
+
+    ``fmt`` and ``options`` read another store (for example a Cassandra
+    connector with table and keyspace options) instead of a Parquet folder.
+    """
+    reader = spark.read.format(fmt).options(**options)
     if table in SERVING_SCHEMAS:
         reader = reader.schema(SERVING_SCHEMAS[table])
-    rows = reader.parquet(path).distinct()
+    rows = (reader.load(path) if path else reader.load()).distinct()
     return rows.limit(limit) if limit is not None else rows
 
 

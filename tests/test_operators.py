@@ -1,4 +1,5 @@
-"""Each operator on small hand-built messages with known answers."""
+"""Each operator on small hand-built messages with known answers; every message
+here is made up for the test."""
 
 from __future__ import annotations
 
