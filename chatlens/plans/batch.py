@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import STOP_WORDS
+from chatlens.functions.text import STOP_WORDS, is_stop_word
+from chatlens.functions.time import window_start
 from chatlens.operators import messages as msg
-from chatlens.operators import metrics, rankings, words
+from chatlens.operators import rankings
+from chatlens.session import checkpoint_root
 from chatlens.sources.archive import read_archive
 from chatlens.sources.serving import serve_batch
 
@@ -40,14 +42,65 @@ def rank_windows(per_minute: DataFrame, user_windows: DataFrame, word_windows: D
     return Rankings(peaks, rankings.top_users(user_peaks, users), rankings.top_words(word_peaks, top))
 
 
+def _fact(kind: str, key, start, value):
+    return F.struct(
+        F.lit(kind).alias("kind"), key.cast("string").alias("key"), start.alias("start"),
+        value.cast("long").alias("value"),
+    )
+
+
+def windowed_counts(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """The three windowed tables of the ranking job in one pass over the messages.
+
+    Each message with a time is split into its words (``posexplode``; an empty
+    message gives one empty word).  Every resulting row emits up to three typed
+    facts: on the first word, the message's words for its minute (``rate``) and
+    one message for its author's 5-minute window (``user``); on every kept
+    word, one occurrence for the word's 5-minute window (``word``).  One
+    partially-aggregated shuffle sums them: ``kind, channel, key, start, value``.
+    The message text is scanned and cleaned once instead of once per ranking,
+    and everything stays in generated code (no per-element lambdas).
+    """
+    clean = msg.normalize_messages(messages).where(F.col("timestamp").isNotNull())
+    rows = clean.select(
+        "channel",
+        "author",
+        "word_count",
+        window_start(F.col("timestamp"), 60).alias("minute"),
+        window_start(F.col("timestamp"), 300).alias("five"),
+        F.posexplode(F.split(F.coalesce(F.col("content"), F.lit("")), " ")).alias("pos", "word"),
+    )
+    first = F.col("pos") == F.lit(0)
+    kept = (F.col("word") != F.lit("")) & ~is_stop_word(F.col("word"), stop_words)
+    facts = F.array(
+        F.when(first, _fact("rate", F.lit(None), F.col("minute"), F.col("word_count"))),
+        F.when(first, _fact("user", F.col("author"), F.col("five"), F.lit(1))),
+        F.when(kept, _fact("word", F.col("word"), F.col("five"), F.lit(1))),
+    )
+    exploded = rows.select("channel", F.explode(facts).alias("f")).where(F.col("f").isNotNull())
+    return exploded.groupBy("f.kind", "channel", "f.key", "f.start").agg(F.sum("f.value").alias("value"))
+
+
 def rank_messages(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> Rankings:
-    """Rankings over raw message rows (every window counted, none dropped)."""
-    clean = msg.normalize_messages(messages)
-    return rank_windows(
-        metrics.words_per_window(clean, "1 minute"),
-        metrics.user_activity(clean, "5 minutes"),
-        metrics.word_frequencies(words.content_words(clean, stop_words), "5 minutes"),
+    """Rankings over raw message rows (every window counted, none dropped).
+
+    The windowed counts are computed once and kept with a reliable checkpoint
+    in the session's shared checkpoint folder, so the three rankings (and
+    their three writes) read that small aggregate instead of the messages.
+    """
+    checkpoint_root(messages.sparkSession)
+    counts = windowed_counts(messages, stop_words).checkpoint()
+    kind = F.col("kind")
+    per_minute = counts.where(kind == "rate").select(
+        "channel", F.col("start").alias("timestamp"), F.col("value").alias("wordcount")
+    )
+    user_windows = counts.where(kind == "user").select(
+        "channel", F.col("key").alias("user"), F.col("value").alias("msgcount"), F.col("start").alias("window_start")
+    )
+    word_windows = counts.where(kind == "word").select(
+        "channel", F.col("key").alias("word"), F.col("value").alias("count"), F.col("start").alias("window_start")
     )
+    return rank_windows(per_minute, user_windows, word_windows)
 
 
 def rank_archive(spark: SparkSession, archive_root: str) -> Rankings:

@@ -61,17 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
         raise ValueError(
             f"set {CHECKPOINT_CONF} to a shared folder before running stateful jobs"
         )
     root = tempfile.mkdtemp(prefix="chatlens-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
     return root
 

@@ -100,8 +100,11 @@ def user_windows(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
 
 
 def use_state_store(spark: SparkSession, cfg: LiveConfig) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, commits
+    only changes to the checkpoint) when the configuration asks for it."""
     if cfg.state_store == "rocksdb":
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def start_serving(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.operators import messages as msg
-from chatlens.operators import rankings
+from chatlens.operators import metrics, rankings, words
+from chatlens.plans import batch
 from chatlens.plans import queries as Q
 from chatlens.plans import reference_sql
 from chatlens.plans import streams as S
@@ -74,3 +75,21 @@ def test_archive_rankings_follow_archived_windows(spark, sf01):
     windows = S.archive_user_windows(spark, sf01)
     expected = rankings.top_users(rankings.peak_by(windows, ["channel", "user"], "msgcount"), 3)
     assert_same_rows(spark_rows(users), spark_rows(expected), context="archive top users")
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_single_pass_counts_equal_separate_operators(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    messages = Q.chat_messages(spark, root)
+    counts = batch.windowed_counts(messages)
+    clean = msg.normalize_messages(messages)
+    kinds = {
+        "rate": metrics.words_per_window(clean, "1 minute").select(
+            "channel", F.lit(None).cast("string"), "timestamp", "wordcount"),
+        "user": metrics.user_activity(clean, "5 minutes").select("channel", "user", "window_start", "msgcount"),
+        "word": metrics.word_frequencies(words.content_words(clean), "5 minutes").select(
+            "channel", "word", "window_start", "count"),
+    }
+    for kind, expected in kinds.items():
+        got = counts.where(F.col("kind") == kind).select("channel", "key", "start", "value")
+        assert_same_rows(spark_rows(got), spark_rows(expected), context=f"{kind}@{folder}")

@@ -74,13 +74,18 @@ def check(result, expected, window_end_limit, window_seconds):
             assert key not in result, key
 
 
+@pytest.fixture(scope="module", params=["sf01", "odd"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def staged(spark, sf01, tmp_path_factory):
+def staged(spark, source, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("topic"))
-    return stage_topic(spark, sf01, folder)
+    return stage_topic(spark, source, folder)
 
 
-def test_archived_word_rate(spark, sf01, staged, tmp_path):
+def test_archived_word_rate(spark, source, staged, tmp_path):
     cfg = live.LiveConfig(str(tmp_path)).all_triggers({"availableNow": True})
 
     def sink(messages):
@@ -89,13 +94,13 @@ def test_archived_word_rate(spark, sf01, staged, tmp_path):
         return archive.read_archive(spark, cfg.archive(""), "words_per_minute")
 
     got = {(r.channel, r.timestamp): r.wordcount for r in run_stream(spark, staged, lambda m: m, sink).collect()}
-    rows = decoded(spark, sf01).where(F.col("channel").isNotNull() & F.col("word_count").isNotNull())
+    rows = decoded(spark, source).where(F.col("channel").isNotNull() & F.col("word_count").isNotNull())
     expected = bounds(rows, ["channel"], "1 minute", "1 minute", "word_count")
-    latest = decoded(spark, sf01).agg(F.max("timestamp")).collect()[0][0]
+    latest = decoded(spark, source).agg(F.max("timestamp")).collect()[0][0]
     check(got, expected, latest - dt.timedelta(minutes=1), 60)
 
 
-def test_archived_user_windows(spark, sf01, staged, tmp_path):
+def test_archived_user_windows(spark, source, staged, tmp_path):
     cfg = live.LiveConfig(str(tmp_path)).all_triggers({"availableNow": True})
 
     def sink(messages):
@@ -104,13 +109,13 @@ def test_archived_user_windows(spark, sf01, staged, tmp_path):
         return archive.read_archive(spark, cfg.archive(""), "user_windows")
 
     got = {(r.channel, r.user, r.window_start): r.msgcount for r in run_stream(spark, staged, lambda m: m, sink).collect()}
-    rows = decoded(spark, sf01).withColumnRenamed("author", "user")
+    rows = decoded(spark, source).withColumnRenamed("author", "user")
     expected = bounds(rows, ["channel", "user"], "5 minutes", "2 minutes")
     latest = rows.agg(F.max("timestamp")).collect()[0][0]
     check(got, expected, latest - dt.timedelta(minutes=2), 300)
 
 
-def test_archived_word_windows(spark, sf01, staged, tmp_path):
+def test_archived_word_windows(spark, source, staged, tmp_path):
     cfg = live.LiveConfig(str(tmp_path)).all_triggers({"availableNow": True})
 
     def sink(messages):
@@ -119,7 +124,7 @@ def test_archived_word_windows(spark, sf01, staged, tmp_path):
         return archive.read_archive(spark, cfg.archive(""), "word_windows")
 
     got = {(r.channel, r.word, r.window_start): r["count"] for r in run_stream(spark, staged, lambda m: m, sink).collect()}
-    clean = decoded(spark, sf01)
+    clean = decoded(spark, source)
     token_rows = words.drop_stop_words(
         clean.select("received_at", "timestamp", "channel", F.explode(F.split("content", " ")).alias("word"))
         .where(F.col("word") != "")
@@ -129,7 +134,7 @@ def test_archived_word_windows(spark, sf01, staged, tmp_path):
     check(got, expected, latest - dt.timedelta(minutes=2), 300)
 
 
-def test_live_word_rate_within_bounds(spark, sf01, staged, tmp_path):
+def test_live_word_rate_within_bounds(spark, source, staged, tmp_path):
     cfg = live.LiveConfig(str(tmp_path)).all_triggers({"availableNow": True})
 
     def sink(messages):
@@ -140,7 +145,7 @@ def test_live_word_rate_within_bounds(spark, sf01, staged, tmp_path):
             F.max("wordcount").alias("wordcount"))
 
     got = {(r.channel, r.timestamp): r.wordcount for r in run_stream(spark, staged, lambda m: m, sink).collect()}
-    rows = decoded(spark, sf01).where(F.col("channel").isNotNull() & F.col("word_count").isNotNull())
+    rows = decoded(spark, source).where(F.col("channel").isNotNull() & F.col("word_count").isNotNull())
     expected = bounds(rows, ["channel"], "1 minute", "1 minute", "word_count")
     for key, value in got.items():
         lower, upper, _ = expected[key]
