@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     p_live.add_argument("--option", action="append", help="source option key=value")
     p_live.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     p_live.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
+    p_live.add_argument("--archive-by-day", action="store_true", help="lay the archive out by event day")
 
     p_batch = sub.add_parser("batch", help="rank archived messages into the batch serving tables")
     p_batch.add_argument("--messages", required=True, help="message archive (Parquet)")
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     p_arch = sub.add_parser("batch-archive", help="rank the live job's windowed archive")
     p_arch.add_argument("--root", required=True, help="the live job's --root")
     p_arch.add_argument("--mode", default="append", choices=["append", "overwrite"])
+    p_arch.add_argument("--first-day", help="first event day to rank (yyyy-MM-dd), on a dated archive")
+    p_arch.add_argument("--last-day", help="last event day to rank (yyyy-MM-dd), on a dated archive")
 
     p_query = sub.add_parser("query", help="run one named query and write its rows as Parquet")
     p_query.add_argument("name")
@@ -64,7 +67,9 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "live":
         trigger = {"availableNow": True} if args.available_now else None
-        cfg = live.LiveConfig(args.root, state_store="rocksdb" if args.rocksdb else None)
+        cfg = live.LiveConfig(
+            args.root, state_store="rocksdb" if args.rocksdb else None, archive_by_day=args.archive_by_day
+        )
         if trigger:
             cfg = cfg.all_triggers(trigger)
         records = read_wire_stream(spark, args.path, args.source, **_options(args.option))
@@ -73,7 +78,8 @@ def main(argv: list[str] | None = None) -> None:
         batch.run_batch(spark.read.parquet(args.messages), args.serving_root, args.mode)
     elif args.command == "batch-archive":
         cfg = live.LiveConfig(args.root)
-        batch.write_rankings(batch.rank_archive(spark, cfg.archive("")), f"{args.root}/serving", args.mode)
+        ranked = batch.rank_archive(spark, cfg.archive(""), args.first_day, args.last_day)
+        batch.write_rankings(ranked, f"{args.root}/serving", args.mode)
     elif args.command == "query":
         _named_query(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -103,12 +103,14 @@ def rank_messages(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS)
     return rank_windows(per_minute, user_windows, word_windows)
 
 
-def rank_archive(spark: SparkSession, archive_root: str) -> Rankings:
-    """Rankings over the windowed archive of the live job (closed windows only)."""
+def rank_archive(spark: SparkSession, archive_root: str, first_day: str | None = None,
+                 last_day: str | None = None) -> Rankings:
+    """Rankings over the windowed archive of the live job (closed windows only);
+    on an archive laid out by day, only the days in range are read."""
     return rank_windows(
-        read_archive(spark, archive_root, "words_per_minute"),
-        read_archive(spark, archive_root, "user_windows"),
-        read_archive(spark, archive_root, "word_windows"),
+        read_archive(spark, archive_root, "words_per_minute", first_day, last_day),
+        read_archive(spark, archive_root, "user_windows", first_day, last_day),
+        read_archive(spark, archive_root, "word_windows", first_day, last_day),
     )
 
 

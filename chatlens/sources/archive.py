@@ -9,6 +9,7 @@ restarts from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 ARCHIVE_SCHEMAS = {
@@ -18,6 +19,21 @@ ARCHIVE_SCHEMAS = {
     "messages": "timestamp timestamp, channel string, author string, content string, word_count int",
 }
 
+# The event-time column that dates each archived row when the archive is laid
+# out by day.
+DATE_SOURCE = {
+    "words_per_minute": "timestamp",
+    "word_windows": "window_start",
+    "user_windows": "window_start",
+    "messages": "timestamp",
+}
+DATE_COLUMN = "event_date"
+
+
+def with_event_date(df: DataFrame, dataset: str) -> DataFrame:
+    """Add the UTC day of each row, the partition column of a dated archive."""
+    return df.withColumn(DATE_COLUMN, F.to_date(F.col(DATE_SOURCE[dataset])))
+
 
 def archive_stream(
     df: DataFrame,
@@ -44,6 +60,21 @@ def archive_stream(
     return writer.start()
 
 
-def read_archive(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Scan one archive dataset in full, with its fixed schema."""
-    return spark.read.schema(ARCHIVE_SCHEMAS[dataset]).parquet(f"{root.rstrip('/')}/{dataset}")
+def read_archive(
+    spark: SparkSession, root: str, dataset: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Scan one archive dataset with its fixed schema.
+
+    On an archive laid out by day, ``first_day``/``last_day`` (``yyyy-MM-dd``,
+    inclusive) prune whole day folders before any file is opened.
+    """
+    path = f"{root.rstrip('/')}/{dataset}"
+    rows = spark.read.parquet(path)
+    if DATE_COLUMN in rows.columns:
+        if first_day is not None:
+            rows = rows.where(F.col(DATE_COLUMN) >= F.lit(first_day).cast("date"))
+        if last_day is not None:
+            rows = rows.where(F.col(DATE_COLUMN) <= F.lit(last_day).cast("date"))
+        columns = [c.split()[0] for c in ARCHIVE_SCHEMAS[dataset].split(", ")]
+        return rows.select(*columns)
+    return spark.read.schema(ARCHIVE_SCHEMAS[dataset]).parquet(path)

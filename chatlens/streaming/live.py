@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.functions.text import STOP_WORDS
 from chatlens.operators import messages as msg
 from chatlens.operators import metrics, words
-from chatlens.sources.archive import archive_stream
+from chatlens.sources.archive import DATE_COLUMN, archive_stream, with_event_date
 from chatlens.sources.serving import serve_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +44,7 @@ class LiveConfig:
     archive_trigger: dict = field(default_factory=lambda: {"processingTime": "5 minutes"})
     stop_words: tuple[str, ...] = STOP_WORDS
     state_store: str | None = None
+    archive_by_day: bool = False
 
     def serving(self, table: str) -> str:
         return f"{self.root}/serving/{table}"
@@ -58,7 +59,7 @@ class LiveConfig:
         """The same configuration with every query on one trigger (e.g. availableNow)."""
         return LiveConfig(
             self.root, self.word_rate_window, self.word_rate_delay, self.windows, self.windows_delay,
-            dict(trigger), dict(trigger), dict(trigger), self.stop_words, self.state_store,
+            dict(trigger), dict(trigger), dict(trigger), self.stop_words, self.state_store, self.archive_by_day,
         )
 
 
@@ -125,24 +126,24 @@ def start_serving(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQu
     }
 
 
+def _archive(rows: DataFrame, dataset: str, cfg: LiveConfig, trigger: dict) -> StreamingQuery:
+    partition_by = None
+    if cfg.archive_by_day:
+        rows = with_event_date(rows, dataset)
+        partition_by = [DATE_COLUMN]
+    return archive_stream(
+        rows, cfg.archive(dataset), cfg.checkpoint(f"archive_{dataset}"), trigger, partition_by=partition_by
+    )
+
+
 def start_archive(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:
-    """The four append-mode queries that fill the archive."""
+    """The four append-mode queries that fill the archive (laid out by event
+    day when ``cfg.archive_by_day`` is set)."""
     return {
-        "words_per_minute": archive_stream(
-            word_rate(messages, cfg), cfg.archive("words_per_minute"),
-            cfg.checkpoint("archive_words_per_minute"), cfg.word_rate_trigger,
-        ),
-        "word_windows": archive_stream(
-            word_windows(messages, cfg), cfg.archive("word_windows"),
-            cfg.checkpoint("archive_word_windows"), cfg.archive_trigger,
-        ),
-        "user_windows": archive_stream(
-            user_windows(messages, cfg), cfg.archive("user_windows"),
-            cfg.checkpoint("archive_user_windows"), cfg.archive_trigger,
-        ),
-        "messages": archive_stream(
-            messages, cfg.archive("messages"), cfg.checkpoint("archive_messages"), cfg.archive_trigger,
-        ),
+        "words_per_minute": _archive(word_rate(messages, cfg), "words_per_minute", cfg, cfg.word_rate_trigger),
+        "word_windows": _archive(word_windows(messages, cfg), "word_windows", cfg, cfg.archive_trigger),
+        "user_windows": _archive(user_windows(messages, cfg), "user_windows", cfg, cfg.archive_trigger),
+        "messages": _archive(messages, "messages", cfg, cfg.archive_trigger),
     }
 
 

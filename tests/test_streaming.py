@@ -134,3 +134,20 @@ def test_totals_do_not_depend_on_batching(spark, scratch, splits):
     serving.serve_stream(totals, cfg.serving("msgperuser"), cfg.checkpoint("u"), cfg.totals_trigger).awaitTermination()
     view = serving.read_serving(spark, cfg.serving("msgperuser"), "msgperuser").agg(F.max("msgcount"))
     assert view.collect()[0][0] == 7
+
+
+def test_archive_by_day_prunes_days(spark, scratch):
+    topic = f"{scratch}/topic"
+    _write_topic(topic, [["00:00:10", "00:00:50"], ["00:02:00"], ["00:04:00"]])
+    cfg = live.LiveConfig(f"{scratch}/job", archive_by_day=True).all_triggers({"availableNow": True})
+    for table in ("wordcount", "wordfreq", "msgperuser"):
+        serving.empty_table(spark, cfg.serving(table), table)
+    live.await_all(live.start_live(spark, read_wire_stream(spark, topic, "text", maxFilesPerTrigger=1), cfg))
+    messages = archive.read_archive(spark, cfg.archive(""), "messages")
+    assert messages.columns == ["timestamp", "channel", "author", "content", "word_count"]
+    assert messages.count() == 4
+    assert archive.read_archive(spark, cfg.archive(""), "messages", first_day="2024-01-02").count() == 0
+    assert archive.read_archive(spark, cfg.archive(""), "messages", "2024-01-01", "2024-01-01").count() == 4
+    assert os.path.isdir(f"{cfg.archive('messages')}/event_date=2024-01-01")
+    plan = archive.read_archive(spark, cfg.archive(""), "messages", first_day="2024-01-02")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
