@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.session import checkpoint_root
@@ -178,3 +178,32 @@ def channel_chatter_overlap(messages: DataFrame, min_shared: int = 20) -> DataFr
             (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"),
         )
     )
+
+
+def word_rate_spikes(
+    per_minute: DataFrame, lookback_minutes: int = 10, factor: float = 3.0, min_words: int = 20
+) -> DataFrame:
+    """Channel-minutes whose word count jumps to at least ``factor`` times the
+    channel's average over the previous ``lookback_minutes`` minutes (silent
+    minutes count as zero), with at least ``min_words`` words.
+
+    ``per_minute`` is ``channel, timestamp, wordcount`` (one row per active
+    minute).  The trailing sum is a range window over each channel's minutes,
+    so a busy channel contributes one row per minute, not one per message.
+    """
+    rows = per_minute.where(F.col("channel").isNotNull() & F.col("wordcount").isNotNull())
+    seconds = F.unix_seconds("timestamp")
+    trailing = (
+        Window.partitionBy("channel")
+        .orderBy(seconds)
+        .rangeBetween(-60 * lookback_minutes, -60)
+    )
+    average = F.coalesce(F.sum("wordcount").over(trailing), F.lit(0)) / F.lit(float(lookback_minutes))
+    return (
+        rows.withColumn("trailing_avg", average)
+        .where(
+            (F.col("wordcount") >= F.lit(min_words))
+            & (F.col("wordcount") >= F.lit(factor) * F.col("trailing_avg"))
+        )
+        .select("channel", "timestamp", "wordcount", "trailing_avg")
+    )

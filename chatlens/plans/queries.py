@@ -367,3 +367,9 @@ def serving_overwrite_rerun(spark: SparkSession, root: str, cut: str = SERVING_R
 def channel_chatter_overlap(spark: SparkSession, root: str, min_shared: int = 20) -> DataFrame:
     """Channel pairs sharing at least ``min_shared`` chatters, with Jaccard similarity."""
     return activity.channel_chatter_overlap(chat_messages(spark, root), min_shared)
+
+
+def word_rate_spikes(spark: SparkSession, root: str, lookback_minutes: int = 10, factor: float = 3.0,
+                     min_words: int = 20) -> DataFrame:
+    """Channel-minutes where chat suddenly speeds up against the trailing average."""
+    return activity.word_rate_spikes(words_per_minute(spark, root), lookback_minutes, factor, min_words)

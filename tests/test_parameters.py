@@ -67,3 +67,25 @@ def test_spam_threshold(spark, sf01, min_repeats):
     all_groups = spark_rows(Q.spam_repeats(spark, sf01, 1))
     got = spark_rows(Q.spam_repeats(spark, sf01, min_repeats))
     assert sorted(got, key=repr) == sorted([r for r in all_groups if r[3] >= min_repeats], key=repr)
+
+
+@pytest.mark.parametrize("lookback,factor,min_words", [(10, 3.0, 20), (5, 2.0, 5), (1, 1.5, 1)])
+def test_word_rate_spikes_brute_force(spark, sf01, lookback, factor, min_words):
+    per_minute = {}
+    for r in Q.words_per_minute(spark, sf01).collect():
+        if r.channel is not None and r.wordcount is not None:
+            per_minute.setdefault(r.channel, {})[r.timestamp] = r.wordcount
+    expected = set()
+    for channel, minutes in per_minute.items():
+        for ts, count in minutes.items():
+            before = sum(
+                minutes.get(ts - dt.timedelta(minutes=k), 0) for k in range(1, lookback + 1)
+            )
+            average = before / lookback
+            if count >= min_words and count >= factor * average:
+                expected.add((channel, ts, count, round(average, 9)))
+    got = {
+        (r.channel, r.timestamp, r.wordcount, round(r.trailing_avg, 9))
+        for r in Q.word_rate_spikes(spark, sf01, lookback, factor, min_words).collect()
+    }
+    assert got == expected

@@ -17,7 +17,7 @@ BATCH_QUERIES = [
     "spam_repeats", "message_length_distribution", "word_rate_rollup", "first_time_chatters",
     "busiest_minute_per_channel", "word_rate_by_game", "top_words_per_game", "global_top_words",
     "approx_distinct_chatters", "approx_top_words", "approx_word_rate_quantiles", "late_row_report",
-    "delivery_lag_profile",
+    "delivery_lag_profile", "word_rate_spikes", "channel_chatter_overlap",
 ]
 PYTHON_NODES = ("EvalPython", "InPandas", "PythonUDF", "PythonMapInArrow", "FlatMapGroupsInArrow")
 
