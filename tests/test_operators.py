@@ -3,8 +3,6 @@ here is made up for the test."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from chatlens.operators import messages as msg
 from chatlens.operators import metrics, rankings, words
 from tests.fixtures import at, messages_df

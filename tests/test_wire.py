@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from chatlens.operators import messages as msg
-from chatlens.schemas import MESSAGE_SCHEMA
 from tests.fixtures import MESSAGES, at, messages_df
 
 GOOD = '{"timestamp": "2024-01-01 00:00:05", "channel": "alpha", "author": "ann", "content": "hi"}'
