@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import STOP_WORDS, is_stop_word
 from chatlens.functions.time import window_start
 from chatlens.operators import messages as msg
-from chatlens.operators import rankings
+from chatlens.operators import metrics, rankings, words
 from chatlens.session import checkpoint_root
 from chatlens.sources.archive import read_archive
 from chatlens.sources.serving import serve_batch
@@ -82,7 +82,10 @@ def windowed_counts(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORD
 
 
 def rank_messages(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> Rankings:
-    """Rankings over raw message rows (every window counted, none dropped).
+    """All three rankings over raw message rows (every window counted, none
+    dropped), for the job that writes all three tables.  A single ranking is
+    cheaper through ``peak_rate_of_messages``, ``top_users_of_messages`` or
+    ``top_words_of_messages``, which read only the columns they need.
 
     The windowed counts are computed once and kept with a reliable checkpoint
     in the session's shared checkpoint folder, so the three rankings (and
@@ -103,6 +106,25 @@ def rank_messages(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS)
     return rank_windows(per_minute, user_windows, word_windows)
 
 
+def peak_rate_of_messages(messages: DataFrame) -> DataFrame:
+    """10-minute word peaks straight from messages (reads no author column)."""
+    per_minute = metrics.words_per_window(msg.normalize_messages(messages), "1 minute")
+    return rankings.peak_word_rate(
+        per_minute.where(F.col("channel").isNotNull() & F.col("wordcount").isNotNull()), "10 minutes"
+    )
+
+
+def top_users_of_messages(messages: DataFrame, k: int = 3) -> DataFrame:
+    """Top users by best 5-minute window straight from messages (reads no text)."""
+    return rankings.top_users(rankings.peak_user_activity(metrics.user_activity(messages, "5 minutes")), k)
+
+
+def top_words_of_messages(messages: DataFrame, k: int = 5, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """Top words by best 5-minute window straight from messages."""
+    words_of = words.content_words(msg.normalize_messages(messages), stop_words)
+    return rankings.top_words(rankings.peak_word_frequencies(metrics.word_frequencies(words_of, "5 minutes")), k)
+
+
 def rank_archive(spark: SparkSession, archive_root: str, first_day: str | None = None,
                  last_day: str | None = None) -> Rankings:
     """Rankings over the windowed archive of the live job (closed windows only);

@@ -312,21 +312,21 @@ def _ranked_to_serving(spark: SparkSession, root: str, name: str):
 def batch_peak_word_rate_serving(spark: SparkSession, root: str) -> DataFrame:
     """10-minute word peaks written to the batch serving table, read back as its view."""
     path = batch.serving_paths(f"{job_folder(spark, 'batch_peak_word_rate_serving')}/serving")["wordcount_batch"]
-    serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).peak_word_rate, path)
+    serving.serve_batch(batch.peak_rate_of_messages(chat_messages(spark, root)), path)
     return views.current_values(serving.read_serving(spark, path, "wordcount_batch"), ["channel", "timestamp"], "wordcount")
 
 
 def batch_top_users_serving(spark: SparkSession, root: str) -> DataFrame:
     """Top three users per channel written to the batch serving table, read back."""
     path = batch.serving_paths(f"{job_folder(spark, 'batch_top_users_serving')}/serving")["msgperuser_batch"]
-    serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).top_users, path)
+    serving.serve_batch(batch.top_users_of_messages(chat_messages(spark, root)), path)
     return serving.read_serving(spark, path, "msgperuser_batch")
 
 
 def batch_top_words_serving(spark: SparkSession, root: str) -> DataFrame:
     """Top five words per channel written to the batch serving table, read back."""
     path = batch.serving_paths(f"{job_folder(spark, 'batch_top_words_serving')}/serving")["wordfreq_batch"]
-    serving.serve_batch(batch.rank_messages(chat_messages(spark, root)).top_words, path)
+    serving.serve_batch(batch.top_words_of_messages(chat_messages(spark, root)), path)
     return serving.read_serving(spark, path, "wordfreq_batch")
 
 
@@ -359,8 +359,8 @@ def serving_overwrite_rerun(spark: SparkSession, root: str, cut: str = SERVING_R
     path = batch.serving_paths(f"{job_folder(spark, 'serving_overwrite_rerun')}/serving")["wordfreq_batch"]
     messages = chat_messages(spark, root)
     early = messages.where(F.col("timestamp") < F.lit(cut).cast("timestamp"))
-    serving.serve_batch(batch.rank_messages(early).top_words, path)
-    serving.serve_batch(batch.rank_messages(messages).top_words, path, mode="overwrite")
+    serving.serve_batch(batch.top_words_of_messages(early), path)
+    serving.serve_batch(batch.top_words_of_messages(messages), path, mode="overwrite")
     return serving.read_serving(spark, path, "wordfreq_batch")
 
 
