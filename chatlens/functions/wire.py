@@ -5,6 +5,12 @@ time format, so ``yyyy-MM-dd HH:mm:ss`` (read in the session zone, UTC), ISO-860
 with an offset, and epoch seconds given as a JSON number are all accepted.  A
 field that cannot be converted becomes null while the others are kept; input
 that is not one JSON object gives a null struct.
+
+The JSON reader also accepts looser time text (a date alone, ISO without an
+offset, even a time of day alone, which it dates today).  Such values are not
+valid wire times, so the time is kept only when its token, as written in the
+payload, has one of the accepted forms.  The token is found with a regular
+expression over the raw text, which costs far less than a second JSON parse.
 """
 
 from __future__ import annotations
@@ -16,6 +22,26 @@ from chatlens.schemas import MESSAGE_SCHEMA
 
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The value of the top-level "timestamp" key as written: a JSON string (with its
+# quotes) or a number.
+TIME_TOKEN = r'"timestamp"\s*:\s*("[^"]*"|-?[0-9][0-9.eE+-]*)'
+# Accepted wire times: "yyyy-MM-dd HH:mm:ss", ISO-8601 with an offset, or a JSON integer.
+ACCEPTED_TIME = (
+    r'^"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"$'
+    r'|^"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)"$'
+    r"|^-?[0-9]+$"
+)
+
+
+def time_token(text: Column) -> Column:
+    """The raw text of the payload's ``timestamp`` value ("" when absent)."""
+    return F.regexp_extract(text, TIME_TOKEN, 1)
+
+
+def accepted_time(token: Column) -> Column:
+    """Whether a raw ``timestamp`` token has one of the accepted wire forms."""
+    return token.rlike(ACCEPTED_TIME)
+
 
 def decode_payload(value: Column) -> Column:
     """Binary or string payload -> struct<timestamp, channel, author, content>."""

@@ -87,3 +87,18 @@ def test_first_copies(spark):
     df = spark.createDataFrame(rows, "offset long, partition int, received_at timestamp, value binary")
     got = sorted((bytes(r.value), r.partition, r.offset) for r in msg.first_copies(df).collect())
     assert got == [(b"a", 1, 1), (b"b", 0, 3)]
+
+
+def test_loose_time_text_is_rejected(spark):
+    loose = ["2024-06-14", "2024-06-14T17:00:00", "2024-06-14 17:00", "2024-06-14 17:00:00.5", "17:00:00", "1718384400"]
+    payloads = [GOOD.replace("2024-01-01 00:00:05", text) for text in loose]
+    assert [r[0] for r in decode(spark, payloads)] == [None] * len(loose)
+    zulu = GOOD.replace("2024-01-01 00:00:05", "2024-01-01T00:00:05Z")
+    fraction = GOOD.replace("2024-01-01 00:00:05", "2024-01-01T01:00:05.000+01:00")
+    assert [r[0] for r in decode(spark, [zulu, fraction])] == [at("00:00:05")] * 2
+
+
+def test_time_key_inside_text_is_not_taken(spark):
+    payload = ('{"content": "my \\"timestamp\\": \\"17:00:00\\"", "channel": "c", "author": "a", '
+               '"timestamp": "2024-01-01 00:00:05"}')
+    assert decode(spark, [payload])[0][0] == at("00:00:05")
