@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     p_live.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     p_live.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
     p_live.add_argument("--archive-by-day", action="store_true", help="lay the archive out by event day")
+    p_live.add_argument("--decode-once", action="store_true",
+                        help="read and decode the topic once; aggregates stream from the message archive")
 
     p_batch = sub.add_parser("batch", help="rank archived messages into the batch serving tables")
     p_batch.add_argument("--messages", required=True, help="message archive (Parquet)")
@@ -68,7 +70,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "live":
         trigger = {"availableNow": True} if args.available_now else None
         cfg = live.LiveConfig(
-            args.root, state_store="rocksdb" if args.rocksdb else None, archive_by_day=args.archive_by_day
+            args.root,
+            state_store="rocksdb" if args.rocksdb else None,
+            archive_by_day=args.archive_by_day,
+            decode_once=args.decode_once,
         )
         if trigger:
             cfg = cfg.all_triggers(trigger)

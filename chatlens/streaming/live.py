@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.functions.text import STOP_WORDS
 from chatlens.operators import messages as msg
 from chatlens.operators import metrics, words
-from chatlens.sources.archive import DATE_COLUMN, archive_stream, with_event_date
+from chatlens.sources.archive import ARCHIVE_SCHEMAS, DATE_COLUMN, archive_stream, with_event_date
 from chatlens.sources.serving import serve_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,6 +45,7 @@ class LiveConfig:
     stop_words: tuple[str, ...] = STOP_WORDS
     state_store: str | None = None
     archive_by_day: bool = False
+    decode_once: bool = False
 
     def serving(self, table: str) -> str:
         return f"{self.root}/serving/{table}"
@@ -60,6 +61,7 @@ class LiveConfig:
         return LiveConfig(
             self.root, self.word_rate_window, self.word_rate_delay, self.windows, self.windows_delay,
             dict(trigger), dict(trigger), dict(trigger), self.stop_words, self.state_store, self.archive_by_day,
+            self.decode_once,
         )
 
 
@@ -136,26 +138,66 @@ def _archive(rows: DataFrame, dataset: str, cfg: LiveConfig, trigger: dict) -> S
     )
 
 
-def start_archive(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:
-    """The four append-mode queries that fill the archive (laid out by event
-    day when ``cfg.archive_by_day`` is set)."""
-    return {
+def start_archive(messages: DataFrame, cfg: LiveConfig, include_messages: bool = True) -> dict[str, StreamingQuery]:
+    """The append-mode queries that fill the archive (laid out by event day when
+    ``cfg.archive_by_day`` is set)."""
+    queries = {
         "words_per_minute": _archive(word_rate(messages, cfg), "words_per_minute", cfg, cfg.word_rate_trigger),
         "word_windows": _archive(word_windows(messages, cfg), "word_windows", cfg, cfg.archive_trigger),
         "user_windows": _archive(user_windows(messages, cfg), "user_windows", cfg, cfg.archive_trigger),
-        "messages": _archive(messages, "messages", cfg, cfg.archive_trigger),
     }
+    if include_messages:
+        queries["messages"] = _archive(messages, "messages", cfg, cfg.archive_trigger)
+    return queries
+
+
+def archived_message_stream(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
+    """The message archive read back as a stream of cleaned messages.
+
+    A file stream over a file sink's folder follows the sink's commit log, so it
+    sees each committed file once and never a partial one.
+    """
+    rows = spark.readStream.schema(ARCHIVE_SCHEMAS["messages"]).parquet(cfg.archive("messages"))
+    return rows.select(*[c.split()[0] for c in ARCHIVE_SCHEMAS["messages"].split(", ")])
 
 
 def start_live(spark: SparkSession, records: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:
-    """Start all seven queries over a stream of topic records; returns every handle."""
+    """Start all seven queries over a stream of topic records; returns every handle.
+
+    By default each query reads the topic and decodes it itself, so each
+    recovers on its own.  With ``cfg.decode_once`` only the message archive
+    reads the topic; the six aggregate queries stream from the archive's
+    committed files, so every record is fetched and decoded once, at the cost
+    of one archive trigger of extra latency.  Under an ``availableNow`` trigger
+    the archive is brought up to date first, so the others see all of it.
+    """
     use_state_store(spark, cfg)
     messages = clean_messages(records)
-    queries = start_serving(messages, cfg)
-    queries.update(start_archive(messages, cfg))
+    if not cfg.decode_once:
+        queries = start_serving(messages, cfg)
+        queries.update(start_archive(messages, cfg))
+        return queries
+    feeder = _archive(messages, "messages", cfg, cfg.archive_trigger)
+    if cfg.archive_trigger.get("availableNow"):
+        feeder.awaitTermination()
+    else:
+        _wait_for_first_commit(feeder)
+    archived = archived_message_stream(spark, cfg)
+    queries = {"messages": feeder}
+    queries.update(start_serving(archived, cfg))
+    queries.update(start_archive(archived, cfg, include_messages=False))
     return queries
 
 
+def _wait_for_first_commit(query: StreamingQuery) -> None:
+    """Block until a continuously running archive query has committed a batch,
+    so that readers of its folder find the sink's log."""
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(1)
+    if not query.isActive and query.exception() is not None:
+        raise RuntimeError("the message archive query failed") from query.exception()
+
+
 def await_all(queries: dict[str, StreamingQuery]) -> None:
     """Wait for every query and surface the first failure instead of hiding it."""
     failures = []
