@@ -11,6 +11,8 @@ One decode-and-clean plan feeds seven streaming queries:
 Each query has its own checkpoint, so each resumes where it stopped and none
 can hold another back.  Running totals keep one state row per key forever;
 on large deployments use the RocksDB state store (``state_store="rocksdb"``).
+With ``decode_once`` the message archive is the only reader of the topic and
+the other six queries stream from its committed files.
 """
 
 from __future__ import annotations
