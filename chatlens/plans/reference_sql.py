@@ -1,6 +1,6 @@
 """Reference SQL for DuckDB that states what a named query returns.
 
-Each ``sql/<name>.sql`` file computes the same rows as the query of that name
+Each ``<name>.sql`` file beside the query code computes the same rows as the query of that name
 over the same tables registered as views under their own names, with times
 returned as UTC ``TIMESTAMP`` values.  The tests compare each query with it.
 """
@@ -23,14 +23,14 @@ def stop_word_list() -> str:
 
 def names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    folder = resources.files("chatlens.plans").joinpath("sql")
+    folder = resources.files("chatlens.plans")
     return sorted(
         p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
     )
 
 
 def _read(name: str) -> str:
-    return resources.files("chatlens.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    return resources.files("chatlens.plans").joinpath(f"{name}.sql").read_text("utf-8")
 
 
 def _strip_comments(text: str) -> str:
