@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     p_live.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     p_live.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
     p_live.add_argument("--archive-by-day", action="store_true", help="lay the archive out by event day")
+    p_live.add_argument("--files-per-trigger", type=int, help="bound on files each trigger adds to a serving table")
     p_live.add_argument("--decode-once", action="store_true",
                         help="read and decode the topic once; aggregates stream from the message archive")
 
@@ -74,6 +75,7 @@ def main(argv: list[str] | None = None) -> None:
             state_store="rocksdb" if args.rocksdb else None,
             archive_by_day=args.archive_by_day,
             decode_once=args.decode_once,
+            serving_files_per_trigger=args.files_per_trigger,
         )
         if trigger:
             cfg = cfg.all_triggers(trigger)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatlens.schemas import SERVING_TABLES
+
 SERVING_SCHEMAS = {
     "wordcount": "channel string, timestamp timestamp, wordcount bigint",
     "wordfreq": "channel string, word string, count bigint",
@@ -54,6 +56,7 @@ def serve_stream(
     query_name: str | None = None,
     fmt: str = "parquet",
     trace: str | None = None,
+    files_per_trigger: int | None = None,
     **options,
 ) -> StreamingQuery:
     """Upsert each trigger's changed rows of a streaming aggregate into a serving table.
@@ -62,9 +65,13 @@ def serve_stream(
     replayed after a failure its rows are appended again, which set semantics
     absorb.  With ``trace`` set, each trigger's rows are also kept in that
     folder under ``batch=<id>``, replaced (not doubled) if the batch replays.
+    ``files_per_trigger`` bounds the files each trigger adds (a long-running
+    stream otherwise adds one per state partition with changes, every trigger).
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
+        if files_per_trigger:
+            batch = batch.coalesce(files_per_trigger)
         if trace is None:
             serve_batch(batch, path, "append", fmt, **options)
             return
@@ -102,6 +109,24 @@ def read_serving(
     return rows.limit(limit) if limit is not None else rows
 
 
+def compact_serving(
+    spark: SparkSession, path: str, out_path: str, table: str, current_only: bool = False
+) -> None:
+    """Write a compacted copy of a serving table to ``out_path``.
+
+    The copy holds each stored row once (the full history, so every view is
+    unchanged) or, with ``current_only``, only the largest value per key, which
+    is all the dashboard views read.  Adaptive execution sizes the files.  The
+    source is left as it is; point readers at the copy once it is written.
+    """
+    keys = list(SERVING_TABLES[table][:-1])
+    measure = SERVING_TABLES[table][-1]
+    rows = read_serving(spark, path, table)
+    if current_only:
+        rows = rows.groupBy(*keys).agg(F.max(measure).alias(measure))
+    rows.repartition(*keys).write.mode("errorifexists").parquet(out_path)
+
+
 def empty_table(spark: SparkSession, path: str, table: str) -> None:
     """Create an empty serving table so that readers find its schema."""
     spark.createDataFrame([], SERVING_SCHEMAS[table]).write.mode("append").parquet(path)

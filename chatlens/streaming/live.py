@@ -48,6 +48,7 @@ class LiveConfig:
     state_store: str | None = None
     archive_by_day: bool = False
     decode_once: bool = False
+    serving_files_per_trigger: int | None = None
 
     def serving(self, table: str) -> str:
         return f"{self.root}/serving/{table}"
@@ -63,7 +64,7 @@ class LiveConfig:
         return LiveConfig(
             self.root, self.word_rate_window, self.word_rate_delay, self.windows, self.windows_delay,
             dict(trigger), dict(trigger), dict(trigger), self.stop_words, self.state_store, self.archive_by_day,
-            self.decode_once,
+            self.decode_once, self.serving_files_per_trigger,
         )
 
 
@@ -117,15 +118,15 @@ def start_serving(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQu
     return {
         "wordcount": serve_stream(
             word_rate(messages, cfg), cfg.serving("wordcount"), cfg.checkpoint("wordcount"),
-            cfg.word_rate_trigger,
+            cfg.word_rate_trigger, files_per_trigger=cfg.serving_files_per_trigger,
         ),
         "wordfreq": serve_stream(
             word_totals(messages, cfg), cfg.serving("wordfreq"), cfg.checkpoint("wordfreq"),
-            cfg.totals_trigger,
+            cfg.totals_trigger, files_per_trigger=cfg.serving_files_per_trigger,
         ),
         "msgperuser": serve_stream(
             user_totals(messages, cfg), cfg.serving("msgperuser"), cfg.checkpoint("msgperuser"),
-            cfg.totals_trigger,
+            cfg.totals_trigger, files_per_trigger=cfg.serving_files_per_trigger,
         ),
     }
 

@@ -55,3 +55,17 @@ def test_restrict_to_channels(spark):
     chosen = channels.select_channels(streams, game_id=1, language="en", first=2)
     kept = channels.restrict_to_channels(messages_df(spark), chosen)
     assert kept.count() == sum(1 for m in MESSAGES if m[1] == "alpha")
+
+
+def test_compaction_keeps_the_views(spark, scratch):
+    path = f"{scratch}/wordfreq"
+    schema = serving.SERVING_SCHEMAS["wordfreq"]
+    for batch in ([("a", "gg", 1), ("a", "hi", 1)], [("a", "gg", 2)], [("a", "gg", 3), ("b", "gg", 1)], [("a", "gg", 3)]):
+        serving.serve_batch(spark.createDataFrame(batch, schema), path)
+    serving.compact_serving(spark, path, f"{scratch}/full", "wordfreq")
+    serving.compact_serving(spark, path, f"{scratch}/current", "wordfreq", current_only=True)
+    history = sorted(map(tuple, serving.read_serving(spark, path, "wordfreq").collect()))
+    assert sorted(map(tuple, serving.read_serving(spark, f"{scratch}/full", "wordfreq").collect())) == history
+    current = sorted(map(tuple, serving.read_serving(spark, f"{scratch}/current", "wordfreq").collect()))
+    assert current == [("a", "gg", 3), ("a", "hi", 1), ("b", "gg", 1)]
+    assert sorted(map(tuple, views.word_leaderboard(serving.read_serving(spark, path, "wordfreq")).collect())) == current
