@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     p_query = sub.add_parser("query", help="run one named query and write its rows as Parquet")
     p_query.add_argument("name")
     p_query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-    p_query.add_argument("--out", required=True)
+    p_query.add_argument("--out", required=True, help="new folder for the rows (must not exist)")
 
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"chatlens-{args.command}")
@@ -88,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
         ranked = batch.rank_archive(spark, cfg.archive(""), args.first_day, args.last_day)
         batch.write_rankings(ranked, f"{args.root}/serving", args.mode)
     elif args.command == "query":
-        _named_query(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        _named_query(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -164,7 +164,7 @@ def live_update_trace(spark: SparkSession, root: str) -> DataFrame:
     trace = f"{cfg.root}/trace"
     messages = live.clean_messages(topic_stream(spark, root))
     _serve(spark, cfg, "wordcount", live.word_rate(messages, cfg), trace=trace)
-    return spark.read.parquet(trace).select("batch", "channel", "timestamp", "wordcount")
+    return serving.read_trace(spark, trace).select("batch", "channel", "timestamp", "wordcount")
 
 
 def archive_rankings_refresh(spark: SparkSession, root: str) -> DataFrame:

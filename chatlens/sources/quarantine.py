@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators.messages import STATUS_OK
 from chatlens.schemas import MESSAGE_COLUMNS
+from chatlens.sources.layout import attempt_path, latest_attempts
 
 MESSAGE_TABLE_COLUMNS = ["partition", "offset"] + MESSAGE_COLUMNS
 QUARANTINE_COLUMNS = ["partition", "offset", "received_at", "value", "status"]
@@ -27,20 +28,22 @@ def _routed(checked: DataFrame) -> DataFrame:
     return checked.withColumn("value", keep_raw).select(*ROUTED_COLUMNS)
 
 
-def route_records(checked: DataFrame, root: str, mode: str = "append") -> None:
-    """Write ``decode_with_status`` output under ``root``, one folder per status."""
-    _routed(checked).write.mode(mode).partitionBy("status").parquet(root)
+def route_records(checked: DataFrame, root: str) -> None:
+    """Append ``decode_with_status`` output under ``root``, one folder per status."""
+    _routed(checked).write.mode("append").partitionBy("status").parquet(root)
 
 
 def route_stream(checked: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Route a stream of checked records, exactly once per micro-batch.
 
-    Each micro-batch goes to ``root/batch=<id>`` in overwrite mode, so a batch
-    replayed after a failure replaces its own output instead of adding to it.
+    Each attempt at a micro-batch goes to its own folder under
+    ``root/batch=<id>``; readers keep the newest attempt, so a batch replayed
+    after a failure replaces its earlier output instead of adding to it, and
+    no file is deleted.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        _routed(batch).write.mode("overwrite").partitionBy("status").parquet(f"{root}/batch={epoch}")
+        _routed(batch).write.mode("append").partitionBy("status").parquet(attempt_path(root, epoch))
 
     return (
         checked.writeStream.option("checkpointLocation", checkpoint)
@@ -52,9 +55,11 @@ def route_stream(checked: DataFrame, root: str, checkpoint: str, trigger: dict |
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The message table: the ``ok`` records (partition pruning skips the rest)."""
-    return spark.read.parquet(root).where(F.col("status") == F.lit(STATUS_OK)).select(*MESSAGE_TABLE_COLUMNS)
+    rows = latest_attempts(spark.read.parquet(root))
+    return rows.where(F.col("status") == F.lit(STATUS_OK)).select(*MESSAGE_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined raw records with their status."""
-    return spark.read.parquet(root).where(F.col("status") != F.lit(STATUS_OK)).select(*QUARANTINE_COLUMNS)
+    rows = latest_attempts(spark.read.parquet(root))
+    return rows.where(F.col("status") != F.lit(STATUS_OK)).select(*QUARANTINE_COLUMNS)

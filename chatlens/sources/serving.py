@@ -2,9 +2,10 @@
 
 Every column of a serving table is part of its key, so writing a changed count
 adds a row and writing an identical row changes nothing.  Tables are folders of
-Parquet files: writes append (or replace, in overwrite mode) and reads take
-distinct rows, which makes a replayed micro-batch harmless.  Rows with a null
-key column are never written.
+Parquet files laid out in write generations (``chatlens.sources.layout``):
+writes append, an overwrite starts a new generation instead of deleting files,
+and reads take the distinct rows of the current generation, which makes a
+replayed micro-batch harmless.  Rows with a null key column are never written.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.schemas import SERVING_TABLES
+from chatlens.sources.layout import attempt_path, current_generation, generation_path, latest_attempts
 
 SERVING_SCHEMAS = {
     "wordcount": "channel string, timestamp timestamp, wordcount bigint",
@@ -37,14 +39,21 @@ def serve_batch(df: DataFrame, path: str, mode: str = "append", fmt: str = "parq
     """Write a batch result into a serving table.
 
     ``mode="append"`` upserts (history is kept, former rows stay);
-    ``mode="overwrite"`` replaces the table's rows.  ``fmt`` and ``options``
+    ``mode="overwrite"`` replaces the table's rows by starting a new write
+    generation, leaving the earlier files in place.  ``fmt`` and ``options``
     select another store, for example a Cassandra connector with its table
-    and keyspace options.
+    and keyspace options, which takes appends only (its upserts give the same
+    set semantics).
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported serving write mode: {mode}")
-    writer = _keyed(df).write.mode(mode).format(fmt).options(**options)
-    writer.save(path) if fmt == "parquet" else writer.save()
+    if fmt != "parquet" and mode != "append":
+        raise ValueError("only Parquet serving tables can be replaced; other stores take appends")
+    if fmt == "parquet":
+        target = generation_path(path, replace=mode == "overwrite")
+        _keyed(df).write.mode("append").options(**options).parquet(target)
+        return
+    _keyed(df).write.mode("append").format(fmt).options(**options).save()
 
 
 def serve_stream(
@@ -64,7 +73,8 @@ def serve_stream(
     The checkpoint makes the query resume where it stopped; if a micro-batch is
     replayed after a failure its rows are appended again, which set semantics
     absorb.  With ``trace`` set, each trigger's rows are also kept in that
-    folder under ``batch=<id>``, replaced (not doubled) if the batch replays.
+    folder under ``batch=<id>``; a replayed batch's newer attempt replaces the
+    earlier one when read with ``read_trace``.
     ``files_per_trigger`` bounds the files each trigger adds (a long-running
     stream otherwise adds one per state partition with changes, every trigger).
     """
@@ -78,7 +88,7 @@ def serve_stream(
         batch.persist()
         try:
             serve_batch(batch, path, "append", fmt, **options)
-            _keyed(batch).write.mode("overwrite").parquet(f"{trace}/batch={epoch}")
+            _keyed(batch).write.mode("append").parquet(attempt_path(trace, epoch))
         finally:
             batch.unpersist()
 
@@ -103,12 +113,22 @@ def read_serving(
     connector with table and keyspace options) instead of a Parquet folder.
     """
     reader = spark.read.format(fmt).options(**options)
-    if table in SERVING_SCHEMAS:
+    if table in SERVING_SCHEMAS and fmt != "parquet":
         reader = reader.schema(SERVING_SCHEMAS[table])
-    rows = (reader.load(path) if path else reader.load()).distinct()
+    rows = reader.load(path) if path else reader.load()
+    if fmt == "parquet":
+        rows = current_generation(rows)
+        if table in SERVING_SCHEMAS:
+            rows = rows.select(*[c.split()[0] for c in SERVING_SCHEMAS[table].split(", ")])
+    rows = rows.distinct()
     return rows.limit(limit) if limit is not None else rows
 
 
+def read_trace(spark: SparkSession, trace: str) -> DataFrame:
+    """Rows recorded by ``serve_stream(trace=...)``, newest attempt of each batch."""
+    return latest_attempts(spark.read.parquet(trace))
+
+
 def compact_serving(
     spark: SparkSession, path: str, out_path: str, table: str, current_only: bool = False
 ) -> None:
@@ -124,9 +144,9 @@ def compact_serving(
     rows = read_serving(spark, path, table)
     if current_only:
         rows = rows.groupBy(*keys).agg(F.max(measure).alias(measure))
-    rows.repartition(*keys).write.mode("errorifexists").parquet(out_path)
+    rows.repartition(*keys).write.mode("append").parquet(generation_path(out_path, replace=True))
 
 
 def empty_table(spark: SparkSession, path: str, table: str) -> None:
     """Create an empty serving table so that readers find its schema."""
-    spark.createDataFrame([], SERVING_SCHEMAS[table]).write.mode("append").parquet(path)
+    spark.createDataFrame([], SERVING_SCHEMAS[table]).write.mode("append").parquet(generation_path(path, False))

@@ -66,19 +66,20 @@ def read_wire(spark: SparkSession, path: str | None = None, fmt: str = "parquet"
     raise ValueError(f"unsupported topic format: {fmt}")
 
 
-def publish_records(records: DataFrame, path: str | None = None, fmt: str = "text", mode: str = "append", **options) -> None:
+def publish_records(records: DataFrame, path: str | None = None, fmt: str = "text", **options) -> None:
     """Publish encoded records (a binary ``value`` column) to the topic or a folder.
 
     ``fmt="kafka"`` needs ``kafka.bootstrap.servers`` and ``topic`` options;
     ``"text"`` writes one JSON record per line (JSON escapes line breaks inside
     text, so a record never spans lines); ``"parquet"`` keeps the bytes.
+    Records are always appended.
     """
     if fmt == "kafka":
         records.select("value").write.format("kafka").options(**options).save()
     elif fmt == "text":
-        records.select(F.col("value").cast("string").alias("value")).write.mode(mode).options(**options).text(path)
+        records.select(F.col("value").cast("string").alias("value")).write.mode("append").options(**options).text(path)
     elif fmt == "parquet":
-        records.select("value").write.mode(mode).options(**options).parquet(path)
+        records.select("value").write.mode("append").options(**options).parquet(path)
     else:
         raise ValueError(f"unsupported topic format: {fmt}")
 

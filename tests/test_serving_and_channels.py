@@ -69,3 +69,18 @@ def test_compaction_keeps_the_views(spark, scratch):
     current = sorted(map(tuple, serving.read_serving(spark, f"{scratch}/current", "wordfreq").collect()))
     assert current == [("a", "gg", 3), ("a", "hi", 1), ("b", "gg", 1)]
     assert sorted(map(tuple, views.word_leaderboard(serving.read_serving(spark, path, "wordfreq")).collect())) == current
+
+
+def test_overwrite_keeps_files_and_prunes_old_generations(spark, scratch):
+    import glob
+
+    path = f"{scratch}/wordfreq_batch"
+    schema = serving.SERVING_SCHEMAS["wordfreq"]
+    serving.serve_batch(spark.createDataFrame([("alpha", "old", 9)], schema), path)
+    before = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    serving.serve_batch(spark.createDataFrame([("alpha", "new", 1)], schema), path, mode="overwrite")
+    serving.serve_batch(spark.createDataFrame([("alpha", "later", 2)], schema), path)
+    assert before <= set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    rows = serving.read_serving(spark, path, "wordfreq")
+    assert sorted(map(tuple, rows.collect())) == [("alpha", "later", 2), ("alpha", "new", 1)]
+    assert "PartitionFilters: [isnotnull(write" in rows._jdf.queryExecution().executedPlan().toString()

@@ -64,7 +64,7 @@ def test_update_trace_and_late_drop(spark, scratch):
     table, trace = cfg.serving("wordcount"), f"{scratch}/trace"
     rate = live.word_rate(_stream(spark, topic), cfg)
     serving.serve_stream(rate, table, cfg.checkpoint("wordcount"), cfg.word_rate_trigger, trace=trace).awaitTermination()
-    got = _rows(spark.read.parquet(trace), "batch", "timestamp", "wordcount")
+    got = _rows(serving.read_trace(spark, trace), "batch", "timestamp", "wordcount")
     assert got == [
         (0, _minute("00:00:00"), 2),
         (1, _minute("00:02:00"), 1),
