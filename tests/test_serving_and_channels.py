@@ -3,6 +3,8 @@ All rows are made up for the test."""
 
 from __future__ import annotations
 
+import glob
+
 from chatlens.operators import channels, views
 from chatlens.sources import serving
 from tests.fixtures import MESSAGES, messages_df
@@ -72,8 +74,6 @@ def test_compaction_keeps_the_views(spark, scratch):
 
 
 def test_overwrite_keeps_files_and_prunes_old_generations(spark, scratch):
-    import glob
-
     path = f"{scratch}/wordfreq_batch"
     schema = serving.SERVING_SCHEMAS["wordfreq"]
     serving.serve_batch(spark.createDataFrame([("alpha", "old", 9)], schema), path)
