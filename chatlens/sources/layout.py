@@ -14,6 +14,7 @@ Ids are nanosecond clock readings, so later writes sort after earlier ones.
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame
@@ -31,16 +32,21 @@ def generation_path(path: str, replace: bool) -> str:
     return f"{path.rstrip('/')}/{WRITE}={_new_id()}/{BASE}={'true' if replace else 'false'}"
 
 
+_BASE_FOLDER = re.compile(rf"/{WRITE}=(\d+)/{BASE}=true/")
+
+
 def current_generation(rows: DataFrame) -> DataFrame:
     """Rows of the newest base write and of every later write.
 
-    The cut-off is a scalar subquery over the partition columns, which Spark
-    evaluates first and then uses to prune partitions.
+    The cut-off comes from the table's file listing (which the driver holds for
+    any file scan anyway), so it needs no Spark job and also honours a base
+    write of zero rows; the literal filter then prunes older partitions.
     """
     if WRITE not in rows.columns:
         return rows
-    last_base = rows.where(F.col(BASE).cast("string") == F.lit("true")).agg(F.max(WRITE)).scalar()
-    return rows.where(F.col(WRITE) >= F.coalesce(last_base, F.lit(0))).drop(WRITE, BASE)
+    bases = [int(m.group(1)) for name in rows.inputFiles() if (m := _BASE_FOLDER.search(name))]
+    cut = max(bases, default=0)
+    return rows.where(F.col(WRITE) >= F.lit(cut)).drop(WRITE, BASE)
 
 
 def attempt_path(root: str, epoch: int) -> str:

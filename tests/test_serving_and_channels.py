@@ -84,3 +84,13 @@ def test_overwrite_keeps_files_and_prunes_old_generations(spark, scratch):
     rows = serving.read_serving(spark, path, "wordfreq")
     assert sorted(map(tuple, rows.collect())) == [("alpha", "later", 2), ("alpha", "new", 1)]
     assert "PartitionFilters: [isnotnull(write" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_overwrite_hides_earlier_rows(spark, scratch):
+    path = f"{scratch}/wordfreq_batch"
+    schema = serving.SERVING_SCHEMAS["wordfreq"]
+    serving.serve_batch(spark.createDataFrame([("alpha", "old", 9)], schema), path)
+    serving.serve_batch(spark.createDataFrame([], schema), path, mode="overwrite")
+    assert serving.read_serving(spark, path, "wordfreq").count() == 0
+    serving.serve_batch(spark.createDataFrame([("alpha", "new", 1)], schema), path)
+    assert [tuple(r) for r in serving.read_serving(spark, path, "wordfreq").collect()] == [("alpha", "new", 1)]
