@@ -34,6 +34,7 @@ def _named_query(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="chatlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
 

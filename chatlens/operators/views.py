@@ -45,8 +45,10 @@ def leaderboard(
 
 
 def word_leaderboard(history: DataFrame, channel: str | None = None, ordered: bool = True) -> DataFrame:
+    """Current count per channel and word, largest first, optionally one channel."""
     return leaderboard(history, "word", "count", channel, ordered)
 
 
 def user_leaderboard(history: DataFrame, channel: str | None = None, ordered: bool = True) -> DataFrame:
+    """Current message count per channel and user, largest first, optionally one channel."""
     return leaderboard(history, "user", "msgcount", channel, ordered)

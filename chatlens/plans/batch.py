@@ -26,6 +26,8 @@ from chatlens.sources.serving import serve_batch
 
 @dataclass
 class Rankings:
+    """The three results of the ranking job."""
+
     peak_word_rate: DataFrame
     top_users: DataFrame
     top_words: DataFrame
@@ -137,6 +139,7 @@ def rank_archive(spark: SparkSession, archive_root: str, first_day: str | None =
 
 
 def serving_paths(serving_root: str) -> dict[str, str]:
+    """Locations of the three batch serving tables under ``serving_root``."""
     return {
         "wordcount_batch": f"{serving_root}/wordcount_batch",
         "msgperuser_batch": f"{serving_root}/msgperuser_batch",

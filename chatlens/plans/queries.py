@@ -15,6 +15,7 @@ from chatlens.sources.tables import read_table, table_path
 
 
 def chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The chat log under ``root``, in a UTC session."""
     use_utc(spark)
     return read_table(spark, root, "chat_messages")
 
@@ -105,6 +106,7 @@ def top_words_by_total(spark: SparkSession, root: str) -> DataFrame:
 # --- wire records -----------------------------------------------------------
 
 def chat_wire(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded chat topic under ``root``, in a UTC session."""
     use_utc(spark)
     return read_table(spark, root, "chat_wire")
 

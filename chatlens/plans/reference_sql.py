@@ -50,4 +50,5 @@ def load(name: str) -> str:
 
 
 def all_sql() -> dict[str, str]:
+    """Every query name with its reference SQL."""
     return {name: load(name) for name in names()}

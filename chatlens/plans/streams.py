@@ -32,6 +32,7 @@ def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
 
 
 def job_config(spark: SparkSession, name: str) -> live.LiveConfig:
+    """A live-job configuration in a fresh job folder, every query on ``availableNow``."""
     return live.LiveConfig(job_folder(spark, name)).all_triggers(AVAILABLE_NOW)
 
 

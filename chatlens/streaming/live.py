@@ -86,14 +86,17 @@ def word_rate(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
 
 
 def word_totals(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
+    """Running occurrences per channel and word, stop words removed; no watermark."""
     return metrics.word_frequencies(words.content_words(messages, cfg.stop_words))
 
 
 def user_totals(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
+    """Running messages per channel and user; no watermark."""
     return metrics.user_activity(messages)
 
 
 def word_windows(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
+    """Occurrences per channel, word and window, with the windowed watermark."""
     # The watermark follows the stop-word filter: a message with no kept word
     # does not move event time forward for this query.
     return metrics.word_frequencies(
@@ -102,6 +105,7 @@ def word_windows(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
 
 
 def user_windows(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
+    """Messages per channel, user and window, with the windowed watermark."""
     return metrics.user_activity(messages, cfg.windows, cfg.windows_delay)
 
 
