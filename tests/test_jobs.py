@@ -46,10 +46,11 @@ def test_batch_job_report_matches_single_queries(spark, sf01):
     assert_same_rows(words, spark_rows(Q.batch_top_words_serving(spark, sf01)), context="words")
 
 
-@pytest.mark.parametrize("decode_once", [False, True])
-def test_live_job_outputs(spark, sf01, decode_once):
+@pytest.mark.parametrize("decode_once,by_day", [(False, False), (True, False), (True, True)])
+def test_live_job_outputs(spark, sf01, decode_once, by_day):
     cfg = S.job_config(spark, "live_job_test")
     cfg.decode_once = decode_once
+    cfg.archive_by_day = by_day
     for table in ("wordcount", "wordfreq", "msgperuser"):
         serving.empty_table(spark, cfg.serving(table), table)
     live.await_all(live.start_live(spark, S.topic_stream(spark, sf01), cfg))
