@@ -1,7 +1,8 @@
 """Command line: run the live job, the batch ranking job, or a named query.
 
     python -m chatlens live --root /shared/chat \\
-        --source kafka --option kafka.bootstrap.servers=broker:9092 --option subscribe=chat
+        --source kafka --option kafka.bootstrap.servers=broker:9092 --option subscribe=chat \\
+        --rocksdb --archive-by-day --files-per-trigger 8 [--decode-once]
     python -m chatlens batch --messages /shared/chat/archive/messages --serving-root /shared/chat/serving
     python -m chatlens batch-archive --root /shared/chat
     python -m chatlens query top_words --tables /data/tables --out /data/out/top_words
