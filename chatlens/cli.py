@@ -6,6 +6,9 @@
     python -m chatlens batch --messages /shared/chat/archive/messages --serving-root /shared/chat/serving
     python -m chatlens batch-archive --root /shared/chat
     python -m chatlens query top_words --tables /data/tables --out /data/out/top_words
+
+Outside spark-submit, size the session with ``--master`` and ``--conf``, for example
+``python -m chatlens --master 'local[8]' --conf spark.driver.memory=8g live ...``.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ def _named_query(name: str):
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="chatlens", description=__doc__.split("\n")[0])
+    parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
+    parser.add_argument("--conf", action="append", help="Spark setting key=value, e.g. spark.driver.memory=8g")
     sub = parser.add_subparsers(dest="command", required=True)
 
     p_live = sub.add_parser("live", help="stream topic records into serving tables and the archive")
@@ -68,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     p_query.add_argument("--out", required=True, help="new folder for the rows (must not exist)")
 
     args = parser.parse_args(argv)
-    spark = build_session(app_name=f"chatlens-{args.command}")
+    spark = build_session(master=args.master, app_name=f"chatlens-{args.command}", conf=_options(args.conf))
 
     if args.command == "live":
         trigger = {"availableNow": True} if args.available_now else None
