@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import mixing, packing, sharding, top_k, toxicity
+from chatlens.llm import mixing, near_duplicates, packing, sharding, top_k, toxicity
 from chatlens.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+def near_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the least id of those it is a near copy of, directly or by a chain."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     vectors = top_k.integer_vectors(read_table(spark, root, "embeddings"))
