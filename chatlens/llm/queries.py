@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import mixing, near_duplicates, packing, sharding, top_k, toxicity
+from chatlens.llm import mixing, near_duplicates, packing, repeated_passages, sharding, top_k, toxicity
 from chatlens.sources.tables import read_table
 
 
@@ -21,6 +21,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeats(docs, 200)
+    return cut.select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the least id of those it is a near copy of, directly or by a chain."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
