@@ -54,8 +54,8 @@ def prob_min_hash(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
     arrival, state, weights = np.zeros(len(texts)), shingles, weights.astype(float)
     while len(texts):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        arrival = arrival - np.log(((state >> np.uint64(11)).astype(float) + 1) / 2**53) / weights
-        slot = texts * registers + (mix(state ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(registers)).astype(np.int64)
+        arrival = arrival - np.log(((state >> np.uint64(32)).astype(float) + 0.5) / 2**32) / weights
+        slot = texts * registers + ((state & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
         np.minimum.at(times, slot, arrival)
         won = times[slot] == arrival
         sketch[slot[won]] = shingles[won]

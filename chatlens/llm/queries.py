@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import mixing, near_duplicates, packing, repeated_passages, sharding, top_k, toxicity
+from chatlens.llm import context_mixing, mixing, near_duplicates, packing, repeated_passages, sharding, top_k, toxicity
 from chatlens.sources.tables import read_table
 
 
@@ -21,6 +21,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of the corpus."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = context_mixing.score_documents(docs, docs.where(~held_out(7)))
+    return scored.withColumn("held_out", held_out(7))
+
+
 def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice in the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

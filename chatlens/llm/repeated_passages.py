@@ -180,8 +180,9 @@ def whole_buckets(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> It
         yield pa.Table.from_batches(held)
 
 
-def cut_spans(text: Column, spans: Column) -> Column:
-    """``kept`` bytes of a text without ``spans``, with ``n_bytes``, ``n_removed``, ``n_spans``."""
+def cut_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """``kept`` bytes of a text without ``spans``, with ``n_bytes``, ``n_removed``, ``n_spans``.
+    With ``whole_characters`` a character goes if any of its bytes does, so the rest is UTF-8."""
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -190,6 +191,10 @@ def cut_spans(text: Column, spans: Column) -> Column:
             kept, at, runs = [], 0, 0
             for span in found if found is not None else ():
                 start, stop = int(span) >> 32, int(span) & 0xFFFFFFFF
+                while whole_characters and data[start] & 0xC0 == 0x80:
+                    start -= 1
+                while whole_characters and stop < len(data) and data[stop] & 0xC0 == 0x80:
+                    stop += 1
                 if start > at or not runs:
                     kept.append(data[at:start])
                     runs += 1
@@ -201,12 +206,12 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts elsewhere, in
     the same text or another; overlapping copies count.  All is judged on the texts as given.
 
     Returns ``document`` (the row as a struct) and ``cut``: ``kept`` (UTF-8 bytes; a cut can fall
-    within a character), ``n_bytes``, ``n_removed`` and ``n_spans``, the maximal runs removed.
+    within a character unless ``whole_characters`` is set), ``n_bytes``, ``n_removed`` and ``n_spans``, the maximal runs removed.
     Null texts are empty.  Rows repeated in full are copies of each other and lose their text,
     if it is long enough."""
     rows = docs.select(
@@ -217,4 +222,4 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     spans = spans.groupBy("doc_id", "content").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     joined = rows.drop("text").join(spans, ["doc_id", "content"], "left")
     text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
-    return joined.select("document", cut_spans(text, F.col("spans")).alias("cut"))
+    return joined.select("document", cut_spans(text, F.col("spans"), whole_characters).alias("cut"))

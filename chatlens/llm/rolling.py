@@ -26,7 +26,7 @@ class Block(NamedTuple):
     starts: np.ndarray
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[Block]:
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[Block]:
     """Whole texts in blocks of about ``limit`` bytes; a longer text is a block of its own."""
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
