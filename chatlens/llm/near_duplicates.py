@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import saved
@@ -15,7 +15,8 @@ from chatlens.llm.rolling import Block, mix, text_blocks, words
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
-_SIGNS = BANDS * ROWS // 64 + 1
+COARSE, FINE = (BANDS * ROWS, 3), (2048, 1)
+"""Registers, and bits kept of each, of the signs that tell whether two texts may be linked."""
 
 
 def weighted_shingles(block: Block, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +53,7 @@ def prob_min_hash(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
     times = np.full(count * registers, np.inf)
     sketch = np.zeros(count * registers, np.uint64)
     arrival, state, weights = np.zeros(len(texts)), shingles, weights.astype(float)
-    while len(texts):
+    while len(texts):  # texts without shingles keep empty registers
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
         arrival = arrival - np.log(((state >> np.uint64(32)).astype(float) + 0.5) / 2**32) / weights
         slot = texts * registers + ((state & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
@@ -66,8 +67,8 @@ def prob_min_hash(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (a hash of the words in order), ``bands`` and ``signs`` (a bit of
-    each register) of every document that has words."""
+    """``doc_id``, ``content`` (a hash of the words in order), ``bands`` and ``signs`` (three bits
+    of each register) of every document that has words."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -80,20 +81,40 @@ def sketches(docs: DataFrame) -> DataFrame:
             bands = np.zeros((len(present), BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands + registers[:, row::ROWS])
-            signs = np.zeros((len(present), 64 * _SIGNS), np.uint8)
-            signs[:, :registers.shape[1]] = mix(registers) & np.uint64(1)
             order = np.arange(len(found.texts), dtype=np.uint64)
             first = np.cumsum(found.counts) - found.counts
             order -= first[found.texts].astype(np.uint64)
             content = np.add.reduceat(mix(found.hashes + mix(order)), first[present])
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id").take(pa.array(present)), pa.array(content.view(np.int64)),
-                _lists(bands.view(np.int64)), _lists(np.packbits(signs, axis=1).view(np.int64)),
+                _lists(bands.view(np.int64)), _lists(_signs(registers, *COARSE)),
             ], names=["doc_id", "content", "bands", "signs"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, bands array<long>, signs array<long>")
 
 
+def _signs(registers: np.ndarray, count: int, planes: int) -> np.ndarray:
+    """Some bits of each register, as 64-bit words: all first bits, then all second ones."""
+    bits = np.zeros((len(registers), planes, -(-count // 64) * 64), np.uint8)
+    for plane in range(planes):
+        bits[:, plane, :count] = mix(registers) >> np.uint64(plane) & np.uint64(1)
+    return np.packbits(bits.reshape(len(registers), -1), axis=1).view(np.int64)
+
+
+def fine_signs(docs: DataFrame) -> DataFrame:
+    """``node`` and ``signs`` of many more registers, for documents that have words."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            for start in range(0, len(block.rows), 100):
+                part = Block(block.rows.slice(start, 100), block.data[block.starts[start]:block.starts[min(start + 100, len(block.rows))]],
+                             block.starts[start:start + 101] - block.starts[start])
+                registers = prob_min_hash(*weighted_shingles(part), len(part.rows), FINE[0])
+                yield pa.RecordBatch.from_arrays([part.rows.column("doc_id"), _lists(_signs(registers, *FINE))], names=["node", "signs"])
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "node long, signs array<long>")
+
+
 def _lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel()))
@@ -166,32 +187,34 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents are linked if the probability Jaccard similarity of their five-word shingles,
     weighted by count, is at least ``threshold``; a cluster is what links connect.  ASCII case and
     white space do not matter.  Equal word sequences form one class, and one document stands for
-    it.  Candidates share a band.  In each band's bucket all are first compared with one centre;
-    only those that this leaves in different clusters are compared among themselves, so large
-    groups of copies cost a comparison each, and no link between clusters is passed over.
+    it.  Candidates share a band.  In each band's bucket all are first compared with one centre,
+    then those left in different clusters with another; only what this still leaves apart is
+    compared among itself.  So members of a large group of copies cost a few comparisons each,
+    and no link between clusters is passed over.
 
     Documents without words, null ones too, stand alone.  Repeated ``doc_id`` rows count once."""
     every = saved(sketches(docs))
     classes = every.groupBy("content").agg(F.min("doc_id").alias("node"))
     heads = every.join(classes, (every.content == classes.content) & (every.doc_id == classes.node), "left_semi").dropDuplicates(["doc_id"])
-    banded = heads.select(F.col("doc_id").alias("node"), "signs", F.posexplode("bands").alias("band", "key"))
+    banded = heads.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
     centres = banded.groupBy("band", "key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     mates = saved(banded.join(centres, ["band", "key"]))
-    stars = mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct()
-    links = saved(_verified(stars, docs, threshold))
-
+    wanted = mates.select(F.col("node").alias("doc_id")).distinct()
+    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
+    pairs = saved(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
+    links = saved(_verified(pairs, texts, threshold))
+    mates = mates.drop("centre")
+    for step in (_with_other_centre, _across):
+        mates = _still_apart(mates, components(links))
+        if step is _across:
+            signs = fine_signs(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+        else:
+            signs = heads.select(F.col("doc_id").alias("node"), "signs")
+        found = step(mates.join(signs, "node"), threshold).distinct().join(pairs, ["one", "other"], "left_anti")
+        found = saved(found)
+        links = saved(links.unionByName(_verified(found, texts, threshold)))
+        pairs = pairs.unionByName(found)
     clusters = components(links)
-    left = mates.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    mixed = left.groupBy("band", "key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b").select("band", "key")
-    left = saved(left.join(mixed, ["band", "key"]).select("band", "key", "node", "cluster", "signs"))
-    one, other = left.alias("x"), left.alias("y")
-    differ = sum((F.bit_count(F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i])) for i in range(_SIGNS)), F.lit(0))
-    alike = differ <= int(BANDS * ROWS * ((1 - threshold) / 2 + 0.14))  # over six deviations beyond the mean
-    across = one.join(other, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-                      & (F.col("x.node") < F.col("y.node")) & (F.col("x.cluster") != F.col("y.cluster")) & alike)
-    across = across.select(F.col("x.node").alias("one"), F.col("y.node").alias("other")).distinct()
-    across = across.join(stars, ["one", "other"], "left_anti")
-    clusters = components(links.unionByName(_verified(across, docs, threshold)))
 
     members = every.select("doc_id", "content").distinct().join(classes, "content")
     members = members.join(clusters, "node", "left").select("doc_id", F.coalesce("cluster", "node").alias("cluster"))
@@ -199,10 +222,48 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return alone.select("doc_id", F.coalesce("cluster", "doc_id").alias("cluster"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def _still_apart(mates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Members of those buckets that hold more than one cluster, each with its ``cluster``."""
+    mates = mates.select("band", "key", "node").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    mixed = mates.groupBy("band", "key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b")
+    return saved(mates.join(mixed.select("band", "key"), ["band", "key"]))
+
+
+def _with_other_centre(mates: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each member with a centre that every band picks anew."""
+    row = F.struct(F.xxhash64("node", "band").alias("order"), "node", "cluster", "signs")
+    centres = mates.groupBy("band", "key").agg(F.min(row).alias("y"))
+    rows = mates.alias("x").join(centres, ["band", "key"]).where(_may_link(threshold, *COARSE))
+    return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
+
+
+def _across(mates: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of members of different clusters that may be linked."""
+    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
+    rows = mates.alias("x").join(mates.alias("y"), same & _may_link(threshold, *FINE))
+    return rows.select(F.col("x.node").alias("one"), F.col("y.node").alias("other"))
+
+
+def _may_link(threshold: float, registers: int, planes: int) -> Column:
+    """Whether x and y lie in different clusters and so few registers differ as a link allows:
+    five deviations above the mean at the threshold."""
+    width = -(-registers // 64)
+
+    def plane(i: int) -> Column:
+        return F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i])
+
+    differ = F.lit(0)
+    for word in range(width):
+        bits = plane(word)
+        for i in range(1, planes):
+            bits = bits.bitwiseOR(plane(word + i * width))
+        differ += F.bit_count(bits)
+    chance = (1 - threshold) * (1 - 0.5**planes)
+    most = registers * chance + 5 * (registers * chance * (1 - chance)) ** 0.5
+    return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= int(most))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs whose exact similarity reaches the threshold."""
-    pairs = saved(pairs)
-    wanted = pairs.select(F.col("one").alias("doc_id")).union(pairs.select("other")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
     with_texts = pairs.join(texts.toDF("one", "text_one"), "one").join(texts.toDF("other", "text_other"), "other")
     return similarities(with_texts).where(F.col("similarity") >= threshold)

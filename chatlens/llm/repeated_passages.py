@@ -159,13 +159,13 @@ def repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
     return stretches.repartition("seed").sortWithinPartitions("seed").mapInArrow(spans, schema)
 
 
-def whole_buckets(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.Table]:
+def whole_buckets(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.Table]:
     """Rows in order of ``seed`` as tables of about ``limit`` bytes that split no seed."""
     held, size = [], 0
     for batch in batches:
         low = 0
         while low < len(batch):
-            part = batch.slice(low, 4096)
+            part = batch.slice(low, 1024)
             low += len(part)
             if size > limit:
                 seeds = part.column("seed").to_numpy()

@@ -28,15 +28,15 @@ class Block(NamedTuple):
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[Block]:
     """Whole texts in blocks of about ``limit`` bytes; a longer text is a block of its own."""
-    for batch in batches:
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
+    for rows in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
+        texts = pc.fill_null(rows.column(column), "").cast(pa.large_binary())
         _, offsets, data = texts.buffers()
         ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
         low = 0
         while low < len(texts):
             high = max(low + 1, int(np.searchsorted(ends, ends[low] + limit, "right")) - 1)
-            yield Block(batch.slice(low, high - low), data[ends[low]:ends[high]], ends[low:high + 1] - ends[low])
+            yield Block(rows.slice(low, high - low), data[ends[low]:ends[high]], ends[low:high + 1] - ends[low])
             low = high
 
 
