@@ -236,7 +236,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id"), pa.array(text_scores(block, model)), pa.array(found.counts + 1),
                 pa.array(np.bincount(found.texts[hit], minlength=count)),
-                pa.array(np.bincount(found.texts[hit], model.token_logs[place[hit]], count)),
+                pa.array(np.bincount(found.texts[hit], model.token_logs[place[hit]], count).astype(float)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hashes[~hit].view(np.int64))),
             ], names=["doc_id", "score", "n_tokens", "known", "logs", "rare"])
 

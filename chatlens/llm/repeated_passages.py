@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import saved
-from chatlens.llm.rolling import Rolling, mix, text_blocks
+from chatlens.llm.rolling import Block, Rolling, mix, text_blocks
 
 SEED, PERIOD = 40, 64
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -87,7 +88,11 @@ def seed_filter(seeds: DataFrame, most_bits: int = 1 << 30) -> np.ndarray:
 
 
 def candidate_stretches(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
-    """The bytes of all strings whose seed may be repeated, a row for each run that shares one."""
+    """The bytes of all strings whose seed may be repeated, a row for each run that shares one.
+
+    Of runs that are equal in a block, as in copies or in text that repeats itself, one brings
+    its bytes.  All of them are known to be repeated: each has a row without bytes, whose
+    ``ahead`` is the number of its strings."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +101,26 @@ def candidate_stretches(docs: DataFrame, length: int, marks: np.ndarray) -> Data
             found = find_seeds(block.data, block.starts, length)
             place = found.seed & np.uint64(64 * len(marks) - 1)
             on = np.flatnonzero(marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
-            first, sizes, text = found.first[on], found.count[on] + length - 1, found.text[on]
+            sizes = found.count[on] + length - 1
+            names = mix(Rolling(block.data).spans(found.first[on], found.first[on] + sizes) + (found.place[on] - found.first[on]).astype(np.uint64))
+            _, heads, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            yield rows(block, found, on[times[which] > 1], None)
+            for part in np.split(on[heads], np.flatnonzero(np.diff(np.cumsum(sizes[heads]) // (1 << 22))) + 1):
+                yield rows(block, found, part, found.count[part] + length - 1)
+
+    def rows(block: Block, found: Seeds, on: np.ndarray, sizes: np.ndarray | None) -> pa.RecordBatch:
+        first, text = found.first[on], pa.array(found.text[on])
+        if sizes is None:
+            ahead, data = found.count[on], pa.nulls(len(on), pa.binary())
+        else:
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             at = np.repeat(first - offsets[:-1], sizes) + np.arange(offsets[-1])
-            rows = pa.array(text)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found.seed[on].view(np.int64)), block.rows.column("doc_id").take(rows), block.rows.column("content").take(rows),
-                pa.array(first - block.starts[text]), pa.array((found.place[on] - first).astype(np.int32)),
-                pa.BinaryArray.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[at])]),
-            ], names=[part.split()[0] for part in STRETCHES.split(", ")])
+            data = pa.BinaryArray.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[at])])
+            ahead = found.place[on] - first
+        return pa.RecordBatch.from_arrays([
+            pa.array(found.seed[on].view(np.int64)), block.rows.column("doc_id").take(text), block.rows.column("content").take(text),
+            pa.array(first - block.starts[found.text[on]]), pa.array(ahead.astype(np.int32)), data,
+        ], names=[part.split()[0] for part in STRETCHES.split(", ")])
 
     return docs.select("doc_id", "content", "text").mapInArrow(stretches, STRETCHES)
 
@@ -140,6 +156,14 @@ def repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
+            known = table.filter(pc.is_null(table["bytes"]))
+            start = known["first"].to_numpy()
+            yield pa.RecordBatch.from_arrays([
+                known["doc_id"].combine_chunks(), known["content"].combine_chunks(),
+                pa.array(start * (1 << 32) + start + known["ahead"].to_numpy() - 1 + length)], names=["doc_id", "content", "span"])
+            table = table.filter(pc.is_valid(table["bytes"]))
+            if not len(table):
+                continue
             seed = table["seed"].to_numpy().view(np.uint64)
             values = table["bytes"].cast(pa.large_binary()).combine_chunks()
             starts = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
