@@ -180,7 +180,8 @@ def repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
                 table["doc_id"].combine_chunks().take(rows), table["content"].combine_chunks().take(rows),
                 pa.array(start * (1 << 32) + start + lengths - 1 + length)], names=["doc_id", "content", "span"])
 
-    return stretches.repartition("seed").sortWithinPartitions("seed").mapInArrow(spans, schema)
+    bucket = F.when(F.col("bytes").isNotNull(), F.col("seed")).otherwise(F.xxhash64("doc_id", "first"))
+    return stretches.repartition(bucket).sortWithinPartitions("seed").mapInArrow(spans, schema)
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.Table]:
