@@ -1,16 +1,11 @@
 """Wire codec: one UTF-8 JSON object per chat message.
 
-Decoding applies the fixed four-field message schema with ``from_json`` and no
-time format, so ``yyyy-MM-dd HH:mm:ss`` (read in the session zone, UTC), ISO-8601
-with an offset, and epoch seconds given as a JSON number are all accepted.  A
-field that cannot be converted becomes null while the others are kept; input
-that is not one JSON object gives a null struct.
-
-The JSON reader also accepts looser time text (a date alone, ISO without an
-offset, even a time of day alone, which it dates today).  Such values are not
-valid wire times, so the time is kept only when its token, as written in the
-payload, has one of the accepted forms.  The token is found with a regular
-expression over the raw text, which costs far less than a second JSON parse.
+Decoding applies the fixed four-field message schema.  The time may be text of the form
+``yyyy-MM-dd HH:mm:ss`` (UTC), ISO-8601 text with an offset, or a JSON number of seconds since the
+epoch.  It is parsed as a variant, so that its JSON type is known and escapes are decoded before its
+form is judged.  A field that cannot be converted becomes null while the others are kept.  A payload
+that is not valid UTF-8 or not exactly one JSON object gives a null struct: it is parsed within
+brackets, so that text after the object, or a second object, is noticed.
 """
 
 from __future__ import annotations
@@ -18,34 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatlens.schemas import MESSAGE_SCHEMA
-
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# The value of the top-level "timestamp" key as written: a JSON string (with its
-# quotes) or a number.
-TIME_TOKEN = r'"timestamp"\s*:\s*("[^"]*"|-?[0-9][0-9.eE+-]*)'
-# Accepted wire times: "yyyy-MM-dd HH:mm:ss", ISO-8601 with an offset, or a JSON integer.
-ACCEPTED_TIME = (
-    r'^"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"$'
-    r'|^"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)"$'
-    r"|^-?[0-9]+$"
+PAYLOAD_SCHEMA = "array<struct<timestamp: variant, channel: string, author: string, content: string>>"
+TIME_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}(:?[0-9]{2})?|Z))$"
 )
-
-
-def time_token(text: Column) -> Column:
-    """The raw text of the payload's ``timestamp`` value ("" when absent)."""
-    return F.regexp_extract(text, TIME_TOKEN, 1)
-
-
-def accepted_time(token: Column) -> Column:
-    """Whether a raw ``timestamp`` token has one of the accepted wire forms."""
-    return token.rlike(ACCEPTED_TIME)
+# Seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def decode_payload(value: Column) -> Column:
-    """Binary or string payload -> struct<timestamp, channel, author, content>."""
-    return F.from_json(value.cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    """Binary or string payload -> the objects it holds, as an array of
+    ``timestamp`` (a variant), ``channel``, ``author`` and ``content``."""
+    text = value.cast("string")
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    return F.from_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))), PAYLOAD_SCHEMA, options)
+
+
+def wire_time(time: Column) -> Column:
+    """A payload's time as a timestamp, null unless it has one of the accepted forms."""
+    kind = F.schema_of_variant(time)
+    text = F.try_variant_get(time, "$", "string")
+    with_minutes = F.regexp_replace(text, r"(T.*[+-][0-9]{2})$", "$1:00")
+    with_colon = F.regexp_replace(with_minutes, r"(T.*[+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    seconds = F.try_variant_get(time, "$", "double")
+    in_range = (seconds >= FIRST_SECOND) & (seconds <= LAST_SECOND)
+    return F.when(kind == "STRING", F.when(text.rlike(TIME_TEXT), F.try_to_timestamp(with_colon))).when(
+        kind.rlike("^(BIGINT|DOUBLE|DECIMAL)") & in_range, F.timestamp_micros(F.round(seconds * 1000000).cast("long"))
+    )
 
 
 def encode_payload(

@@ -16,7 +16,7 @@ def channel_summary(messages: DataFrame) -> DataFrame:
         .groupBy("channel")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.sum("word_count").alias("words"),
+            F.coalesce(F.sum("word_count"), F.lit(0)).alias("words"),
             F.count_distinct("author").alias("chatters"),
             F.count(F.when(F.col("content") == "", 1)).alias("blank_messages"),
             F.min("timestamp").alias("first_seen"),
@@ -80,7 +80,7 @@ def word_rate_rollup(messages: DataFrame, period: str = "1 hour") -> DataFrame:
     return (
         minutes.groupBy("channel", F.window("minute", period).alias("p"))
         .agg(
-            F.sum("words").alias("words"),
+            F.coalesce(F.sum("words"), F.lit(0)).alias("words"),
             F.sum("messages").alias("messages"),
             F.count(F.lit(1)).alias("active_minutes"),
         )
@@ -185,7 +185,8 @@ def word_rate_spikes(
 ) -> DataFrame:
     """Channel-minutes whose word count jumps to at least ``factor`` times the
     channel's average over the previous ``lookback_minutes`` minutes (silent
-    minutes count as zero), with at least ``min_words`` words.
+    minutes count as zero), with at least ``min_words`` words.  A channel's first
+    ``lookback_minutes`` minutes have no full history and give no spike.
 
     ``per_minute`` is ``channel, timestamp, wordcount`` (one row per active
     minute).  The trailing sum is a range window over each channel's minutes,
@@ -198,12 +199,35 @@ def word_rate_spikes(
         .orderBy(seconds)
         .rangeBetween(-60 * lookback_minutes, -60)
     )
+    history = seconds - F.min(seconds).over(Window.partitionBy("channel"))
     average = F.coalesce(F.sum("wordcount").over(trailing), F.lit(0)) / F.lit(float(lookback_minutes))
     return (
-        rows.withColumn("trailing_avg", average)
+        rows.withColumns({"trailing_avg": average, "history": history})
         .where(
-            (F.col("wordcount") >= F.lit(min_words))
+            (F.col("history") >= 60 * lookback_minutes)
+            & (F.col("wordcount") >= F.lit(min_words))
             & (F.col("wordcount") >= F.lit(factor) * F.col("trailing_avg"))
         )
         .select("channel", "timestamp", "wordcount", "trailing_avg")
     )
+
+
+def engagement_per_viewer(per_minute: DataFrame, samples: DataFrame) -> DataFrame:
+    """Words typed per viewer, for each channel and minute with both values.
+
+    ``samples`` are viewer counts over time (``user_login, sampled_at, viewer_count``).  A minute's
+    audience is the latest sample taken before the minute ends, the largest if several share that
+    time.  Without a sample both results are null; with no viewers the ratio is.  Samples and
+    minutes of a channel are merged in time order in one window, with no join of their ranges.
+    """
+    minutes = per_minute.where(F.col("channel").isNotNull() & F.col("wordcount").isNotNull())
+    minutes = minutes.select("channel", "timestamp", "wordcount", F.expr("timestamp + interval 1 minute").alias("at"))
+    counts = samples.groupBy(F.col("user_login").alias("channel"), F.col("sampled_at").alias("at")).agg(
+        F.max("viewer_count").alias("sampled"))
+    both = minutes.unionByName(counts, allowMissingColumns=True)
+    # A minute sorts ahead of a sample taken just as it ends.
+    so_far = Window.partitionBy("channel").orderBy("at", F.col("sampled").asc_nulls_first())
+    viewers = F.last("sampled", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("viewers", viewers).where(F.col("wordcount").isNotNull())
+    ratio = F.when(F.col("viewers") > 0, F.col("wordcount") / F.col("viewers"))
+    return found.select("channel", "timestamp", "wordcount", "viewers", ratio.alias("words_per_viewer"))

@@ -14,14 +14,14 @@ def approx_distinct_chatters(
 
     ``lg_config_k=14`` gives about 0.8% relative standard error; small groups
     stay in the sketch's exact coupon mode, so a window with a handful of
-    chatters is counted exactly.
+    chatters is counted exactly.  Names get a first character, as sketches skip empty text.
     """
     return (
         messages.where(
             F.col("channel").isNotNull() & F.col("author").isNotNull() & F.col("timestamp").isNotNull()
         )
         .groupBy("channel", F.window("timestamp", window).alias("w"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)).alias("chatters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("@"), "author"), lg_config_k)).alias("chatters"))
         .select("channel", F.col("w.start").alias("window_start"), "chatters")
     )
 

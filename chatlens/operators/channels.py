@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def listed_streams(streams: DataFrame) -> DataFrame:
-    """One row per stream: a stream listed twice (counts moved while paging)
-    counts once, with the listing that has its largest viewer count."""
-    best = F.max(
-        F.struct("viewer_count", "user_login", "user_name", "game_id", "language")
-    ).alias("_best")
-    return streams.groupBy("stream_id").agg(best).select("stream_id", "_best.*")
+def listed_broadcasters(streams: DataFrame) -> DataFrame:
+    """One row per ``user_login``: a broadcaster listed more than once counts once, by the
+    listing with the largest viewer count, ties to the smaller ``user_name``."""
+    order = F.struct((-F.col("viewer_count")).alias("fewest"), "user_name")
+    best = F.min_by(F.struct("user_name", "viewer_count", "game_id", "language"), order).alias("_best")
+    return streams.groupBy("user_login").agg(best).select("user_login", "_best.*")
 
 
 def select_channels(
@@ -23,17 +22,17 @@ def select_channels(
 ) -> DataFrame:
     """The top ``first`` live channels by viewers, optionally for one game and language.
 
-    Ties go to the smaller ``user_name`` in code-point order.  A null game never
+    Ties go to the smaller ``user_name``, then ``user_login``, in code-point order.  A null game never
     matches a given ``game_id``.  The result has at most ``first`` rows, which
     is what makes it safe to broadcast.
     """
-    listed = listed_streams(streams)
+    listed = listed_broadcasters(streams)
     if game_id is not None:
         listed = listed.where(F.col("game_id") == F.lit(game_id))
     if language is not None:
         listed = listed.where(F.col("language") == F.lit(language))
     return (
-        listed.orderBy(F.desc("viewer_count"), F.asc("user_name"))
+        listed.orderBy(F.desc("viewer_count"), F.asc("user_name"), F.asc("user_login"))
         .limit(first)
         .select("user_login", "user_name", "viewer_count")
     )

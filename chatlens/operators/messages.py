@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import clean_content, word_count
-from chatlens.functions.wire import accepted_time, decode_payload, encode_payload, time_token
+from chatlens.functions.wire import decode_payload, encode_payload, wire_time
 from chatlens.schemas import MESSAGE_COLUMNS
 
 STATUS_OK = "ok"
@@ -24,11 +24,10 @@ def decode_messages(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> D
     ``keep`` names record columns to carry in front, such as ``partition`` and
     ``offset``.  Malformed payloads decode to four nulls, never an error.
     """
-    text = F.col("value").cast("string")
-    decoded = raw.select(*keep, decode_payload(F.col("value")).alias("_msg"), time_token(text).alias("_time"))
-    timestamp = F.when(accepted_time(F.col("_time")), F.col("_msg.timestamp")).alias("timestamp")
+    decoded = raw.select(*keep, decode_payload(F.col("value")).alias("_objects"))
+    message = decoded.select(*keep, F.when(F.size("_objects") == 1, F.col("_objects")[0]).alias("_msg"))
     fields = [F.col(f"_msg.{c}").alias(c) for c in MESSAGE_COLUMNS if c != "timestamp"]
-    return decoded.select(*keep, timestamp, *fields)
+    return message.select(*keep, wire_time(F.col("_msg.timestamp")).alias("timestamp"), *fields)
 
 
 def with_status(decoded: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
--- Ten most-watched English streams of game 771203, a repeated listing counted once.
+-- The twenty most-watched broadcasters, a repeated listing counted once.
 with l as (
-  select *, row_number() over (partition by stream_id order by viewer_count desc) as rk from live_streams
+  select *, row_number() over (partition by user_login order by viewer_count desc, user_name) as rk from live_streams
 )
 select user_login, user_name, viewer_count from l
-where rk = 1 and game_id = 771203 and language = 'en'
-order by viewer_count desc, user_name limit 10
+where rk = 1
+order by viewer_count desc, user_name, user_login limit 20

@@ -1,9 +1,9 @@
--- Word totals of the channels chosen as in channel_selection, over decoded records.
+-- Word totals of the ten most-watched English channels of one game, over decoded records.
 with {decoded_wire}, l as (
-  select *, row_number() over (partition by stream_id order by viewer_count desc) as rk from live_streams
+  select *, row_number() over (partition by user_login order by viewer_count desc, user_name) as rk from live_streams
 ), chosen as (
   select user_login from l where rk = 1 and game_id = 771203 and language = 'en'
-  order by viewer_count desc, user_name limit 10
+  order by viewer_count desc, user_name, user_login limit 10
 ), m as (
   select channel, trim(regexp_replace(content, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') as content
   from decoded_wire where channel in (select user_login from chosen)

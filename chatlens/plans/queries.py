@@ -151,15 +151,15 @@ LIVE_LANGUAGE = "en"
 LIVE_CHANNELS = 10
 
 
-def channel_selection(spark: SparkSession, root: str, game_id: int | None = LIVE_GAME_ID,
-                      language: str | None = LIVE_LANGUAGE, first: int = LIVE_CHANNELS) -> DataFrame:
-    """Top live channels by viewers (by default the live job's selection)."""
+def channel_selection(spark: SparkSession, root: str, game_id: int | None = None,
+                      language: str | None = None, first: int = 20) -> DataFrame:
+    """Top live channels by viewers, optionally of one game and language."""
     use_utc(spark)
     return channels.select_channels(read_table(spark, root, "live_streams"), game_id, language, first)
 
 
-def selected_channel_messages(spark: SparkSession, root: str, game_id: int | None = LIVE_GAME_ID,
-                              language: str | None = LIVE_LANGUAGE, first: int = LIVE_CHANNELS) -> DataFrame:
+def selected_channel_messages(spark: SparkSession, root: str, game_id: int | None = None,
+                              language: str | None = None, first: int = 20) -> DataFrame:
     """Messages of the selected channels only."""
     chosen = channel_selection(spark, root, game_id, language, first)
     return channels.restrict_to_channels(chat_messages(spark, root), chosen)
@@ -375,3 +375,8 @@ def word_rate_spikes(spark: SparkSession, root: str, lookback_minutes: int = 10,
                      min_words: int = 20) -> DataFrame:
     """Channel-minutes where chat suddenly speeds up against the trailing average."""
     return activity.word_rate_spikes(words_per_minute(spark, root), lookback_minutes, factor, min_words)
+
+
+def engagement_per_viewer(spark: SparkSession, root: str) -> DataFrame:
+    """Words typed per viewer and minute, following each channel's audience."""
+    return activity.engagement_per_viewer(words_per_minute(spark, root), read_table(spark, root, "viewer_samples"))

@@ -65,16 +65,18 @@ def read_archive(
 ) -> DataFrame:
     """Scan one archive dataset with its fixed schema.
 
-    On an archive laid out by day, ``first_day``/``last_day`` (``yyyy-MM-dd``,
-    inclusive) prune whole day folders before any file is opened.
+    ``first_day``/``last_day`` (``yyyy-MM-dd``, inclusive) keep a range of UTC days.  On an
+    archive laid out by day they prune whole folders before any file is opened.  A dataset
+    without any file yet is empty.
     """
-    path = f"{root.rstrip('/')}/{dataset}"
-    rows = spark.read.parquet(path)
-    if DATE_COLUMN in rows.columns:
-        if first_day is not None:
-            rows = rows.where(F.col(DATE_COLUMN) >= F.lit(first_day).cast("date"))
-        if last_day is not None:
-            rows = rows.where(F.col(DATE_COLUMN) <= F.lit(last_day).cast("date"))
-        columns = [c.split()[0] for c in ARCHIVE_SCHEMAS[dataset].split(", ")]
-        return rows.select(*columns)
-    return spark.read.schema(ARCHIVE_SCHEMAS[dataset]).parquet(path)
+    path, schema = f"{root.rstrip('/')}/{dataset}", ARCHIVE_SCHEMAS[dataset]
+    rows = spark.read.schema(f"{schema}, {DATE_COLUMN} date").parquet(path)
+    folder = F.col(DATE_COLUMN)  # null where the archive is not laid out by day
+    day = F.coalesce(folder, F.to_date(F.col(DATE_SOURCE[dataset])))
+    if first_day is not None:
+        first = F.lit(first_day).cast("date")
+        rows = rows.where(folder.isNull() | (folder >= first)).where(day >= first)
+    if last_day is not None:
+        last = F.lit(last_day).cast("date")
+        rows = rows.where(folder.isNull() | (folder <= last)).where(day <= last)
+    return rows.select(*[column.split()[0] for column in schema.split(", ")])

@@ -81,7 +81,7 @@ def serve_stream(
 
     def write(batch: DataFrame, epoch: int) -> None:
         if files_per_trigger:
-            batch = batch.coalesce(files_per_trigger)
+            batch = batch.repartition(files_per_trigger)
         if trace is None:
             serve_batch(batch, path, "append", fmt, **options)
             return

@@ -38,8 +38,8 @@ def _directory(root):
     con.close()
     best = {}
     for row in rows:
-        if row[0] not in best or row[5] > best[row[0]][5]:
-            best[row[0]] = row
+        if row[1] not in best or row[5] > best[row[1]][5]:
+            best[row[1]] = row
     return list(best.values())
 
 
@@ -82,7 +82,8 @@ def test_word_rate_spikes_brute_force(spark, sf01, lookback, factor, min_words):
                 minutes.get(ts - dt.timedelta(minutes=k), 0) for k in range(1, lookback + 1)
             )
             average = before / lookback
-            if count >= min_words and count >= factor * average:
+            full = ts - min(minutes) >= dt.timedelta(minutes=lookback)
+            if full and count >= min_words and count >= factor * average:
                 expected.add((channel, ts, count, round(average, 9)))
     got = {
         (r.channel, r.timestamp, r.wordcount, round(r.trailing_avg, 9))
