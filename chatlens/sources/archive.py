@@ -70,13 +70,10 @@ def read_archive(
     without any file yet is empty.
     """
     path, schema = f"{root.rstrip('/')}/{dataset}", ARCHIVE_SCHEMAS[dataset]
-    rows = spark.read.schema(f"{schema}, {DATE_COLUMN} date").parquet(path)
-    folder = F.col(DATE_COLUMN)  # null where the archive is not laid out by day
-    day = F.coalesce(folder, F.to_date(F.col(DATE_SOURCE[dataset])))
+    rows = spark.read.schema(schema).parquet(path)  # day folders add their column
+    day = F.col(DATE_COLUMN) if DATE_COLUMN in rows.columns else F.to_date(F.col(DATE_SOURCE[dataset]))
     if first_day is not None:
-        first = F.lit(first_day).cast("date")
-        rows = rows.where(folder.isNull() | (folder >= first)).where(day >= first)
+        rows = rows.where(day >= F.lit(first_day).cast("date"))
     if last_day is not None:
-        last = F.lit(last_day).cast("date")
-        rows = rows.where(folder.isNull() | (folder <= last)).where(day <= last)
+        rows = rows.where(day <= F.lit(last_day).cast("date"))
     return rows.select(*[column.split()[0] for column in schema.split(", ")])
