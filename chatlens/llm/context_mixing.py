@@ -149,8 +149,9 @@ def log_odds(keys: np.ndarray, counts: np.ndarray, slots: int, code: Code) -> np
     """From how often bytes follow slots: each slot's decisions, then all without context."""
     size = slots * DECISIONS
     up, down = np.full(size + 256, 0.4, np.float32), np.full(size + 256, 0.4, np.float32)
-    for low in range(0, len(keys), 1 << 20):
-        slot, symbol, n = keys[low:low + (1 << 20)] >> 8, keys[low:low + (1 << 20)] & 255, counts[low:low + (1 << 20)]
+    for low in range(0, len(keys), 1 << 17):
+        key, n = keys[low:low + (1 << 17)].astype(np.int64), counts[low:low + (1 << 17)]
+        slot, symbol = key >> 8, key & 255
         for depth in range(code.length.max()):
             on = code.length[symbol] > depth
             step = code.at[symbol[on]] + depth
@@ -160,17 +161,22 @@ def log_odds(keys: np.ndarray, counts: np.ndarray, slots: int, code: Code) -> np
                 near = chosen & (node < DECISIONS)
                 np.add.at(table, slot[on][near] * DECISIONS + node[near], n[on][near])
                 table[size:] += np.bincount(node[chosen], n[on][chosen], 256)
-    return np.log(up / down)
+    up /= down
+    return np.log(up, out=up)
 
 
 def fit(counts: DataFrame) -> Model:
     """Collect the model: tables of a fixed size, whatever the corpus, and of the tokens that
     share a place in the cache the most frequent one."""
-    rows = [counts.where(F.col("kind") == kind).select("key", "count").toPandas().to_numpy(np.int64) for kind in range(len(SLOT_BITS))]
-    code = prefix_code(np.bincount(rows[0][:, 0] & 255, rows[0][:, 1], 256))
-    odds = [log_odds(*table.T, 1 << bits, code) for table, bits in zip(rows, SLOT_BITS, strict=True)]
-    known = np.bincount(rows[-1][:, 0] >> 8, rows[-1][:, 1], 1 << SLOT_BITS[-1])
+    code, odds = None, []
+    for kind, bits in enumerate(SLOT_BITS):
+        rows = counts.where(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("count").cast("float")).toPandas()
+        keys, times = rows["key"].to_numpy(np.int32), rows["count"].to_numpy(np.float32)
+        code = code or prefix_code(np.bincount(keys & 255, times, 256))
+        odds.append(log_odds(keys, times, 1 << bits, code))
+    known = np.bincount(keys >> 8, times, 1 << SLOT_BITS[-1])
     levels = np.digitize(known, [1, 30, 1000]).astype(np.int32)
+    del rows, keys, times
     place = F.col("key").bitwiseAND((1 << CACHE_BITS) - 1)
     best = counts.where("kind = -1").groupBy(place.alias("place")).agg(F.max(F.struct("count", "key")).alias("top"))
     best = best.select("place", "top.key", "top.count").toPandas()

@@ -15,7 +15,7 @@ from chatlens.llm.rolling import Block, mix, text_blocks, words
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
-COARSE, FINE = (BANDS * ROWS, 3), (2048, 1)
+COARSE, FINE = (BANDS * ROWS, 3), (4096, 1)
 """Registers, and bits kept of each, of the signs that tell whether two texts may be linked."""
 
 
