@@ -145,24 +145,26 @@ class Model(NamedTuple):
     token_logs: np.ndarray
 
 
-def log_odds(keys: np.ndarray, counts: np.ndarray, slots: int, code: Code) -> np.ndarray:
-    """From how often bytes follow slots: each slot's decisions, then all without context."""
-    size = slots * DECISIONS
-    up, down = np.full(size + 256, 0.4, np.float32), np.full(size + 256, 0.4, np.float32)
-    for low in range(0, len(keys), 1 << 17):
-        key, n = keys[low:low + (1 << 17)].astype(np.int64), counts[low:low + (1 << 17)]
-        slot, symbol = key >> 8, key & 255
+def log_odds(keys: np.ndarray, counts: np.ndarray, slots: int, code: Code, step: int = 1 << 13) -> np.ndarray:
+    """From how often bytes follow slots: each slot's decisions, then all without context.
+    Counts are added up for ``step`` slots at a time, to keep the driver's memory small."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    out, free = np.empty(slots * DECISIONS + 256, np.float16), np.full((2, 256), 0.4)
+    for first in range(0, slots, step):
+        low, high = np.searchsorted(keys, [first << 8, (first + step) << 8])
+        slot, symbol, n = (keys[low:high] >> 8) - first, keys[low:high] & 255, counts[low:high]
+        sums = np.full((2, step * DECISIONS), 0.4, np.float32)
         for depth in range(code.length.max()):
-            on = code.length[symbol] > depth
-            step = code.at[symbol[on]] + depth
-            node = code.nodes[step]
-            for table, sign in ((up, 1), (down, -1)):
-                chosen = code.signs[step] == sign
-                near = chosen & (node < DECISIONS)
-                np.add.at(table, slot[on][near] * DECISIONS + node[near], n[on][near])
-                table[size:] += np.bincount(node[chosen], n[on][chosen], 256)
-    up /= down
-    return np.log(up, out=up)
+            on = np.flatnonzero(code.length[symbol] > depth)
+            at = code.at[symbol[on]] + depth
+            node, right = code.nodes[at], (code.signs[at] > 0).astype(np.int64)
+            np.add.at(free, (right, node), n[on])
+            near = node < DECISIONS
+            np.add.at(sums, (right[near], slot[on][near] * DECISIONS + node[near]), n[on][near])
+        out[first * DECISIONS:(first + step) * DECISIONS] = np.log(sums[1] / sums[0])
+    out[-256:] = np.log(free[1] / free[0])
+    return out
 
 
 def fit(counts: DataFrame) -> Model:
