@@ -172,7 +172,7 @@ def fit(counts: DataFrame) -> Model:
     share a place in the cache the most frequent one."""
     code, odds = None, []
     for kind, bits in enumerate(SLOT_BITS):
-        rows = counts.where(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("count").cast("float")).toPandas()
+        rows = counts.where(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("count").cast("float")).toArrow().to_pandas()
         keys, times = rows["key"].to_numpy(np.int32), rows["count"].to_numpy(np.float32)
         code = code or prefix_code(np.bincount(keys & 255, times, 256))
         odds.append(log_odds(keys, times, 1 << bits, code))
@@ -181,7 +181,7 @@ def fit(counts: DataFrame) -> Model:
     del rows, keys, times
     place = F.col("key").bitwiseAND((1 << CACHE_BITS) - 1)
     best = counts.where("kind = -1").groupBy(place.alias("place")).agg(F.max(F.struct("count", "key")).alias("top"))
-    best = best.select("place", "top.key", "top.count").toPandas()
+    best = best.select("place", "top.key", "top.count").toArrow().to_pandas()
     tokens, logs = np.zeros(1 << CACHE_BITS, np.int64), np.zeros(1 << CACHE_BITS)
     tokens[best["place"]], logs[best["place"]] = best["key"], np.log10(best["count"] + 1)
     return Model(code, odds, levels, tokens.view(np.uint64), logs)

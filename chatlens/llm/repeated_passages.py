@@ -81,7 +81,7 @@ def seed_filter(seeds: DataFrame, most_bits: int = 1 << 30) -> np.ndarray:
     bits = min(most_bits, 1 << max(16, int(16 * seeds.count()).bit_length()))
     place = F.col("seed").bitwiseAND(bits - 1)
     words = seeds.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast((seed & {bits - 1}) % 64 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr(f"shiftleft(1L, cast((seed & {bits - 1}) % 64 as int))")).alias("bits")).toArrow().to_pandas()
     out = np.zeros(bits // 64, np.int64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return out.view(np.uint64)

@@ -145,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> Model:
     telling = seen.where("toxic > 2").withColumns({"gain": gain, "odds": odds}).where("gain > 12 and odds > 2.5")
     lexicon = {row.stem: row.odds for row in telling.select("stem", "odds").collect()}
 
-    found = sample.select(clauses("text", lexicon).alias("found"), "toxic").toPandas()
+    found = sample.select(clauses("text", lexicon).alias("found"), "toxic").toArrow().to_pandas()
     return Model(lexicon, *_logistic(np.log1p(np.stack(found["found"].to_numpy())), found["toxic"].to_numpy(float)))
 
 
