@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import saved
@@ -17,6 +17,8 @@ BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
 COARSE, FINE = (BANDS * ROWS, 3), (4096, 1)
 """Registers, and bits kept of each, of the signs that tell whether two texts may be linked."""
+CENTRES = 128
+"""Members of a bucket that all others are compared with before what is left apart is paired."""
 
 
 def weighted_shingles(block: Block, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,9 +190,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     weighted by count, is at least ``threshold``; a cluster is what links connect.  ASCII case and
     white space do not matter.  Equal word sequences form one class, and one document stands for
     it.  Candidates share a band.  In each band's bucket all are first compared with one centre,
-    then those left in different clusters with another; only what this still leaves apart is
-    compared among itself.  So members of a large group of copies cost a few comparisons each,
-    and no link between clusters is passed over.
+    then those left in different clusters with another, then with the likeliest of many; only what
+    this still leaves apart is compared among itself.  So members of a large group of copies cost
+    a few comparisons each, and no link between clusters is passed over.
 
     Documents without words, null ones too, stand alone.  Repeated ``doc_id`` rows count once."""
     every = saved(sketches(docs))
@@ -204,12 +206,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = saved(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
     links = saved(_verified(pairs, texts, threshold))
     mates = mates.drop("centre")
-    for step in (_with_other_centre, _across):
+    signs = heads.select(F.col("doc_id").alias("node"), "signs")
+    for step in (_with_other_centre, _with_many_centres, _across):
         mates = _still_apart(mates, components(links))
-        if step is _across:
-            signs = fine_signs(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-        else:
-            signs = heads.select(F.col("doc_id").alias("node"), "signs")
+        if step is _with_many_centres:
+            signs = saved(fine_signs(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
         found = step(mates.join(signs, "node"), threshold).distinct().join(pairs, ["one", "other"], "left_anti")
         found = saved(found)
         links = saved(links.unionByName(_verified(found, texts, threshold)))
@@ -237,6 +238,17 @@ def _with_other_centre(mates: DataFrame, threshold: float) -> DataFrame:
     return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
 
 
+def _with_many_centres(mates: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each member with those of its bucket's centres that it is probably linked to.
+
+    They join most clusters of a group, so that few pairs across clusters are left to compare."""
+    order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
+    centres = mates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
+    rows = mates.alias("x").join(centres.alias("y"), same & _may_link(threshold, *FINE, deviations=0))
+    return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
+
+
 def _across(mates: DataFrame, threshold: float) -> DataFrame:
     """All pairs of members of different clusters that may be linked."""
     same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
@@ -244,9 +256,9 @@ def _across(mates: DataFrame, threshold: float) -> DataFrame:
     return rows.select(F.col("x.node").alias("one"), F.col("y.node").alias("other"))
 
 
-def _may_link(threshold: float, registers: int, planes: int) -> Column:
+def _may_link(threshold: float, registers: int, planes: int, deviations: float = 5) -> Column:
     """Whether x and y lie in different clusters and so few registers differ as a link allows:
-    five deviations above the mean at the threshold."""
+    some ``deviations`` above the mean at the threshold."""
     width = -(-registers // 64)
 
     def plane(i: int) -> Column:
@@ -259,7 +271,7 @@ def _may_link(threshold: float, registers: int, planes: int) -> Column:
             bits = bits.bitwiseOR(plane(word + i * width))
         differ += F.bit_count(bits)
     chance = (1 - threshold) * (1 - 0.5**planes)
-    most = registers * chance + 5 * (registers * chance * (1 - chance)) ** 0.5
+    most = registers * chance + deviations * (registers * chance * (1 - chance)) ** 0.5
     return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= int(most))
 
 
