@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from chatlens.llm.rolling import Block, mix, text_blocks, words
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
-COARSE, FINE = (BANDS * ROWS, 3), (4096, 1)
-"""Registers, and bits kept of each, of the signs that tell whether two texts may be linked."""
+PLANES = 3
+"""Bits kept of each register as signs that tell whether two texts may be linked."""
+PARITIES = 2048
+"""Bits of a text that each of its distinct shingles flips one of."""
 CENTRES = 128
 """Members of a bucket that all others are compared with before what is left apart is paired."""
 
@@ -54,17 +57,22 @@ def prob_min_hash(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
     soon as its next arrival is later than all its text's registers are taken."""
     times = np.full(count * registers, np.inf)
     sketch = np.zeros(count * registers, np.uint64)
-    arrival, state, weights = np.zeros(len(texts)), shingles, weights.astype(float)
+    arrival, weights, done = np.zeros(len(texts)), weights.astype(float), 0
     while len(texts):  # texts without shingles keep empty registers
-        state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        arrival = arrival - np.log(((state >> np.uint64(32)).astype(float) + 0.5) / 2**32) / weights
-        slot = texts * registers + ((state & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
-        np.minimum.at(times, slot, arrival)
-        won = times[slot] == arrival
-        sketch[slot[won]] = shingles[won]
+        ahead = min(64, 1 + (1 << 14) // len(texts)) if done else 1
+        turns = np.arange(done + 1, done + ahead + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        state = mix(shingles[:, None] + turns)
+        waits = -np.log(((state >> np.uint64(32)).astype(float) + 0.5) / 2**32) / weights[:, None]
+        waits[:, 0] += arrival
+        arrivals = np.cumsum(waits, axis=1)
+        slot = texts[:, None] * registers + ((state & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
+        np.minimum.at(times, slot.ravel(), arrivals.ravel())
+        won = times[slot] == arrivals
+        sketch[slot[won]] = shingles[np.nonzero(won)[0]]
         latest = times.reshape(count, registers).max(axis=1)
+        arrival, done = arrivals[:, -1], done + ahead
         on = arrival < latest[texts]
-        texts, shingles, weights, arrival, state = texts[on], shingles[on], weights[on], arrival[on], state[on]
+        texts, shingles, weights, arrival = texts[on], shingles[on], weights[on], arrival[on]
     return sketch.reshape(count, registers)
 
 
@@ -89,32 +97,37 @@ def sketches(docs: DataFrame) -> DataFrame:
             content = np.add.reduceat(mix(found.hashes + mix(order)), first[present])
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id").take(pa.array(present)), pa.array(content.view(np.int64)),
-                _lists(bands.view(np.int64)), _lists(_signs(registers, *COARSE)),
+                _lists(bands.view(np.int64)), _lists(_signs(registers)),
             ], names=["doc_id", "content", "bands", "signs"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, bands array<long>, signs array<long>")
 
 
-def _signs(registers: np.ndarray, count: int, planes: int) -> np.ndarray:
+def _signs(registers: np.ndarray) -> np.ndarray:
     """Some bits of each register, as 64-bit words: all first bits, then all second ones."""
-    bits = np.zeros((len(registers), planes, -(-count // 64) * 64), np.uint8)
-    for plane in range(planes):
+    count = registers.shape[1]
+    bits = np.zeros((len(registers), PLANES, -(-count // 64) * 64), np.uint8)
+    for plane in range(PLANES):
         bits[:, plane, :count] = mix(registers) >> np.uint64(plane) & np.uint64(1)
     return np.packbits(bits.reshape(len(registers), -1), axis=1).view(np.int64)
 
 
-def fine_signs(docs: DataFrame) -> DataFrame:
-    """``node`` and ``signs`` of many more registers, for documents that have words."""
+def parities(docs: DataFrame) -> DataFrame:
+    """``node``, ``size`` (its shingles, repeats counted) and ``signs``: bits that say whether an
+    odd number of the distinct shingles falls on each.  A shingle that only one of two texts has
+    changes one bit, so texts differ in at least as many shingles as bits."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            for start in range(0, len(block.rows), 100):
-                part = Block(block.rows.slice(start, 100), block.data[block.starts[start]:block.starts[min(start + 100, len(block.rows))]],
-                             block.starts[start:start + 101] - block.starts[start])
-                registers = prob_min_hash(*weighted_shingles(part), len(part.rows), FINE[0])
-                yield pa.RecordBatch.from_arrays([part.rows.column("doc_id"), _lists(_signs(registers, *FINE))], names=["node", "signs"])
+            texts, shingles, weights = weighted_shingles(block)
+            count = len(block.rows)
+            place = texts * PARITIES + (mix(shingles) % np.uint64(PARITIES)).astype(np.int64)
+            odd = (np.bincount(place, minlength=count * PARITIES) & 1).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([
+                block.rows.column("doc_id"), pa.array(np.bincount(texts, weights, count).astype(np.int64)),
+                _lists(np.packbits(odd.reshape(count, PARITIES), axis=1).view(np.int64))], names=["node", "size", "signs"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "node long, signs array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "node long, size long, signs array<long>")
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:
@@ -210,7 +223,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     for step in (_with_other_centre, _with_many_centres, _across):
         mates = _still_apart(mates, components(links))
         if step is _with_many_centres:
-            signs = saved(fine_signs(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
+            signs = saved(parities(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
         found = step(mates.join(signs, "node"), threshold).distinct().join(pairs, ["one", "other"], "left_anti")
         found = saved(found)
         links = saved(links.unionByName(_verified(found, texts, threshold)))
@@ -234,7 +247,7 @@ def _with_other_centre(mates: DataFrame, threshold: float) -> DataFrame:
     """Pairs of each member with a centre that every band picks anew."""
     row = F.struct(F.xxhash64("node", "band").alias("order"), "node", "cluster", "signs")
     centres = mates.groupBy("band", "key").agg(F.min(row).alias("y"))
-    rows = mates.alias("x").join(centres, ["band", "key"]).where(_may_link(threshold, *COARSE))
+    rows = mates.alias("x").join(centres, ["band", "key"]).where(_registers_agree(threshold))
     return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
 
 
@@ -245,36 +258,49 @@ def _with_many_centres(mates: DataFrame, threshold: float) -> DataFrame:
     order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
     centres = mates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
     same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-    rows = mates.alias("x").join(centres.alias("y"), same & _may_link(threshold, *FINE, deviations=0))
+    rows = mates.alias("x").join(centres.alias("y"), same & _shingles_agree(threshold, likely=True))
     return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
 
 
 def _across(mates: DataFrame, threshold: float) -> DataFrame:
     """All pairs of members of different clusters that may be linked."""
     same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-    rows = mates.alias("x").join(mates.alias("y"), same & _may_link(threshold, *FINE))
+    rows = mates.alias("x").join(mates.alias("y"), same & _shingles_agree(threshold))
     return rows.select(F.col("x.node").alias("one"), F.col("y.node").alias("other"))
 
 
-def _may_link(threshold: float, registers: int, planes: int, deviations: float = 5) -> Column:
-    """Whether x and y lie in different clusters and so few registers differ as a link allows:
-    some ``deviations`` above the mean at the threshold."""
+def _registers_agree(threshold: float) -> Column:
+    """Whether x and y lie in different clusters and no more registers differ than five deviations
+    above the mean at the threshold."""
+    registers = BANDS * ROWS
     width = -(-registers // 64)
-
-    def plane(i: int) -> Column:
-        return F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i])
-
     differ = F.lit(0)
     for word in range(width):
-        bits = plane(word)
-        for i in range(1, planes):
-            bits = bits.bitwiseOR(plane(word + i * width))
-        differ += F.bit_count(bits)
-    chance = (1 - threshold) * (1 - 0.5**planes)
-    most = registers * chance + deviations * (registers * chance * (1 - chance)) ** 0.5
+        planes = [F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i]) for i in range(word, PLANES * width, width)]
+        differ += F.bit_count(reduce(Column.bitwiseOR, planes))
+    chance = (1 - threshold) * (1 - 0.5**PLANES)
+    most = registers * chance + 5 * (registers * chance * (1 - chance)) ** 0.5
     return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= int(most))
 
 
+def _shingles_agree(threshold: float, likely: bool = False) -> Column:
+    """Whether x and y lie in different clusters and may be linked, by the parities that differ.
+
+    Let a and b be the shares of two texts' shingles that the other lacks.  Their similarity is at
+    most the mean of (1 - a) / (1 + a) and (1 - b) / (1 + b), so linked texts differ in no more than
+    (1 - threshold) / threshold times the larger one's shingles.  That bound loses no link.  In long
+    texts shingles share bits, and six deviations above the bits expected to differ are less.
+    ``likely`` asks for what texts without repeated shingles have at the threshold."""
+    differ = sum((F.bit_count(F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    if likely:
+        most = (F.col("x.size") + F.col("y.size")) * ((1 - threshold) / (1 + threshold))
+    else:
+        most = F.greatest("x.size", "y.size") * ((1 - threshold) / threshold) + 1e-6
+    expected = (1 - F.exp(most * (-2 / PARITIES))) * (PARITIES / 2)
+    most = expected if likely else F.least(most, expected + 3 * PARITIES**0.5)
+    return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= most)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs whose exact similarity reaches the threshold."""
     with_texts = pairs.join(texts.toDF("one", "text_one"), "one").join(texts.toDF("other", "text_other"), "other")

@@ -45,6 +45,25 @@ def test_registers_agree_with_the_similarity():
     assert abs(exact - 0.6) < 1e-9
 
 
+def test_differing_parities_pass_over_no_link(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in rng.integers(0, 10**6, 400)]
+    texts = []  # made-up words, with more and more of them replaced, and some texts that repeat a part
+    for changed in range(0, 24):
+        row = list(base)
+        for place in rng.integers(0, 400, changed):
+            row[place] = f"x{rng.integers(0, 10**6)}"
+        texts.append(" ".join(row + row[:100] * (changed % 3)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signs = near_duplicates.parities(docs).withColumn("cluster", F.col("node"))
+    likely = signs.alias("x").join(signs.alias("y"), near_duplicates._shingles_agree(0.8) & (F.col("x.node") < F.col("y.node")))
+    passed = {tuple(row) for row in likely.select("x.node", "y.node").collect()}
+    sides = docs.toDF("one", "text_one").join(docs.toDF("other", "text_other"), F.col("one") < F.col("other"))
+    linked = {(r.one, r.other) for r in near_duplicates.similarities(sides).where("similarity >= 0.8").collect()}
+    assert linked and linked <= passed
+    assert len(passed) < 24 * 23 // 2
+
+
 def test_repeats_match_brute_force(spark):
     length, every = 200, rows()
     texts = [(row[1] or "").encode() for row in every]
