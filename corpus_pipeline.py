@@ -25,9 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the least id from each group of near copies, and all that have none."""
-    copies = near_duplicates.near_duplicates(docs).where("doc_id != cluster").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, that of the least id, and all that have none.
+
+    Rows are told apart by their place in the Parquet files, as ids can be null or repeated."""
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "_group")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
