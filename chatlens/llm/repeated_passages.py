@@ -5,7 +5,10 @@ bytes with the least hash.  So only strings whose seed occurs twice can repeat,
 of one meet in the bucket of their seed.  A bucket's suffixes are sorted to the depth of
 ``length``.  Their first bytes decide most; long ties are resolved by ranks computed beforehand
 for a difference cover of the positions.  Positions count from the seed, which equal strings hold
-at the same place, so the difference of two that tie is 0, and every ``PERIOD``-th position is a cover."""
+at the same place, so the difference of two that tie is 0, and every ``PERIOD``-th position is a cover.
+
+A common line has as many surroundings as texts that hold it, so a bucket could outgrow a task.
+The strings of such a seed get a bucket each, named by all their bytes."""
 
 from __future__ import annotations
 
@@ -23,6 +26,8 @@ from chatlens.llm.frames import saved
 from chatlens.llm.rolling import Block, Rolling, mix, text_blocks
 
 SEED, PERIOD = 40, 64
+MANY = 1024
+"""Runs that one seed's bucket holds at most; the strings of more frequent seeds are dealt out singly."""
 _PLACE = np.uint64(0xFFFFFFFF)
 STRETCHES = "seed long, doc_id long, content long, first long, ahead int, bytes binary"
 
@@ -61,15 +66,32 @@ def find_seeds(data: np.ndarray, starts: np.ndarray, length: int) -> Seeds:
     return Seeds(first, count, place[first], seeds[place[first]], text[first])
 
 
+def run_names(data: np.ndarray, found: Seeds, length: int) -> np.ndarray:
+    """A hash of each run's bytes and of the seed's place in it."""
+    stops = found.first + found.count + length - 1
+    return mix(Rolling(data).spans(found.first, stops) + (found.place - found.first).astype(np.uint64))
+
+
 def repeated_seeds(docs: DataFrame, length: int) -> DataFrame:
-    """``seed`` of those that occur at least twice."""
+    """``seed`` of those that occur at least twice, and ``runs``, how many its bucket would hold."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            seeds, times = np.unique(find_seeds(block.data, block.starts, length).seed, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(np.minimum(times, 2))], names=["seed", "times"])
+            found = find_seeds(block.data, block.starts, length)
+            seeds, which, times = np.unique(found.seed, return_inverse=True, return_counts=True)
+            _, heads = np.unique(run_names(block.data, found, length), return_index=True)
+            runs = np.bincount(which[heads], minlength=len(seeds))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seeds.view(np.int64)), pa.array(np.minimum(times, 2)), pa.array(runs)], names=["seed", "times", "runs"])
+
+    counts = docs.select("text").mapInArrow(count, "seed long, times long, runs long").groupBy("seed")
+    return counts.agg(F.sum("times").alias("times"), F.sum("runs").alias("runs")).where("times > 1").select("seed", "runs")
 
-    return docs.select("text").mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).where("times > 1").select("seed")
+
+def frequent_seeds(seeds: DataFrame) -> np.ndarray:
+    """Seeds of more than ``MANY`` runs, in order: at most one for so many runs of the corpus."""
+    found = seeds.where(F.col("runs") > MANY).select("seed").toArrow().column("seed")
+    return np.sort(found.to_numpy().astype(np.int64).view(np.uint64))
 
 
 def seed_filter(seeds: DataFrame, most_bits: int = 1 << 30) -> np.ndarray:
@@ -77,7 +99,6 @@ def seed_filter(seeds: DataFrame, most_bits: int = 1 << 30) -> np.ndarray:
 
     It has some sixteen bits a seed but never over ``most_bits``, so what is sent to the executors
     is bounded.  A fuller filter lets more strings through to the sort; the result stays the same."""
-    seeds = saved(seeds)
     bits = min(most_bits, 1 << max(16, int(16 * seeds.count()).bit_length()))
     place = F.col("seed").bitwiseAND(bits - 1)
     words = seeds.groupBy(F.shiftright(place, 6).alias("word")).agg(
@@ -87,39 +108,57 @@ def seed_filter(seeds: DataFrame, most_bits: int = 1 << 30) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def candidate_stretches(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
+def candidate_stretches(docs: DataFrame, length: int, marks: np.ndarray, frequent: np.ndarray) -> DataFrame:
     """The bytes of all strings whose seed may be repeated, a row for each run that shares one.
 
     Of runs that are equal in a block, as in copies or in text that repeats itself, one brings
     its bytes.  All of them are known to be repeated: each has a row without bytes, whose
-    ``ahead`` is the number of its strings."""
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
+    ``ahead`` is the number of its strings.
+
+    Each string of a ``frequent`` seed has a row of its own with empty bytes.  Its ``seed`` is a
+    hash of the whole string and its ``ahead`` a part of the seed; equal strings share both."""
+    shared = docs.sparkSession.sparkContext.broadcast((marks, frequent))
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value
+        marks, frequent = shared.value
         for block in text_blocks(batches):
             found = find_seeds(block.data, block.starts, length)
             place = found.seed & np.uint64(64 * len(marks) - 1)
-            on = np.flatnonzero(marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
-            sizes = found.count[on] + length - 1
-            names = mix(Rolling(block.data).spans(found.first[on], found.first[on] + sizes) + (found.place[on] - found.first[on]).astype(np.uint64))
-            _, heads, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-            yield rows(block, found, on[times[which] > 1], None)
-            for part in np.split(on[heads], np.flatnonzero(np.diff(np.cumsum(sizes[heads]) // (1 << 22))) + 1):
-                yield rows(block, found, part, found.count[part] + length - 1)
-
-    def rows(block: Block, found: Seeds, on: np.ndarray, sizes: np.ndarray | None) -> pa.RecordBatch:
-        first, text = found.first[on], pa.array(found.text[on])
-        if sizes is None:
-            ahead, data = found.count[on], pa.nulls(len(on), pa.binary())
-        else:
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            at = np.repeat(first - offsets[:-1], sizes) + np.arange(offsets[-1])
-            data = pa.BinaryArray.from_buffers(pa.binary(), len(on), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[at])])
-            ahead = found.place[on] - first
+            on = marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+            often = np.isin(found.seed, frequent)
+            yield from single_strings(block, Seeds(*[part[often] for part in found]))
+            found = Seeds(*[part[on & ~often] for part in found])
+            _, heads, which, times = np.unique(run_names(block.data, found, length), return_index=True, return_inverse=True, return_counts=True)
+            known = Seeds(*[part[times[which] > 1] for part in found])
+            yield rows(block, known.seed, known.first, known.text, known.count, pa.nulls(len(known.seed), pa.binary()))
+            sizes = found.count + length - 1
+            for part in np.split(heads, np.flatnonzero(np.diff(np.cumsum(sizes[heads]) // (1 << 22))) + 1):
+                yield rows(block, found.seed[part], found.first[part], found.text[part], (found.place - found.first)[part],
+                           cut_out(block.data, found.first[part], sizes[part]))
+
+    def single_strings(block: Block, found: Seeds) -> Iterator[pa.RecordBatch]:
+        run = np.repeat(np.arange(len(found.seed)), found.count)
+        first = found.first[run] + np.arange(len(run)) - (np.cumsum(found.count) - found.count)[run]
+        names, heads, which, times = np.unique(Rolling(block.data).spans(first, first + length), return_index=True, return_inverse=True, return_counts=True)
+        known = np.flatnonzero(times[which] > 1)
+        begins = np.flatnonzero((np.diff(first[known], prepend=-2) != 1) | (np.diff(run[known], prepend=-1) != 0))
+        at = known[begins]
+        yield rows(block, names[which[at]], first[at], found.text[run[at]], np.diff(np.append(begins, len(known))), pa.nulls(len(at), pa.binary()))
+        for low in range(0, len(heads), 1 << 16):
+            at = heads[low:low + (1 << 16)]
+            yield rows(block, names[low:low + len(at)], first[at], found.text[run[at]], found.seed[run[at]] >> np.uint64(33),
+                       cut_out(block.data, first[at], np.zeros(len(at), np.int64)))
+
+    def cut_out(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(first - offsets[:-1], sizes) + np.arange(offsets[-1])
+        return pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
+
+    def rows(block: Block, seed: np.ndarray, first: np.ndarray, text: np.ndarray, ahead: np.ndarray, data: pa.Array) -> pa.RecordBatch:
+        which = pa.array(text)
         return pa.RecordBatch.from_arrays([
-            pa.array(found.seed[on].view(np.int64)), block.rows.column("doc_id").take(text), block.rows.column("content").take(text),
-            pa.array(first - block.starts[found.text[on]]), pa.array(ahead.astype(np.int32)), data,
+            pa.array(seed.view(np.int64)), block.rows.column("doc_id").take(which), block.rows.column("content").take(which),
+            pa.array(first - block.starts[text]), pa.array(ahead.astype(np.int32)), data,
         ], names=[part.split()[0] for part in STRETCHES.split(", ")])
 
     return docs.select("doc_id", "content", "text").mapInArrow(stretches, STRETCHES)
@@ -162,6 +201,9 @@ def repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
                 known["doc_id"].combine_chunks(), known["content"].combine_chunks(),
                 pa.array(start * (1 << 32) + start + known["ahead"].to_numpy() - 1 + length)], names=["doc_id", "content", "span"])
             table = table.filter(pc.is_valid(table["bytes"]))
+            single = pc.equal(pc.binary_length(table["bytes"]), 0)
+            yield equal_names(table.filter(single))
+            table = table.filter(pc.invert(single))
             if not len(table):
                 continue
             seed = table["seed"].to_numpy().view(np.uint64)
@@ -180,6 +222,16 @@ def repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
                 table["doc_id"].combine_chunks().take(rows), table["content"].combine_chunks().take(rows),
                 pa.array(start * (1 << 32) + start + lengths - 1 + length)], names=["doc_id", "content", "span"])
 
+    def equal_names(table: pa.Table) -> pa.RecordBatch:
+        seed, ahead = table["seed"].to_numpy(), table["ahead"].to_numpy()
+        order = np.lexsort((ahead, seed))
+        same = (np.diff(seed[order]) == 0) & (np.diff(ahead[order]) == 0)
+        rows = order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
+        start = table["first"].to_numpy()[rows]
+        return pa.RecordBatch.from_arrays([
+            table["doc_id"].combine_chunks().take(pa.array(rows)), table["content"].combine_chunks().take(pa.array(rows)),
+            pa.array(start * (1 << 32) + start + length)], names=["doc_id", "content", "span"])
+
     bucket = F.when(F.col("bytes").isNotNull(), F.col("seed")).otherwise(F.xxhash64("doc_id", "first"))
     return stretches.repartition(bucket).sortWithinPartitions("seed").mapInArrow(spans, schema)
 
@@ -242,8 +294,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     rows = docs.select(
         F.struct("*").alias("document"), F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("content"))
-    marks = seed_filter(repeated_seeds(rows, length))
-    spans = repeated_spans(candidate_stretches(rows, length, marks), length)
+    seeds = saved(repeated_seeds(rows, length))
+    stretches = candidate_stretches(rows, length, seed_filter(seeds), frequent_seeds(seeds))
+    spans = repeated_spans(stretches, length)
     spans = spans.groupBy("doc_id", "content").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     joined = rows.drop("text").join(spans, ["doc_id", "content"], "left")
     text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")

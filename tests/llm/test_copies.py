@@ -64,11 +64,10 @@ def test_differing_parities_pass_over_no_link(spark):
     assert len(passed) < 24 * 23 // 2
 
 
-def test_repeats_match_brute_force(spark):
-    length, every = 200, rows()
+def match_brute_force(spark, every, length=200):
     texts = [(row[1] or "").encode() for row in every]
     starts = Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
-    found = repeated_passages.remove_repeats(docs(spark), length).select("document.doc_id", "cut.*").collect()
+    found = repeated_passages.remove_repeats(docs(spark, every), length).select("document.doc_id", "cut.*").collect()
     expected = Counter()
     for row, text in zip(every, texts, strict=True):
         gone = np.zeros(len(text) + 2, bool)
@@ -80,6 +79,27 @@ def test_repeats_match_brute_force(spark):
     assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found) == expected
 
 
+def test_repeats_match_brute_force(spark):
+    match_brute_force(spark, rows())
+
+
+def test_no_bucket_grows_with_a_common_line(spark):
+    line, texts = sentence(400, 30)[:150], []  # made up: one line in many surroundings, some of which repeat
+    for i in range(3000):
+        before, after = sentence(10_000 + i - i % 50 // 49, 20)[:90], sentence(20_000 + i - i % 70 // 69, 20)[:90]
+        texts.append(f"{before} {line} {after}")
+    texts[7] = texts[8] = texts[9] * 2
+    every = [(i, text, "en", "web", 1, 1, 1.0, 1) for i, text in enumerate(texts)]
+    match_brute_force(spark, every)
+
+    whole = docs(spark, every).withColumn("content", F.xxhash64("text"))
+    seeds = repeated_passages.repeated_seeds(whole, 200)
+    assert seeds.agg(F.max("runs")).first()[0] > repeated_passages.MANY
+    found = repeated_passages.candidate_stretches(whole, 200, repeated_passages.seed_filter(seeds), repeated_passages.frequent_seeds(seeds))
+    sizes = found.where("bytes is not null").groupBy("seed").count()
+    assert sizes.agg(F.max("count")).first()[0] <= repeated_passages.MANY
+
+
 def test_whole_characters_leave_valid_text(spark):
     twice = [(i, "x" * i + "é" * 101 + "é" * i, "fr", "web", 1, 1, 1.0, 1) for i in (1, 2)]
     cut = repeated_passages.remove_repeats(docs(spark, twice), 201, whole_characters=True)
