@@ -24,11 +24,14 @@ STOP = 255
 """Closes every text; no UTF-8 text holds this byte."""
 END_TOKEN = 1
 CACHE_BITS = 20
-_STEP = 1024
-_RATE = 0.0005
-
-
-#: First weights of each predictor for a word so far that is new, rare, common or very common.
+STEP = 4
+"""Bytes of a text after which its weights change."""
+RATE = 0.006
+TUNING = 16
+"""One in so many training texts is kept from the first counts, to learn the first weights on."""
+
+#: Weights of each predictor for a word so far that is new, rare, common or very common, where
+#: training texts don't tell.
 START = ((0.45, 0.45, 0.3, 0.1), (0.7, 0.7, 0.6, 0.6), (0.0, 0.35, 0.45, 0.4))
 
 
@@ -136,13 +139,15 @@ def _merged(kind: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBa
 
 
 class Model(NamedTuple):
-    """Log-odds of each decision in each slot, how well known a word is, and frequent tokens."""
+    """Log-odds of each decision in each slot, how well known a word is, frequent tokens, and the
+    weights of each predictor and level that a text starts with."""
 
     code: Code
     odds: list[np.ndarray]
     levels: np.ndarray
     tokens: np.ndarray
     token_logs: np.ndarray
+    weights: np.ndarray = np.array(START, np.float32)
 
 
 def log_odds(keys: np.ndarray, counts: np.ndarray, slots: int, code: Code, step: int = 1 << 13) -> np.ndarray:
@@ -187,44 +192,88 @@ def fit(counts: DataFrame) -> Model:
     return Model(code, odds, levels, tokens.view(np.uint64), logs)
 
 
+class Decisions(NamedTuple):
+    """All decisions of a block in the order in which they are mixed: by stretch of ``STEP`` bytes,
+    then by text and level.  Those of one stretch, text and level are a run and share weights."""
+
+    odds: np.ndarray
+    """For each predictor, the log-odds of what was decided."""
+    begins: np.ndarray
+    groups: np.ndarray
+    """Of each run, ``LEVELS`` times its text plus its level."""
+    steps: np.ndarray
+    """The first run of each stretch, and the number of runs."""
+
+
+def decisions(block: Block, model: Model) -> Decisions:
+    symbols, text, slots = contexts(plain(block))
+    code, sizes = model.code, np.bincount(text)
+    steps = (np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // STEP
+    keys = (steps * len(sizes) + text) * LEVELS + model.levels[slots[-1]]
+    order = np.argsort(keys, kind="stable")
+    keys, symbols = keys[order], symbols[order]
+    lengths = code.length[symbols]
+    ends = np.cumsum(lengths)
+    byte = np.repeat(np.arange(len(keys)), lengths)
+    path = np.arange(len(byte)) + (code.at[symbols] - ends + lengths)[byte]
+    node, sign = code.nodes[path], code.signs[path]
+    near, odds = node < DECISIONS, np.empty((len(slots), len(byte)), np.float32)
+    for x, table, slot in zip(odds, model.odds, slots, strict=True):
+        x[:] = table[np.where(near, (slot[order] * DECISIONS)[byte] + node, len(table) - 256 + node)]
+        x *= sign
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    step, groups = np.divmod(keys[heads], len(sizes) * LEVELS)
+    return Decisions(odds, np.append((ends - lengths)[heads], len(byte)), groups, np.append(np.flatnonzero(np.diff(step, prepend=-1)), len(heads)))
+
+
 def text_scores(block: Block, model: Model) -> np.ndarray:
     """The log10 probability of each whole text of a block, that is of its tokens and its end.
 
     Each byte is a few binary decisions.  For each, the predictors' log-odds are added up under
-    weights that the text has for the present level of knowledge.  After every stretch of text the
-    weights follow the slope of its coding cost, so they are refined as the text goes on, and
-    only by what came before."""
-    symbols, text, slots = contexts(plain(block))
-    count, code = len(block.starts) - 1, model.code
-    sizes = np.bincount(text, minlength=count)
-    steps = (np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // _STEP
-    order = np.argsort(steps.astype(np.int16 if steps.max() < 1 << 15 else np.int64), kind="stable")
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(steps))])
-    weights = [np.tile(np.array(start, np.float32), count) for start in START]
-    near = (code.nodes < DECISIONS).astype(np.int64)
-    rows = [slot * DECISIONS for slot in slots]
-    nodes = [np.where(near, code.nodes, len(table) - 256 + code.nodes) for table in model.odds]
-    groups = text * LEVELS + model.levels[slots[-1]]
-    scores = np.zeros(count)
-    for low, high in zip(bounds, bounds[1:], strict=False):
-        now = order[low:high]
-        lengths, group = code.length[symbols[now]], groups[now]
-        begins = np.cumsum(lengths) - lengths
-        byte = np.repeat(np.arange(len(now)), lengths)
-        step = np.arange(len(byte)) + (code.at[symbols[now]] - begins)[byte]
-        own, sign = near[step], code.signs[step]
-        odds, mixed = [], np.zeros(len(byte), np.float32)
-        for table, row, node, weight in zip(model.odds, rows, nodes, weights, strict=True):
-            x = table[row[now][byte] * own + node[step]] * sign
-            mixed += weight[group][byte] * x
-            odds.append(x)
-        miss = np.exp(np.clip(-mixed, -15, 15))
-        scores -= np.bincount(text[now], np.add.reduceat(np.log(1 + miss), begins), count)
-        miss /= 1 + miss
-        for weight, x in zip(weights, odds, strict=True):
-            slope = np.bincount(group, np.add.reduceat(miss * x, begins), len(weight))
-            weight += np.clip(_RATE * slope, -0.2, 0.2).astype(np.float32)
-    return scores / np.log(10)
+    weights that the text has for the present level of knowledge.  After every few bytes the
+    weights follow the slope of their coding cost, in all texts of the block at once, so they are
+    refined as the text goes on, and only by what came before."""
+    odds, begins, groups, steps = decisions(block, model)
+    count, sizes = len(block.starts) - 1, np.diff(begins)
+    weights, mixed = np.tile(model.weights, count), np.empty(odds.shape[1], np.float32)
+    for first, last in zip(steps, steps[1:], strict=False):
+        low, high, group = begins[first], begins[last], groups[first:last]
+        x, own = odds[:, low:high], weights[:, group]
+        now = (np.repeat(own, sizes[first:last], axis=1) * x).sum(0)
+        now = np.minimum(np.maximum(now, -15), 15, out=mixed[low:high])
+        slope = np.add.reduceat(x / (1 + np.exp(now)), begins[first:last] - low, axis=1)
+        weights[:, group] = own + np.minimum(np.maximum(RATE * slope, -0.2), 0.2)
+    costs = np.add.reduceat(np.log1p(np.exp(-mixed)), begins[:-1])
+    return -np.bincount(groups // LEVELS, costs, count) / np.log(10)
+
+
+def first_weights(docs: DataFrame, model: Model) -> np.ndarray:
+    """The weights under which the texts of ``docs``, which ``model`` has not seen, cost least.
+
+    Each block finds its own by Newton's method; they are averaged by how sure each block is."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=1 << 18):
+            odds, begins, groups, _ = decisions(block, shared.value)
+            level = np.repeat(groups % LEVELS, np.diff(begins))
+            for number in range(LEVELS):
+                x, weights = odds[:, level == number].astype(float), np.array(START)[:, number]
+                for _ in range(6):
+                    miss = 1 / (1 + np.exp(np.clip(weights @ x, -15, 15)))
+                    bend = (x * (miss * (1 - miss))) @ x.T
+                    weights = weights + np.clip(np.linalg.solve(bend + np.eye(len(x)), x @ miss - weights + np.array(START)[:, number]), -0.5, 0.5)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([[*bend.ravel(), *(bend @ weights)]])], names=["level", "sums"])
+
+    size = len(SLOT_BITS)
+    found = docs.select("text").mapInArrow(learn, "level long, sums array<double>").groupBy("level").agg(
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(size * size + size)]).alias("sums"))
+    out = np.array(START, np.float32)
+    for row in found.collect():
+        bend, pull = np.split(np.array(row.sums), [size * size])
+        out[:, row.level] = np.linalg.solve(bend.reshape(size, size) + np.eye(size), pull + out[:, row.level])
+    return out
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -259,11 +308,15 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (log10 probability of the tokens by their add-one
     frequency) and ``score`` (that of the text's bytes by context mixing).  Null texts are empty and score their end alone.  Repeated rows are
     scored each.  Without training rows all predictors are undecided."""
-    counts = saved(corpus_counts(training))
+    tuning = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TUNING)) == 0
+    seen = saved(corpus_counts(training.where(~tuning)))
+    weights = first_weights(training.where(tuning), fit(seen))
+    counts = seen.union(corpus_counts(training.where(tuning))).groupBy("kind", "key").agg(F.sum("count").alias("count"))
+    counts = saved(counts)
     tokens = counts.where("kind = -1").select(F.col("key").alias("token"), "count")
     total = tokens.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v"),
                        F.coalesce(F.max(F.when(F.col("token") == END_TOKEN, F.col("count"))), F.lit(0)).alias("ends")).first()
-    scored = saved(score_texts(docs, fit(counts))).withColumn("row", F.monotonically_increasing_id())
+    scored = saved(score_texts(docs, fit(counts)._replace(weights=weights))).withColumn("row", F.monotonically_increasing_id())
     rare = scored.select("row", F.explode("rare").alias("token")).join(tokens, "token")
     rare = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     scored = scored.join(rare, "row", "left").fillna(0, ["more_known", "more_logs"])

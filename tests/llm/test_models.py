@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from chatlens.llm import chat_digest, chat_format, context_mixing, top_k, toxicity
+from chatlens.llm.rolling import text_blocks
 from tests.llm.corpus import docs, rows, sentence
 
 #: Made up for the test: turns with control strings, nulls and repeated rows.
@@ -82,3 +83,20 @@ def test_scores_are_probabilities_that_learning_improves(spark):
     total = sum(counts.values())
     base = sum(np.log10((counts.get(word, 0) + 1) / (total + len(counts) + 1)) for word in [*text.lower().split(), None])
     assert abs(learnt[20].base_score - base) < 1e-6 and learnt[20].train_tokens == total
+
+
+def test_weights_are_learnt_and_follow_short_texts(spark, monkeypatch):
+    made = spark.createDataFrame([(i, sentence(5000 + i, 25)[:180]) for i in range(1200)], "doc_id long, text string")
+    model = context_mixing.fit(context_mixing.corpus_counts(made.where("doc_id < 800")))
+    learnt = model._replace(weights=context_mixing.first_weights(made.where("doc_id between 800 and 999"), model))
+
+    def total(model):
+        return sum(context_mixing.text_scores(block, model).sum() for block in text_blocks(fresh))
+
+    fresh = made.where("doc_id >= 1000").toArrow().combine_chunks().to_batches()
+    followed = total(model)
+    assert total(learnt) > followed
+    monkeypatch.setattr(context_mixing, "RATE", 0.0)
+    assert total(learnt) > total(model) and followed > total(model)
+    none = context_mixing.first_weights(made.limit(0), model)
+    assert np.array_equal(none, np.array(context_mixing.START, np.float32))
