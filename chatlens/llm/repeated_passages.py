@@ -1,10 +1,10 @@
-"""Remove passages that occur more than once, by sorting suffixes one bucket at a time.
+"""Remove passages that occur more than once, by grouping equal strings one bucket at a time.
 
 Two equal strings of ``length`` bytes choose the same seed inside them: the stretch of ``SEED``
 bytes with the least hash.  So only strings whose seed occurs twice can repeat, and all copies
-of one meet in the bucket of their seed.  A bucket's suffixes are sorted to the depth of
-``length``.  Their first bytes decide most; long ties are resolved by ranks computed beforehand
-for a difference cover of the positions.  Positions count from the seed, which equal strings hold
+of one meet in the bucket of their seed.  There a hash of three parts tells strings apart: their
+first bytes, their last bytes, and for what lies between a number given beforehand to samples at
+a difference cover of the positions.  Positions count from the seed, which equal strings hold
 at the same place, so the difference of two that tie is 0, and every ``PERIOD``-th position is a cover.
 
 A common line has as many surroundings as texts that hold it, so a bucket could outgrow a task.
@@ -165,7 +165,7 @@ def candidate_stretches(docs: DataFrame, length: int, marks: np.ndarray, frequen
 
 
 def repeated_strings(seed: np.ndarray, ahead: np.ndarray, data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the suffixes of some whole buckets; say which strings of ``length`` bytes tie.
+    """Say which strings of ``length`` bytes equal another one of their bucket, for some whole buckets.
 
     Stretch i is ``data[starts[i]:starts[i + 1]]`` and has its seed ``ahead[i]`` bytes in.
     Returns each string's stretch, its place there, and whether another one equals it."""
