@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import context_mixing, mixing, near_duplicates, packing, repeated_passages, sharding, top_k, toxicity
+from chatlens.llm import context_mixing, divergence, mixing, near_duplicates, packing, repeated_passages, sharding, top_k, toxicity
 from chatlens.sources.tables import read_table
 
 
@@ -64,3 +64,10 @@ def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 2048."""
     return packing.pack_documents(read_table(spark, root, "documents"), 2048)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's counts and verdict by the quality rules of its language."""
+    docs = read_table(spark, root, "documents")
+    judged = divergence.judge_quality(docs.select("doc_id", "text", "lang"), divergence.language_profiles(docs))
+    return judged.select("document.doc_id", "quality.*")
