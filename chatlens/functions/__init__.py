@@ -7,12 +7,11 @@ from chatlens.functions.text import (
     split_words,
     word_count,
 )
-from chatlens.functions.wire import decode_payload, encode_payload
+from chatlens.functions.wire import encode_payload
 
 __all__ = [
     "STOP_WORDS",
     "clean_content",
-    "decode_payload",
     "encode_payload",
     "is_stop_word",
     "split_words",

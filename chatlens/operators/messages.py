@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import clean_content, word_count
-from chatlens.functions.wire import decode_payload, encode_payload, wire_time
+from chatlens.functions.wire import encode_payload, only_object, parse_payload, payload_text, wire_text, wire_time
 from chatlens.schemas import MESSAGE_COLUMNS
 
 STATUS_OK = "ok"
@@ -24,10 +24,12 @@ def decode_messages(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> D
     ``keep`` names record columns to carry in front, such as ``partition`` and
     ``offset``.  Malformed payloads decode to four nulls, never an error.
     """
-    decoded = raw.select(*keep, decode_payload(F.col("value")).alias("_objects"))
-    message = decoded.select(*keep, F.when(F.size("_objects") == 1, F.col("_objects")[0]).alias("_msg"))
-    fields = [F.col(f"_msg.{c}").alias(c) for c in MESSAGE_COLUMNS if c != "timestamp"]
-    return message.select(*keep, wire_time(F.col("_msg.timestamp")).alias("timestamp"), *fields)
+    text = F.col("_text")
+    parsed = raw.select(*keep, payload_text(F.col("value")).alias("_text"))
+    parsed = parsed.select(*keep, "_text", parse_payload(text).alias("_parsed"))
+    message = parsed.select(*keep, "_text", only_object(text, F.col("_parsed")).alias("_msg"))
+    fields = [wire_text(text, F.col(f"_msg.{c}"), c).alias(c) for c in MESSAGE_COLUMNS if c != "timestamp"]
+    return message.select(*keep, wire_time(text, F.col("_msg.timestamp")).alias("timestamp"), *fields)
 
 
 def with_status(decoded: DataFrame) -> DataFrame:

@@ -74,15 +74,10 @@ def clean_messages(records: DataFrame) -> DataFrame:
 
 
 def word_rate(messages: DataFrame, cfg: LiveConfig) -> DataFrame:
-    """Words per channel-minute.  Every row moves the watermark, but a window
-    only exists once a row with a channel and a word count has been counted.
-
-    The condition is one expression over the channel and the sum: a separate
-    ``channel IS NOT NULL`` would be pushed below the watermark and keep rows
-    without a channel from moving event time forward.
-    """
+    """Words per channel-minute with a counted word; a null channel is a group of its own.
+    Every row moves the watermark."""
     rate = metrics.words_per_window(messages, cfg.word_rate_window, cfg.word_rate_delay)
-    return rate.where(F.when(F.col("channel").isNotNull(), F.col("wordcount")).isNotNull())
+    return rate.where(F.col("wordcount").isNotNull())
 
 
 def word_totals(messages: DataFrame, cfg: LiveConfig) -> DataFrame:

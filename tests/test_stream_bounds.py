@@ -94,7 +94,7 @@ def test_archived_word_rate(spark, source, staged, tmp_path):
         return archive.read_archive(spark, cfg.archive(""), "words_per_minute")
 
     got = {(r.channel, r.timestamp): r.wordcount for r in run_stream(spark, staged, lambda m: m, sink).collect()}
-    rows = decoded(spark, source).where(F.col("channel").isNotNull() & F.col("word_count").isNotNull())
+    rows = decoded(spark, source).where(F.col("word_count").isNotNull())
     expected = bounds(rows, ["channel"], "1 minute", "1 minute", "word_count")
     latest = decoded(spark, source).agg(F.max("timestamp")).collect()[0][0]
     check(got, expected, latest - dt.timedelta(minutes=1), 60)
@@ -153,3 +153,10 @@ def test_live_word_rate_within_bounds(spark, source, staged, tmp_path):
     for key, (_, _, kept) in expected.items():
         if kept:
             assert key in got, key
+
+
+def test_word_rate_counts_a_null_channel(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 1, 12)
+    rows = [(noon, None, "a", "x", 3), (noon, None, "b", "y", 2), (noon, "c", "a", None, None), (None, None, "a", "x", 1)]
+    messages = spark.createDataFrame(rows, "timestamp timestamp, channel string, author string, content string, word_count int")
+    assert [tuple(r) for r in live.word_rate(messages, live.LiveConfig(str(tmp_path))).collect()] == [(None, noon, 5)]

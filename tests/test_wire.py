@@ -46,6 +46,21 @@ def test_malformed_payloads_give_nulls(spark):
     assert [tuple(r) for r in msg.decode_messages(raw).collect()] == [(None, None, None, None)] * 6
 
 
+def test_numbers_keep_their_digits(spark):
+    typed = ["7.10", "1e5", "-0.50", "12345678901234567890123", "7E+2", '"7.10"', '"1e5"']
+    got = decode(spark, [GOOD.replace('"ann"', text) for text in typed])
+    assert [r[2] for r in got] == [text.strip('"') for text in typed]
+    inside = GOOD.replace('"hi"', '"7.1"').replace('"ann"', '"said \\"content\\": 9.90"')
+    assert decode(spark, [inside])[0][2:] == ('said "content": 9.90', "7.1")
+
+
+def test_text_around_the_object_makes_a_payload_invalid(spark):
+    broken = [GOOD + "]", GOOD + "] xyz", GOOD + "," + GOOD, GOOD + ',{"channel":"x"}]', GOOD + " x", "[" + GOOD,
+              GOOD.replace('"ann"', "NaN"), GOOD.replace('"ann"', "Infinity"), GOOD.replace('"', "'")]
+    assert decode(spark, broken) == [(None,) * 4] * len(broken)
+    assert decode(spark, [f" {GOOD}\n "]) == decode(spark, [GOOD])
+
+
 def test_escapes_are_decoded(spark):
     payload = '{"timestamp": "2024-01-01 00:00:05", "channel": "a", "author": "b", "content": "x\\u3000y\\n\\"z\\""}'
     assert decode(spark, [payload])[0][3] == 'x　y\n"z"'
