@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.session import checkpoint_root
+from chatlens.operators.rankings import top_k_per_group
+from chatlens.session import kept
 
 
 def channel_summary(messages: DataFrame) -> DataFrame:
@@ -123,60 +124,44 @@ def channel_chatter_overlap(messages: DataFrame, min_shared: int = 20) -> DataFr
     """Channel pairs ``a < b`` sharing at least ``min_shared`` chatters, with the
     number shared and their Jaccard similarity.
 
-    Counting shared chatters by pairing the channels of each author would emit
-    every channel pair of a bot that chats everywhere.  Instead the
-    ``min_shared - 1`` authors present in the most channels are set apart: on
-    their own they can never lift a pair to ``min_shared``, so candidate pairs
-    come from the other authors only, and the set-apart authors are added back
-    exactly through per-channel arrays of at most ``min_shared - 1`` names.
+    Pairing the channels of each author would emit every channel pair of a bot that chats everywhere.
+    Instead each channel sets apart its ``min_shared - 1`` most widespread authors.  By that one order,
+    the least widespread author that two channels share is set apart in neither if they share enough,
+    so pairs come from the other authors only.  Those set apart are then looked up for each pair found.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    edges = (
-        messages.where(F.col("channel").isNotNull() & F.col("author").isNotNull())
-        .select("channel", "author")
-        .distinct()
-    )
-    # The distinct edges feed five branches; a reliable checkpoint (in the
-    # session's shared checkpoint folder) computes them once instead of once
-    # per branch, and cuts the lineage back to the message scan.
-    checkpoint_root(messages.sparkSession)
-    edges = edges.checkpoint()
-    sizes = edges.groupBy("channel").agg(F.count(F.lit(1)).alias("size"))
-    degree = edges.groupBy("author").agg(F.count(F.lit(1)).alias("degree"))
-    # At most min_shared - 1 rows: a proven bound, so broadcasting is safe.
-    heavy = F.broadcast(degree.orderBy(F.desc("degree"), F.asc("author")).limit(min_shared - 1).select("author"))
-    light = edges.join(heavy, "author", "left_anti")
-    heavy_sets = (
-        edges.join(heavy, "author", "left_semi")
-        .groupBy("channel")
-        .agg(F.collect_set("author").alias("heavy"))
-    )
-    a, b = light.alias("a"), light.alias("b")
-    pairs = (
+    edges = messages.select("channel", "author").dropna().distinct()
+    sizes = edges.groupBy("channel").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= F.lit(min_shared))
+    reach = edges.groupBy("author").agg(F.count(F.lit(1)).alias("reach"))
+    edges = kept(edges.join(sizes.select("channel"), "channel", "left_semi").join(reach, "author"))
+    apart = top_k_per_group(edges, ["channel"], [F.desc("reach"), F.asc("author")], min_shared - 1).select("channel", "author")
+    rest = edges.select("channel", "author").join(apart, ["channel", "author"], "left_anti")
+    a, b = rest.alias("a"), rest.alias("b")
+    pairs = kept(
         a.join(b, (F.col("a.author") == F.col("b.author")) & (F.col("a.channel") < F.col("b.channel")))
         .groupBy(F.col("a.channel").alias("channel_a"), F.col("b.channel").alias("channel_b"))
-        .agg(F.count(F.lit(1)).alias("light_shared"))
+        .agg(F.count(F.lit(1)).alias("found"))
     )
-    ha = heavy_sets.select(F.col("channel").alias("channel_a"), F.col("heavy").alias("heavy_a"))
-    hb = heavy_sets.select(F.col("channel").alias("channel_b"), F.col("heavy").alias("heavy_b"))
-    sa = sizes.select(F.col("channel").alias("channel_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("channel").alias("channel_b"), F.col("size").alias("size_b"))
-    both = F.coalesce(F.size(F.array_intersect("heavy_a", "heavy_b")), F.lit(0))
-    shared = (F.col("light_shared") + both).cast("long")
+    names = apart.groupBy("channel").agg(F.collect_list("author").alias("names"))
+    of = lambda side: names.select(F.col("channel").alias(f"channel_{side}"), F.col("names").alias(f"names_{side}"))
+    none = F.array().cast("array<string>")
+    looked_up = pairs.join(of("a"), "channel_a", "left").join(of("b"), "channel_b", "left").select(
+        "channel_a", "channel_b", F.coalesce("names_a", none).alias("names_a"), F.coalesce("names_b", none).alias("names_b"))
+    looked_up = looked_up.select("channel_a", "channel_b", F.explode(F.concat(
+        F.transform("names_a", lambda x: F.struct(F.col("channel_b").alias("channel"), x.alias("author"))),
+        F.transform(F.array_except("names_b", "names_a"), lambda x: F.struct(F.col("channel_a").alias("channel"), x.alias("author"))),
+    )).alias("at")).select("channel_a", "channel_b", "at.*")
+    more = looked_up.join(edges.select("channel", "author"), ["channel", "author"], "left_semi").groupBy("channel_a", "channel_b").agg(
+        F.count(F.lit(1)).alias("more"))
+    size_of = lambda side: sizes.select(F.col("channel").alias(f"channel_{side}"), F.col("size").alias(f"size_{side}"))
+    shared = F.col("shared")
     return (
-        pairs.join(ha, "channel_a", "left")
-        .join(hb, "channel_b", "left")
-        .withColumn("shared", shared)
-        .where(F.col("shared") >= F.lit(min_shared))
-        .join(sa, "channel_a")
-        .join(sb, "channel_b")
-        .select(
-            "channel_a",
-            "channel_b",
-            "shared",
-            (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"),
-        )
+        pairs.join(more, ["channel_a", "channel_b"], "left")
+        .withColumn("shared", F.col("found") + F.coalesce("more", F.lit(0)))
+        .where(shared >= F.lit(min_shared))
+        .join(size_of("a"), "channel_a").join(size_of("b"), "channel_b")
+        .select("channel_a", "channel_b", "shared", (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
     )
 
 
@@ -231,3 +216,25 @@ def engagement_per_viewer(per_minute: DataFrame, samples: DataFrame) -> DataFram
     found = both.withColumn("viewers", viewers).where(F.col("wordcount").isNotNull())
     ratio = F.when(F.col("viewers") > 0, F.col("wordcount") / F.col("viewers"))
     return found.select("channel", "timestamp", "wordcount", "viewers", ratio.alias("words_per_viewer"))
+
+
+def trending_words(words: DataFrame, k: int = 20) -> DataFrame:
+    """Each hour's ``k`` words whose share of all words grew most since the hour before.
+
+    ``words`` are content words.  Returns ``hour_start, word, count, share, gain``, ties by word.  An
+    hour that follows one without any word is left out.  Gains are ranked as whole numbers, over the
+    common denominator of both hours, so equal gains are told from close ones."""
+    hour, later = F.window("timestamp", "1 hour").start.alias("hour_start"), F.col("hour_start") + F.expr("interval 1 hour")
+    counts = words.where("timestamp is not null").groupBy(hour, "word").agg(F.count(F.lit(1)).alias("count"))
+    both = counts.select("word", F.explode(F.array(
+        F.struct("hour_start", "count", F.lit(0).cast("long").alias("before")),
+        F.struct(later.alias("hour_start"), F.lit(0).cast("long").alias("count"), F.col("count").alias("before")))).alias("n"))
+    both = both.groupBy("n.hour_start", "word").agg(F.sum("n.count").alias("count"), F.sum("n.before").alias("before"))
+    totals = counts.groupBy("hour_start").agg(F.sum("count").alias("total"))
+    hours = totals.join(totals.select(later.alias("hour_start"), F.col("total").alias("total_before")), "hour_start")
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+    gain = whole("count") * whole("total_before") - whole("before") * whole("total")
+    rows = both.join(hours, "hour_start").withColumn("order", gain).where((F.col("count") > 0) & (F.col("order") > 0))
+    share = F.col("count") / F.col("total")
+    return top_k_per_group(rows, ["hour_start"], [F.desc("order"), F.asc("word")], k).select(
+        "hour_start", "word", "count", share.alias("share"), (share - F.col("before") / F.col("total_before")).alias("gain"))

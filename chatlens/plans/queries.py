@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.operators import activity, approx, channels, delivery, metrics, rankings, views, words
+from chatlens.operators import activity, approx, audience, channels, delivery, metrics, rankings, views, words
 from chatlens.operators import messages as msg
 from chatlens.plans import batch
 from chatlens.session import job_folder, use_utc
@@ -111,6 +111,12 @@ def chat_wire(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_wire")
 
 
+def week_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded messages of the week's topic under ``root``, in a UTC session."""
+    use_utc(spark)
+    return msg.decode_messages(read_table(spark, root, "chat_wire_week"))
+
+
 def decode_wire_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed message rows from raw topic payloads, with partition and offset."""
     return msg.decode_messages(chat_wire(spark, root), keep=["partition", "offset"])
@@ -380,3 +386,30 @@ def word_rate_spikes(spark: SparkSession, root: str, lookback_minutes: int = 10,
 def engagement_per_viewer(spark: SparkSession, root: str) -> DataFrame:
     """Words typed per viewer and minute, following each channel's audience."""
     return activity.engagement_per_viewer(words_per_minute(spark, root), read_table(spark, root, "viewer_samples"))
+
+
+def trending_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Each hour's words that gained most in share of all chat."""
+    return activity.trending_words(_content_words(spark, root), k)
+
+
+# --- audiences -----------------------------------------------------------------------
+
+def chatter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of a channel's new chatters come back on later evenings of the week."""
+    return audience.chatter_retention(week_messages(spark, root))
+
+
+def channel_communities(spark: SparkSession, root: str, min_shared: int = 20) -> DataFrame:
+    """Channels grouped by the chatters they shared over the week."""
+    return audience.channel_communities(week_messages(spark, root), min_shared)
+
+
+def chat_sessions(spark: SparkSession, root: str, gap: str = "10 minutes") -> DataFrame:
+    """When each chatter joined and left the conversation in each channel, and how much they wrote."""
+    return audience.chat_sessions(chat_messages(spark, root), gap)
+
+
+def audience_flow(spark: SparkSession, root: str, min_moved: int = 3) -> DataFrame:
+    """Groups of chatters who leave one channel for another within minutes."""
+    return audience.audience_flow(chat_messages(spark, root), min_moved)

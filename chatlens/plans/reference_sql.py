@@ -41,11 +41,13 @@ def load(name: str) -> str:
     """The reference SQL of query ``name``, ready to run.
 
     ``{stop_words}`` expands to the stop-word list and ``{decoded_wire}`` to the
-    shared common table expression that decodes topic records.
+    shared common table expression that decodes topic records, ``{decoded_week}`` to the same over
+    the week's topic.
     """
     text = _read(name)
-    if "{decoded_wire}" in text:
-        text = text.replace("{decoded_wire}", _strip_comments(_read("_decoded_wire")))
+    if "{decoded_wire}" in text or "{decoded_week}" in text:
+        decoded = _strip_comments(_read("_decoded_wire"))
+        text = text.replace("{decoded_wire}", decoded).replace("{decoded_week}", decoded.replace("from chat_wire", "from chat_wire_week"))
     return text.replace("{stop_words}", stop_word_list())
 
 
