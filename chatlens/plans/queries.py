@@ -198,11 +198,21 @@ def serving_distinct_rows(spark: SparkSession, root: str, n: int | None = None)
 
 
 def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge word totals of the messages into a copy of the word-frequency serving
-    table and read it back as a set."""
+    """Add word totals of the messages to the word-frequency serving table and read both as one set.
+
+    The table's recorded rows stay where they are; only the new ones are written."""
     table = f"{job_folder(spark, 'serving_upsert')}/wordfreq"
-    serving.serve_batch(read_table(spark, root, "serving_wordfreq"), table)
     serving.serve_batch(word_frequencies(spark, root), table)
+    return serving_distinct_rows(spark, root).union(serving.read_serving(spark, table, "wordfreq")).distinct()
+
+
+def serving_generation_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Append, overwrite, append, then remove what the overwrite replaced; the table read as a set."""
+    table = f"{job_folder(spark, 'serving_generation_cleanup')}/wordfreq"
+    serving.serve_batch(serving_distinct_rows(spark, root), table)
+    serving.serve_batch(word_frequencies(spark, root), table, mode="overwrite")
+    serving.serve_batch(top_words(spark, root), table)
+    serving.remove_replaced(spark, table, settled_seconds=0)
     return serving.read_serving(spark, table, "wordfreq")
 
 

@@ -39,7 +39,8 @@ def job_config(spark: SparkSession, name: str) -> live.LiveConfig:
 def _serve(spark: SparkSession, cfg: live.LiveConfig, table: str, rows: DataFrame, trace: str | None = None) -> str:
     path = cfg.serving(table)
     serving.empty_table(spark, path, table)
-    query = serving.serve_stream(rows, path, cfg.checkpoint(table), AVAILABLE_NOW, trace=trace)
+    query = serving.serve_stream(rows, path, cfg.checkpoint(table), AVAILABLE_NOW, trace=trace,
+                                 compact_every=cfg.serving_compact_every)
     query.awaitTermination()
     return path
 

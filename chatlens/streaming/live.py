@@ -17,7 +17,7 @@ the other six queries stream from its committed files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ class LiveConfig:
     archive_by_day: bool = False
     decode_once: bool = False
     serving_files_per_trigger: int | None = None
+    serving_compact_every: int | None = None
 
     def serving(self, table: str) -> str:
         return f"{self.root}/serving/{table}"
@@ -61,11 +62,7 @@ class LiveConfig:
 
     def all_triggers(self, trigger: dict) -> "LiveConfig":
         """The same configuration with every query on one trigger (e.g. availableNow)."""
-        return LiveConfig(
-            self.root, self.word_rate_window, self.word_rate_delay, self.windows, self.windows_delay,
-            dict(trigger), dict(trigger), dict(trigger), self.stop_words, self.state_store, self.archive_by_day,
-            self.decode_once, self.serving_files_per_trigger,
-        )
+        return replace(self, word_rate_trigger=trigger, totals_trigger=trigger, archive_trigger=trigger)
 
 
 def clean_messages(records: DataFrame) -> DataFrame:
@@ -114,18 +111,19 @@ def use_state_store(spark: SparkSession, cfg: LiveConfig) -> None:
 
 def start_serving(messages: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:
     """The three update-mode queries that keep the serving tables current."""
+    on_table = {"files_per_trigger": cfg.serving_files_per_trigger, "compact_every": cfg.serving_compact_every}
     return {
         "wordcount": serve_stream(
             word_rate(messages, cfg), cfg.serving("wordcount"), cfg.checkpoint("wordcount"),
-            cfg.word_rate_trigger, files_per_trigger=cfg.serving_files_per_trigger,
+            cfg.word_rate_trigger, **on_table,
         ),
         "wordfreq": serve_stream(
             word_totals(messages, cfg), cfg.serving("wordfreq"), cfg.checkpoint("wordfreq"),
-            cfg.totals_trigger, files_per_trigger=cfg.serving_files_per_trigger,
+            cfg.totals_trigger, **on_table,
         ),
         "msgperuser": serve_stream(
             user_totals(messages, cfg), cfg.serving("msgperuser"), cfg.checkpoint("msgperuser"),
-            cfg.totals_trigger, files_per_trigger=cfg.serving_files_per_trigger,
+            cfg.totals_trigger, **on_table,
         ),
     }
 
