@@ -42,9 +42,11 @@ def load(name: str) -> str:
 
     ``{stop_words}`` expands to the stop-word list and ``{decoded_wire}`` to the
     shared common table expression that decodes topic records, ``{decoded_week}`` to the same over
-    the week's topic.
+    the week's topic, and ``{archived_windows}`` to the counts of all closed windows.
     """
     text = _read(name)
+    if "{archived_windows}" in text:
+        text = text.replace("{archived_windows}", _strip_comments(_read("_archived_windows")))
     if "{decoded_wire}" in text or "{decoded_week}" in text:
         decoded = _strip_comments(_read("_decoded_wire"))
         text = text.replace("{decoded_wire}", decoded).replace("{decoded_week}", decoded.replace("from chat_wire", "from chat_wire_week"))

@@ -10,12 +10,14 @@ triggers; see ``chatlens.streaming.live``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import messages as msg
 from chatlens.operators import views
-from chatlens.plans import batch
+from chatlens.plans import batch, repair
 from chatlens.plans.queries import LIVE_CHANNELS, LIVE_GAME_ID, LIVE_LANGUAGE, channel_selection, rankings_report
 from chatlens.session import job_folder, use_utc
 from chatlens.sources import archive, quarantine, serving, wire
@@ -169,22 +171,64 @@ def live_update_trace(spark: SparkSession, root: str) -> DataFrame:
     return serving.read_trace(spark, trace).select("batch", "channel", "timestamp", "wordcount")
 
 
+def _rank_archived_windows(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Fill the archives from the topic, decoding it once, and write the rankings of their windows."""
+    cfg = job_config(spark, name)
+    live.await_all({"messages": live.start_message_archive(topic_stream(spark, root), cfg)})
+    live.await_all(live.start_archive(live.archived_message_stream(spark, cfg), cfg, include_messages=False))
+    return batch.write_rankings(batch.rank_archive(spark, cfg.archive("")), f"{cfg.root}/serving")
+
+
 def archive_rankings_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic into the windowed archive, then rank the archived windows
     in batch: 10-minute word peaks, top three users and top five words."""
-    cfg = job_config(spark, "archive_rankings_refresh")
-    messages = live.clean_messages(topic_stream(spark, root))
-    queries = {
-        "words_per_minute": archive.archive_stream(
-            live.word_rate(messages, cfg), cfg.archive("words_per_minute"),
-            cfg.checkpoint("archive_words_per_minute"), AVAILABLE_NOW),
-        "word_windows": archive.archive_stream(
-            live.word_windows(messages, cfg), cfg.archive("word_windows"),
-            cfg.checkpoint("archive_word_windows"), AVAILABLE_NOW),
-        "user_windows": archive.archive_stream(
-            live.user_windows(messages, cfg), cfg.archive("user_windows"),
-            cfg.checkpoint("archive_user_windows"), AVAILABLE_NOW),
-    }
-    live.await_all(queries)
-    paths = batch.write_rankings(batch.rank_archive(spark, cfg.archive("")), f"{cfg.root}/serving")
-    return rankings_report(spark, paths)
+    return rankings_report(spark, _rank_archived_windows(spark, root, "archive_rankings_refresh"))
+
+
+def rankings_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The same rankings as typed rows: ``ranking, channel, item, window_start, value``."""
+    paths = _rank_archived_windows(spark, root, "rankings_from_archive")
+    none, parts = F.lit(None), []
+    for ranking, table, item, start in (("word_rate", "wordcount_batch", none, F.col("timestamp")),
+                                        ("users", "msgperuser_batch", F.col("user"), none), ("words", "wordfreq_batch", F.col("word"), none)):
+        rows = serving.read_serving(spark, paths[table], table)
+        parts.append(rows.select(F.lit(ranking).alias("ranking"), "channel", item.cast("string").alias("item"),
+                                 start.cast("timestamp").alias("window_start"), F.col(rows.columns[-1]).alias("value")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def live_job_decode_once(spark: SparkSession, root: str) -> DataFrame:
+    """The live job with one reader of the topic; all six aggregates as one table:
+    ``output, channel, item, window_start, value``."""
+    return live_outputs(spark, topic_stream(spark, root), job_config(spark, "live_job_decode_once"))
+
+
+def live_outputs(spark: SparkSession, records: DataFrame, cfg: live.LiveConfig) -> DataFrame:
+    """Run the live job until it has caught up with ``records``.  Calling it again with the same
+    ``cfg`` resumes all queries from their checkpoints."""
+    for table in ("wordcount", "wordfreq", "msgperuser"):
+        serving.empty_table(spark, cfg.serving(table), table)
+    live.await_all(live.start_live(spark, records, cfg))
+    archived = repair.archived_windows(spark, cfg, {
+        "words_per_minute": "archive_word_rate", "word_windows": "archive_word_windows", "user_windows": "archive_user_windows"})
+    served = lambda table: serving.read_serving(spark, cfg.serving(table), table)
+    rate = views.word_count_series(served("wordcount"))
+    out = archived.withColumnRenamed("archive", "output").unionByName(rate.select(
+        F.lit("live_word_rate_serving").alias("output"), "channel", F.lit(None).cast("string").alias("item"),
+        F.col("timestamp").alias("window_start"), F.col("wordcount").alias("value")))
+    for output, rows in (("live_word_totals_serving", views.word_leaderboard(served("wordfreq"), ordered=False)),
+                         ("live_user_totals_serving", views.user_leaderboard(served("msgperuser"), ordered=False))):
+        channel, item, value = rows.columns
+        out = out.unionByName(rows.select(F.lit(output).alias("output"), channel, F.col(item).alias("item"),
+                                          F.lit(None).cast("timestamp").alias("window_start"), F.col(value).alias("value")))
+    return out
+
+
+def message_archive_by_date(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Archive the week's messages in one folder per event day; the rows of a range of days, or all."""
+    cfg = replace(job_config(spark, "message_archive_by_date"), archive_by_day=True)
+    use_utc(spark)
+    records = wire.read_wire_stream(spark, table_path(root, "chat_wire_week"), "parquet")
+    live.start_message_archive(records, cfg).awaitTermination()
+    rows = archive.read_archive(spark, cfg.archive(""), "messages", first_day, last_day)
+    return archive.with_event_date(rows, "messages").select(archive.DATE_COLUMN, *rows.columns)

@@ -4,6 +4,9 @@ Windowed aggregates are archived in append mode, so each window is written
 once, after the watermark closes it, and never changed.  The file sink commits
 files through its own log, which makes the archive exactly-once across
 restarts from the checkpoint.
+
+Windows corrected later lie in a folder beside the dataset.  Readers take a corrected window whole, in
+the place of the archived one, so the stream's own files are never touched.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatlens.sources import layout
+
 ARCHIVE_SCHEMAS = {
     "words_per_minute": "channel string, timestamp timestamp, wordcount bigint",
     "word_windows": "channel string, word string, count bigint, window_start timestamp, window_end timestamp",
@@ -28,6 +33,7 @@ DATE_SOURCE = {
     "messages": "timestamp",
 }
 DATE_COLUMN = "event_date"
+CORRECTIONS = "_corrections"
 
 
 def with_event_date(df: DataFrame, dataset: str) -> DataFrame:
@@ -70,10 +76,26 @@ def read_archive(
     without any file yet is empty.
     """
     path, schema = f"{root.rstrip('/')}/{dataset}", ARCHIVE_SCHEMAS[dataset]
-    rows = spark.read.schema(schema).parquet(path)  # day folders add their column
-    day = F.col(DATE_COLUMN) if DATE_COLUMN in rows.columns else F.to_date(F.col(DATE_SOURCE[dataset]))
-    if first_day is not None:
-        rows = rows.where(day >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        rows = rows.where(day <= F.lit(last_day).cast("date"))
-    return rows.select(*[column.split()[0] for column in schema.split(", ")])
+    columns, start = [column.split()[0] for column in schema.split(", ")], DATE_SOURCE[dataset]
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        day = F.col(DATE_COLUMN) if DATE_COLUMN in rows.columns else F.to_date(F.col(start))
+        if first_day is not None:
+            rows = rows.where(day >= F.lit(first_day).cast("date"))
+        if last_day is not None:
+            rows = rows.where(day <= F.lit(last_day).cast("date"))
+        return rows
+
+    finished = layout.finished_writes(spark, path + CORRECTIONS)
+    rows = in_range(spark.read.schema(schema).parquet(path)).select(columns)  # day folders add their column
+    if not finished:
+        return rows
+    fixed = in_range(spark.read.schema(schema).parquet(path + CORRECTIONS)).where(F.col(layout.WRITE).isin(finished))
+    newest = fixed.groupBy(start).agg(F.max(layout.WRITE).alias(layout.WRITE))
+    fixed = fixed.join(newest, [start, layout.WRITE], "left_semi").select(columns)
+    return rows.join(newest, start, "left_anti").select(columns).unionByName(fixed)
+
+
+def correct_archive(windows: DataFrame, path: str) -> None:
+    """Put whole windows in the place of those that start at the same time in the archive at ``path``."""
+    windows.write.mode("append").parquet(layout.begin_write(windows.sparkSession, path + CORRECTIONS, replace=False))

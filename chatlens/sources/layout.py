@@ -57,6 +57,11 @@ def _writes(spark: SparkSession, path: str, kind: str, ending: str = "") -> dict
     return {Write(int(m.group(1)), m.group(2)): at for name, at in found.items() if (m := _FOLDER.search(name))}
 
 
+def finished_writes(spark: SparkSession, path: str) -> list[int]:
+    """Ids of all writes that have ended well."""
+    return sorted(write.number for write in _writes(spark, path, "*", "/_SUCCESS"))
+
+
 def newest_base(spark: SparkSession, path: str) -> int:
     """Id of the newest finished base, 0 if there is none.
 

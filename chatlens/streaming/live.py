@@ -11,8 +11,8 @@ One decode-and-clean plan feeds seven streaming queries:
 Each query has its own checkpoint, so each resumes where it stopped and none
 can hold another back.  Running totals keep one state row per key forever;
 on large deployments use the RocksDB state store (``state_store="rocksdb"``).
-With ``decode_once`` the message archive is the only reader of the topic and
-the other six queries stream from its committed files.
+By default the message archive is the only reader of the topic, and the other six
+queries stream from its committed files (see ``start_live``).
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class LiveConfig:
     stop_words: tuple[str, ...] = STOP_WORDS
     state_store: str | None = None
     archive_by_day: bool = False
-    decode_once: bool = False
+    decode_once: bool = True
     serving_files_per_trigger: int | None = None
     serving_compact_every: int | None = None
 
@@ -151,6 +151,11 @@ def start_archive(messages: DataFrame, cfg: LiveConfig, include_messages: bool =
     return queries
 
 
+def start_message_archive(records: DataFrame, cfg: LiveConfig) -> StreamingQuery:
+    """Decode and clean a stream of topic records into the message archive."""
+    return _archive(clean_messages(records), "messages", cfg, cfg.word_rate_trigger)
+
+
 def archived_message_stream(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
     """The message archive read back as a stream of cleaned messages.
 
@@ -164,12 +169,11 @@ def archived_message_stream(spark: SparkSession, cfg: LiveConfig) -> DataFrame:
 def start_live(spark: SparkSession, records: DataFrame, cfg: LiveConfig) -> dict[str, StreamingQuery]:
     """Start all seven queries over a stream of topic records; returns every handle.
 
-    By default each query reads the topic and decodes it itself, so each
-    recovers on its own.  With ``cfg.decode_once`` only the message archive
-    reads the topic; the six aggregate queries stream from the archive's
-    committed files, so every record is fetched and decoded once, at the cost
-    of one archive trigger of extra latency.  Under an ``availableNow`` trigger
-    the archive is brought up to date first, so the others see all of it.
+    Only the message archive reads the topic; the six aggregate queries stream from the archive's
+    committed files, so every record is fetched and decoded once.  That archive fires as often as the
+    word rate, which therefore lags by one more trigger.  Under an ``availableNow`` trigger the archive
+    is brought up to date first, so the others see all of it.  Without ``cfg.decode_once`` each query
+    reads and decodes the topic itself.
     """
     use_state_store(spark, cfg)
     messages = clean_messages(records)
@@ -177,8 +181,8 @@ def start_live(spark: SparkSession, records: DataFrame, cfg: LiveConfig) -> dict
         queries = start_serving(messages, cfg)
         queries.update(start_archive(messages, cfg))
         return queries
-    feeder = _archive(messages, "messages", cfg, cfg.archive_trigger)
-    if cfg.archive_trigger.get("availableNow"):
+    feeder = start_message_archive(records, cfg)
+    if cfg.word_rate_trigger.get("availableNow"):
         feeder.awaitTermination()
     else:
         _wait_for_first_commit(feeder)
