@@ -10,7 +10,7 @@ from chatlens.operators import activity, approx, audience, channels, delivery, m
 from chatlens.operators import messages as msg
 from chatlens.plans import batch
 from chatlens.session import job_folder, use_utc
-from chatlens.sources import quarantine, serving, wire
+from chatlens.sources import quarantine, serving, summaries, wire
 from chatlens.sources.tables import read_table, table_path
 
 
@@ -423,3 +423,10 @@ def chat_sessions(spark: SparkSession, root: str, gap: str = "10 minutes") -> Da
 def audience_flow(spark: SparkSession, root: str, min_moved: int = 3) -> DataFrame:
     """Groups of chatters who leave one channel for another within minutes."""
     return audience.audience_flow(chat_messages(spark, root), min_moved)
+
+
+def sketch_rollup(spark: SparkSession, root: str, first_hour: str | None = None, end_hour: str | None = None) -> DataFrame:
+    """Distinct chatters and top words per channel for a range of hours, from hourly summaries of the week."""
+    table = f"{job_folder(spark, 'sketch_rollup')}/hours"
+    summaries.store_hours(summaries.summarize_hours(week_messages(spark, root)), table)
+    return summaries.read_range(spark, table, first_hour, end_hour)

@@ -21,12 +21,18 @@ from chatlens.plans import batch, repair
 from chatlens.plans.queries import LIVE_CHANNELS, LIVE_GAME_ID, LIVE_LANGUAGE, channel_selection, rankings_report
 from chatlens.session import job_folder, use_utc
 from chatlens.sources import archive, quarantine, serving, wire
-from chatlens.sources.tables import table_path
-from chatlens.streaming import live
+from chatlens.sources.tables import stream_path, table_path
+from chatlens.streaming import engagement, live, resends
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def sample_stream(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The viewer samples under ``root`` replayed as a stream."""
+    path = stream_path(table_path(root, "viewer_samples"))
+    return spark.readStream.schema(engagement.SAMPLES).options(**options).parquet(path)
+
+
 def topic_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     """The recorded topic under ``root`` replayed as a stream of records."""
     use_utc(spark)
@@ -232,3 +238,18 @@ def message_archive_by_date(spark: SparkSession, root: str, first_day: str | Non
     live.start_message_archive(records, cfg).awaitTermination()
     rows = archive.read_archive(spark, cfg.archive(""), "messages", first_day, last_day)
     return archive.with_event_date(rows, "messages").select(archive.DATE_COLUMN, *rows.columns)
+
+
+def stream_resend_dedup(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
+    """The topic as it streams in, each payload passed on once; the cleaned records."""
+    folder = job_folder(spark, "stream_resend_dedup")
+    resends.pass_on_once(topic_stream(spark, root), f"{folder}/clean", f"{folder}/checkpoint", delay).awaitTermination()
+    return resends.read_passed_on(spark, f"{folder}/clean")
+
+
+def live_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Words typed per viewer for each closed minute, from the topic and the viewer samples as streams."""
+    cfg = job_config(spark, "live_engagement")
+    live.await_all(engagement.start_inputs(topic_stream(spark, root), sample_stream(spark, root), cfg))
+    engagement.start_engagement(spark, cfg).awaitTermination()
+    return engagement.read_engagement(spark, cfg)

@@ -90,10 +90,8 @@ def read_archive(
     rows = in_range(spark.read.schema(schema).parquet(path)).select(columns)  # day folders add their column
     if not finished:
         return rows
-    fixed = in_range(spark.read.schema(schema).parquet(path + CORRECTIONS)).where(F.col(layout.WRITE).isin(finished))
-    newest = fixed.groupBy(start).agg(F.max(layout.WRITE).alias(layout.WRITE))
-    fixed = fixed.join(newest, [start, layout.WRITE], "left_semi").select(columns)
-    return rows.join(newest, start, "left_anti").select(columns).unionByName(fixed)
+    fixed = layout.newest_writes(in_range(spark.read.schema(schema).parquet(path + CORRECTIONS)), finished, start)
+    return rows.join(fixed.select(start).distinct(), start, "left_anti").select(columns).unionByName(fixed.select(columns))
 
 
 def correct_archive(windows: DataFrame, path: str) -> None:

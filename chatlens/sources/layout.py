@@ -62,6 +62,13 @@ def finished_writes(spark: SparkSession, path: str) -> list[int]:
     return sorted(write.number for write in _writes(spark, path, "*", "/_SUCCESS"))
 
 
+def newest_writes(rows: DataFrame, finished: list[int], key: str) -> DataFrame:
+    """Rows of a table whose writes replace each other by ``key``: each value's newest finished write."""
+    rows = rows.where(F.col(WRITE).isin(finished))
+    newest = rows.groupBy(key).agg(F.max(WRITE).alias(WRITE))
+    return rows.join(newest, [key, WRITE], "left_semi")
+
+
 def newest_base(spark: SparkSession, path: str) -> int:
     """Id of the newest finished base, 0 if there is none.
 
@@ -109,9 +116,14 @@ def remove_replaced(spark: SparkSession, path: str, settled_seconds: float, give
     return removed
 
 
+def new_attempt() -> int:
+    """Id of one attempt at writing a micro-batch."""
+    return _new_id()
+
+
 def attempt_path(root: str, epoch: int) -> str:
     """Folder for one attempt at writing micro-batch ``epoch``."""
-    return f"{root.rstrip('/')}/{BATCH}={epoch}/{ATTEMPT}={_new_id()}"
+    return f"{root.rstrip('/')}/{BATCH}={epoch}/{ATTEMPT}={new_attempt()}"
 
 
 def latest_attempts(rows: DataFrame) -> DataFrame:
