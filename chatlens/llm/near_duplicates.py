@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import saved
+from chatlens.llm.repeated_passages import whole_buckets
 from chatlens.llm.rolling import Block, mix, text_blocks, words
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
-PLANES = 3
-"""Bits kept of each register as signs that tell whether two texts may be linked."""
 PARITIES = 2048
 """Bits of a text that each of its distinct shingles flips one of."""
-CENTRES = 128
-"""Members of a bucket that all others are compared with before what is left apart is paired."""
+BLOCK = 2048
+"""Members of a bucket that are compared at once; larger buckets are split into pairs of blocks."""
 
 
 def weighted_shingles(block: Block, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,8 +75,7 @@ def prob_min_hash(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (a hash of the words in order), ``bands`` and ``signs`` (three bits
-    of each register) of every document that has words."""
+    """``doc_id``, ``content`` (a hash of the words in order) and ``bands`` of every document that has words."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -97,23 +94,14 @@ def sketches(docs: DataFrame) -> DataFrame:
             content = np.add.reduceat(mix(found.hashes + mix(order)), first[present])
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id").take(pa.array(present)), pa.array(content.view(np.int64)),
-                _lists(bands.view(np.int64)), _lists(_signs(registers)),
-            ], names=["doc_id", "content", "bands", "signs"])
+                _lists(bands.view(np.int64)),
+            ], names=["doc_id", "content", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, bands array<long>, signs array<long>")
-
-
-def _signs(registers: np.ndarray) -> np.ndarray:
-    """Some bits of each register, as 64-bit words: all first bits, then all second ones."""
-    count = registers.shape[1]
-    bits = np.zeros((len(registers), PLANES, -(-count // 64) * 64), np.uint8)
-    for plane in range(PLANES):
-        bits[:, plane, :count] = mix(registers) >> np.uint64(plane) & np.uint64(1)
-    return np.packbits(bits.reshape(len(registers), -1), axis=1).view(np.int64)
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, content long, bands array<long>")
 
 
 def parities(docs: DataFrame) -> DataFrame:
-    """``node``, ``size`` (its shingles, repeats counted) and ``signs``: bits that say whether an
+    """``node``, ``size`` (its shingles, repeats counted), ``repeats`` (how many those are) and ``signs``: bits that say whether an
     odd number of the distinct shingles falls on each.  A shingle that only one of two texts has
     changes one bit, so texts differ in at least as many shingles as bits."""
 
@@ -125,9 +113,11 @@ def parities(docs: DataFrame) -> DataFrame:
             odd = (np.bincount(place, minlength=count * PARITIES) & 1).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id"), pa.array(np.bincount(texts, weights, count).astype(np.int64)),
-                _lists(np.packbits(odd.reshape(count, PARITIES), axis=1).view(np.int64))], names=["node", "size", "signs"])
+                pa.array(np.bincount(texts, weights - 1, count).astype(np.int64)),
+                pa.array([row.tobytes() for row in np.packbits(odd.reshape(count, PARITIES), axis=1)], pa.binary())],
+                names=["node", "size", "repeats", "signs"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "node long, size long, signs array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "node long, size long, repeats long, signs binary")
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:
@@ -202,10 +192,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents are linked if the probability Jaccard similarity of their five-word shingles,
     weighted by count, is at least ``threshold``; a cluster is what links connect.  ASCII case and
     white space do not matter.  Equal word sequences form one class, and one document stands for
-    it.  Candidates share a band.  In each band's bucket all are first compared with one centre,
-    then those left in different clusters with another, then with the likeliest of many; only what
-    this still leaves apart is compared among itself.  So members of a large group of copies cost
-    a few comparisons each, and no link between clusters is passed over.
+    it.  Candidates share a band.  In each band's bucket all are first compared with one centre.
+    While a bucket holds several clusters, each member is compared with the likeliest one of another
+    cluster; once that joins nothing more, with all of other clusters that it can be linked to at all.
+    So members of a large group of copies cost a few exact comparisons each, and no link between
+    clusters is passed over.
 
     Documents without words, null ones too, stand alone.  Repeated ``doc_id`` rows count once."""
     every = saved(sketches(docs))
@@ -218,17 +209,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     pairs = saved(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
     links = saved(_verified(pairs, texts, threshold))
-    mates = mates.drop("centre")
-    signs = heads.select(F.col("doc_id").alias("node"), "signs")
-    for step in (_with_other_centre, _with_many_centres, _across):
-        mates = _still_apart(mates, components(links))
-        if step is _with_many_centres:
+    clusters, signs, final = components(links), None, False
+    while True:
+        mates = _still_apart(mates, clusters)
+        if signs is None:
             signs = saved(parities(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
-        found = step(mates.join(signs, "node"), threshold).distinct().join(pairs, ["one", "other"], "left_anti")
-        found = saved(found)
-        links = saved(links.unionByName(_verified(found, texts, threshold)))
+        found = saved(_across(mates, signs, threshold, final).distinct().join(pairs, ["one", "other"], "left_anti"))
+        new = saved(_verified(found, texts, threshold))
         pairs = pairs.unionByName(found)
-    clusters = components(links)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            clusters = components(links)
+        elif not final:
+            final = True
+            continue
+        if final:
+            break
 
     members = every.select("doc_id", "content").distinct().join(classes, "content")
     members = members.join(clusters, "node", "left").select("doc_id", F.coalesce("cluster", "node").alias("cluster"))
@@ -237,68 +233,72 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _still_apart(mates: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Members of those buckets that hold more than one cluster, each with its ``cluster``."""
+    """Members of those buckets that hold more than one cluster, each with its ``cluster`` and the
+    bucket's number of ``members``.  Of buckets with the same members one is enough."""
     mates = mates.select("band", "key", "node").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    mixed = mates.groupBy("band", "key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a < b")
-    return saved(mates.join(mixed.select("band", "key"), ["band", "key"]))
-
-
-def _with_other_centre(mates: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of each member with a centre that every band picks anew."""
-    row = F.struct(F.xxhash64("node", "band").alias("order"), "node", "cluster", "signs")
-    centres = mates.groupBy("band", "key").agg(F.min(row).alias("y"))
-    rows = mates.alias("x").join(centres, ["band", "key"]).where(_registers_agree(threshold))
-    return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
-
-
-def _with_many_centres(mates: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of each member with those of its bucket's centres that it is probably linked to.
-
-    They join most clusters of a group, so that few pairs across clusters are left to compare."""
-    order = Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node")
-    centres = mates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-    rows = mates.alias("x").join(centres.alias("y"), same & _shingles_agree(threshold, likely=True))
-    return rows.select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other"))
-
-
-def _across(mates: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of members of different clusters that may be linked."""
-    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-    rows = mates.alias("x").join(mates.alias("y"), same & _shingles_agree(threshold))
-    return rows.select(F.col("x.node").alias("one"), F.col("y.node").alias("other"))
-
-
-def _registers_agree(threshold: float) -> Column:
-    """Whether x and y lie in different clusters and no more registers differ than five deviations
-    above the mean at the threshold."""
-    registers = BANDS * ROWS
-    width = -(-registers // 64)
-    differ = F.lit(0)
-    for word in range(width):
-        planes = [F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i]) for i in range(word, PLANES * width, width)]
-        differ += F.bit_count(reduce(Column.bitwiseOR, planes))
-    chance = (1 - threshold) * (1 - 0.5**PLANES)
-    most = registers * chance + 5 * (registers * chance * (1 - chance)) ** 0.5
-    return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= int(most))
-
-
-def _shingles_agree(threshold: float, likely: bool = False) -> Column:
-    """Whether x and y lie in different clusters and may be linked, by the parities that differ.
-
-    Let a and b be the shares of two texts' shingles that the other lacks.  Their similarity is at
-    most the mean of (1 - a) / (1 + a) and (1 - b) / (1 + b), so linked texts differ in no more than
-    (1 - threshold) / threshold times the larger one's shingles.  That bound loses no link.  In long
-    texts shingles share bits, and six deviations above the bits expected to differ are less.
-    ``likely`` asks for what texts without repeated shingles have at the threshold."""
-    differ = sum((F.bit_count(F.col("x.signs")[i].bitwiseXOR(F.col("y.signs")[i])) for i in range(PARITIES // 64)), F.lit(0))
-    if likely:
-        most = (F.col("x.size") + F.col("y.size")) * ((1 - threshold) / (1 + threshold))
+    mixed = mates.groupBy("band", "key").agg(
+        F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("too")).where("a < b")
+    mixed = mixed.groupBy("members", "same", "too").agg(F.min(F.struct("band", "key")).alias("bucket"))
+    return saved(mates.join(mixed.select("bucket.*", "members"), ["band", "key"]))
+
+
+def _across(mates: DataFrame, signs: DataFrame, threshold: float, final: bool) -> DataFrame:
+    """Pairs of a bucket's members that lie in different clusters and may be linked: each member with
+    its likeliest partner, or all in the ``final`` pass.
+
+    Buckets of more than ``BLOCK`` members are split; every two of their blocks meet in one place."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    rows = mates.withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), blocks).cast("int")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    seed = F.xxhash64("band", "key", F.least("block", "with"), F.greatest("block", "with"))
+    rows = rows.select("node", "cluster", "block", seed.alias("seed")).join(signs, "node")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            seeds, node, cluster, block = (table[c].to_numpy() for c in ("seed", "node", "cluster", "block"))
+            sizes = np.stack([table["size"].to_numpy(), table["repeats"].to_numpy()])
+            bits = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint64).reshape(len(table), -1)
+            edges = [0, *(np.flatnonzero(np.diff(seeds)) + 1), len(seeds)]
+            pairs = [np.empty((0, 2), np.int64)]
+            for low, high in zip(edges, edges[1:], strict=False):
+                own = np.arange(low, high)
+                split = block[low] != block[low:high]
+                ones, others = (own[~split], own[split]) if split.any() else (own, own)
+                for at in range(0, len(ones), 64):
+                    one = ones[at:at + 64]
+                    near = likely_links(bits[one], bits[others], sizes[:, one], sizes[:, others], threshold, final)
+                    near[cluster[one][:, None] == cluster[others]] = np.inf
+                    if final:
+                        i, j = np.nonzero(near < np.inf)
+                    else:
+                        i, j = np.arange(len(one)), near.argmin(axis=1)
+                        i, j = i[near[i, j] < np.inf], j[near[i, j] < np.inf]
+                    pairs.append(np.stack([node[one[i]], node[others[j]]], axis=1))
+            found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["one", "other"])
+
+    return rows.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, "one long, other long")
+
+
+def likely_links(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray, threshold: float,
+                 final: bool) -> np.ndarray:
+    """How far apart texts are by their parities, infinite for those that can't be linked.
+
+    Without repeated shingles, two texts at the threshold differ in (1 - threshold) / (1 + threshold) of
+    all their shingles.  With repeats, let a and b be the shares of either text's shingles that the other
+    lacks.  Their similarity is at most the mean of (1 - a) / (1 + a) and (1 - b) / (1 + b), so linked
+    texts differ in no more than (1 - threshold) / threshold times the larger one's shingles.  Those
+    bounds of the ``final`` pass lose no link.  Before it, bits that are expected to cancel out count too."""
+    differ = np.bitwise_count(one[:, None] ^ other).sum(axis=2, dtype=np.int64)
+    (size, repeats), (other_size, other_repeats) = sizes[:, :, None], other_sizes
+    both = size + other_size
+    most = both * ((1 - threshold) / (1 + threshold)) + 1e-6
+    if final:
+        most = np.where(repeats + other_repeats > 0, np.maximum(size, other_size) * ((1 - threshold) / threshold) + 1e-6, most)
     else:
-        most = F.greatest("x.size", "y.size") * ((1 - threshold) / threshold) + 1e-6
-    expected = (1 - F.exp(most * (-2 / PARITIES))) * (PARITIES / 2)
-    most = expected if likely else F.least(most, expected + 3 * PARITIES**0.5)
-    return (F.col("x.cluster") != F.col("y.cluster")) & (differ <= most)
+        most = (1 - np.exp(most * (-2 / PARITIES))) * (PARITIES / 2)
+    return np.where(differ <= most, differ / np.maximum(both, 1), np.inf)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

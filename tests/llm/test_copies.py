@@ -1,5 +1,6 @@
 """Copies, near copies, repeated passages and fingerprints against brute force."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -55,15 +56,33 @@ def test_differing_parities_pass_over_no_link(spark):
             row[place] = f"x{rng.integers(0, 10**6)}"
         texts.append(" ".join(row + row[:100] * (changed % 3)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    signs = near_duplicates.parities(docs).withColumn("cluster", F.col("node"))
-    likely = signs.alias("x").join(signs.alias("y"), near_duplicates._shingles_agree(0.8) & (F.col("x.node") < F.col("y.node")))
-    passed = {tuple(row) for row in likely.select("x.node", "y.node").collect()}
+    signs = near_duplicates.parities(docs).orderBy("node").collect()
+    bits = np.frombuffer(b"".join(row.signs for row in signs), np.uint64).reshape(len(signs), -1)
+    sizes = np.array([[row["size"] for row in signs], [row.repeats for row in signs]])
+    apart = near_duplicates.likely_links(bits, bits, sizes, sizes, 0.8, final=True)
+    passed = {(int(i), int(j)) for i, j in zip(*np.nonzero(apart < np.inf), strict=True) if i < j}
     sides = docs.toDF("one", "text_one").join(docs.toDF("other", "text_other"), F.col("one") < F.col("other"))
     linked = {(r.one, r.other) for r in near_duplicates.similarities(sides).where("similarity >= 0.8").collect()}
     assert linked and linked <= passed
     assert len(passed) < 24 * 23 // 2
 
 
+def test_split_buckets_compare_all_their_members(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng, base, made = random.Random(8), sentence(70, 100).split(), []
+    for i in range(60):  # copies with one to five changed words: some are linked only by a chain
+        row = list(base)
+        for place in rng.sample(range(100), 1 + i % 5):
+            row[place] = f"new{i}x{place}"
+        made.append((i, " ".join(row), None, None, 1, 1, 1.0, 1))
+    sets = [{tuple(row[1].split()[i:i + 5]) for i in range(96)} for row in made]
+    cluster = list(range(60))
+    for _ in range(60):
+        cluster = [min(cluster[j] for j in range(60) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])) for i in range(60)]
+    found = {row.doc_id: row.cluster for row in near_duplicates.near_duplicates(docs(spark, made)).collect()}
+    assert found == dict(enumerate(cluster)) and 1 < len(set(cluster)) < 60
+
+
 def match_brute_force(spark, every, length=200):
     texts = [(row[1] or "").encode() for row in every]
     starts = Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
