@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.frames import saved
@@ -16,10 +16,14 @@ from chatlens.llm.rolling import Block, mix, text_blocks, words
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 """Texts of similarity 0.8 share one of 40 bands of 6 registers with probability 0.999995."""
-PARITIES = 2048
-"""Bits of a text that each of its distinct shingles flips one of."""
-BLOCK = 2048
-"""Members of a bucket that are compared at once; larger buckets are split into pairs of blocks."""
+PARITIES, TABLES = 2048, 2
+"""Each distinct shingle of a text flips one of 2,048 bits in either of two tables."""
+BLOCK, LARGEST = 2048, 3
+"""Members of a bucket that are compared at once, and a member's buckets that are searched first."""
+
+
+SEARCHES = 2
+"""Searches for likely partners before all that is left apart is compared."""
 
 
 def weighted_shingles(block: Block, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,12 +113,14 @@ def parities(docs: DataFrame) -> DataFrame:
         for block in text_blocks(batches):
             texts, shingles, weights = weighted_shingles(block)
             count = len(block.rows)
-            place = texts * PARITIES + (mix(shingles) % np.uint64(PARITIES)).astype(np.int64)
-            odd = (np.bincount(place, minlength=count * PARITIES) & 1).astype(np.uint8)
+            odd = []
+            for table in range(TABLES):
+                place = texts * PARITIES + (mix(shingles + np.uint64(table)) % np.uint64(PARITIES)).astype(np.int64)
+                odd.append((np.bincount(place, minlength=count * PARITIES) & 1).astype(np.uint8).reshape(count, PARITIES))
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id"), pa.array(np.bincount(texts, weights, count).astype(np.int64)),
                 pa.array(np.bincount(texts, weights - 1, count).astype(np.int64)),
-                pa.array([row.tobytes() for row in np.packbits(odd.reshape(count, PARITIES), axis=1)], pa.binary())],
+                pa.array([row.tobytes() for row in np.packbits(np.concatenate(odd, axis=1), axis=1)], pa.binary())],
                 names=["node", "size", "repeats", "signs"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, "node long, size long, repeats long, signs binary")
@@ -193,10 +199,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     weighted by count, is at least ``threshold``; a cluster is what links connect.  ASCII case and
     white space do not matter.  Equal word sequences form one class, and one document stands for
     it.  Candidates share a band.  In each band's bucket all are first compared with one centre.
-    While a bucket holds several clusters, each member is compared with the likeliest one of another
-    cluster; once that joins nothing more, with all of other clusters that it can be linked to at all.
-    So members of a large group of copies cost a few exact comparisons each, and no link between
-    clusters is passed over.
+    Members of buckets that still hold several clusters are then compared with the likeliest one of
+    another cluster, in a block of each of their largest buckets.  At last all members of all buckets are
+    searched for partners in other clusters that they can be linked to at all.  So members of a large group of copies cost a few exact comparisons each,
+    and no link between clusters is passed over.
 
     Documents without words, null ones too, stand alone.  Repeated ``doc_id`` rows count once."""
     every = saved(sketches(docs))
@@ -209,22 +215,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     pairs = saved(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
     links = saved(_verified(pairs, texts, threshold))
-    clusters, signs, final = components(links), None, False
-    while True:
+    clusters, signs = components(links), None
+    for search in range(SEARCHES + 1):
         mates = _still_apart(mates, clusters)
         if signs is None:
             signs = saved(parities(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
-        found = saved(_across(mates, signs, threshold, final).distinct().join(pairs, ["one", "other"], "left_anti"))
+        found = _likeliest(mates, signs, threshold, search) if search < SEARCHES else _everywhere(mates, signs, threshold)
+        found = saved(found.distinct().join(pairs, ["one", "other"], "left_anti"))
         new = saved(_verified(found, texts, threshold))
         pairs = pairs.unionByName(found)
         if not new.isEmpty():
             links = links.unionByName(new)
             clusters = components(links)
-        elif not final:
-            final = True
-            continue
-        if final:
-            break
 
     members = every.select("doc_id", "content").distinct().join(classes, "content")
     members = members.join(clusters, "node", "left").select("doc_id", F.coalesce("cluster", "node").alias("cluster"))
@@ -243,16 +245,32 @@ def _still_apart(mates: DataFrame, clusters: DataFrame) -> DataFrame:
     return saved(mates.join(mixed.select("bucket.*", "members"), ["band", "key"]))
 
 
-def _across(mates: DataFrame, signs: DataFrame, threshold: float, final: bool) -> DataFrame:
-    """Pairs of a bucket's members that lie in different clusters and may be linked: each member with
-    its likeliest partner, or all in the ``final`` pass.
+def _block(salt: int) -> Column:
+    """One of the blocks into which a bucket of more than ``BLOCK`` members is dealt."""
+    return F.pmod(F.xxhash64("node", F.lit(salt)), F.ceil(F.col("members") / BLOCK)).cast("int")
+
 
-    Buckets of more than ``BLOCK`` members are split; every two of their blocks meet in one place."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = mates.withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), blocks).cast("int")).withColumn(
-        "with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+def _likeliest(mates: DataFrame, signs: DataFrame, threshold: float, search: int) -> DataFrame:
+    """Each member with its likeliest partner of another cluster, in one block of each of its largest
+    buckets; every search deals the blocks anew."""
+    largest = Window.partitionBy("node").orderBy(F.desc("members"), "band")
+    rows = mates.withColumn("place", F.row_number().over(largest)).where(F.col("place") <= LARGEST)
+    rows = rows.select("node", "cluster", F.lit(0).alias("block"), F.xxhash64("band", "key", _block(search)).alias("seed"))
+    return _compared(rows.join(signs.withColumn("signs", F.substring("signs", 1, PARITIES // 8)), "node"), threshold, False)
+
+
+def _everywhere(mates: DataFrame, signs: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of members of different clusters that can be linked; every two blocks of a bucket
+    meet in one place."""
+    rows = mates.withColumn("block", _block(0)).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.ceil(F.col("members") / BLOCK).cast("int") - 1)))
     seed = F.xxhash64("band", "key", F.least("block", "with"), F.greatest("block", "with"))
-    rows = rows.select("node", "cluster", "block", seed.alias("seed")).join(signs, "node")
+    return _compared(rows.select("node", "cluster", "block", seed.alias("seed")).join(signs, "node"), threshold, True)
+
+
+def _compared(rows: DataFrame, threshold: float, final: bool) -> DataFrame:
+    """Pairs of rows with one ``seed`` that lie in different clusters and may be linked: all of them
+    in the ``final`` pass, before it the likeliest one of each row."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
@@ -289,15 +307,16 @@ def likely_links(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_si
     all their shingles.  With repeats, let a and b be the shares of either text's shingles that the other
     lacks.  Their similarity is at most the mean of (1 - a) / (1 + a) and (1 - b) / (1 + b), so linked
     texts differ in no more than (1 - threshold) / threshold times the larger one's shingles.  Those
-    bounds of the ``final`` pass lose no link.  Before it, bits that are expected to cancel out count too."""
-    differ = np.bitwise_count(one[:, None] ^ other).sum(axis=2, dtype=np.int64)
+    bounds lose no link; the second is for the ``final`` pass alone."""
+    width = PARITIES // 64
+    differ = np.bitwise_count(one[:, None, :width] ^ other[:, :width]).sum(axis=2, dtype=np.int64)
+    if final:  # shingles that cancel out in one table seldom do in the other
+        differ = np.maximum(differ, np.bitwise_count(one[:, None, width:] ^ other[:, width:]).sum(axis=2, dtype=np.int64))
     (size, repeats), (other_size, other_repeats) = sizes[:, :, None], other_sizes
     both = size + other_size
     most = both * ((1 - threshold) / (1 + threshold)) + 1e-6
     if final:
         most = np.where(repeats + other_repeats > 0, np.maximum(size, other_size) * ((1 - threshold) / threshold) + 1e-6, most)
-    else:
-        most = (1 - np.exp(most * (-2 / PARITIES))) * (PARITIES / 2)
     return np.where(differ <= most, differ / np.maximum(both, 1), np.inf)
 
 
