@@ -2,7 +2,7 @@
 
     python -m chatlens live --root /shared/chat \\
         --source kafka --option kafka.bootstrap.servers=broker:9092 --option subscribe=chat \\
-        --rocksdb --archive-by-day --files-per-trigger 8 [--decode-once]
+        --rocksdb --archive-by-day --files-per-trigger 8 [--no-decode-once]
     python -m chatlens batch --messages /shared/chat/archive/messages --serving-root /shared/chat/serving
     python -m chatlens batch-archive --root /shared/chat
     python -m chatlens query top_words --tables /data/tables --out /data/out/top_words
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     p_live.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
     p_live.add_argument("--archive-by-day", action="store_true", help="lay the archive out by event day")
     p_live.add_argument("--files-per-trigger", type=int, help="bound on files each trigger adds to a serving table")
-    p_live.add_argument("--decode-once", action="store_true",
+    p_live.add_argument("--decode-once", action=argparse.BooleanOptionalAction, default=True,
                         help="read and decode the topic once; aggregates stream from the message archive")
 
     p_batch = sub.add_parser("batch", help="rank archived messages into the batch serving tables")
