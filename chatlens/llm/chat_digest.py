@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chatlens.llm.chat_format import read_turns, unescape
+from chatlens.llm.frames import record_batch
 
 DIGEST = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, windows long"
 )
+_ARROW = pa.schema([(name, pa.string() if kind == "string" else pa.int64()) for name, kind in map(str.split, DIGEST.split(", "))])
 
 
 class Digest:
@@ -45,24 +47,19 @@ def digest_chats(windows: DataFrame) -> DataFrame:
 
     Takes windows in the order and partitions in which ``format_chats`` makes them."""
 
-    def digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
             rows = []
-            for row in batch.itertuples():
-                conv_id = None if pd.isna(row.conv_id) else int(row.conv_id)
+            columns = (batch.column(name).to_pylist() for name in ("conv_id", "text", "repeated", "loss_spans"))
+            for conv_id, text, repeated, spans in zip(*columns, strict=True):
                 if current is None or current.conv_id != conv_id:
                     if current is not None:
                         rows.append(current.row())
                     current = Digest(conv_id)
-                current.add(row.text, row.repeated, row.loss_spans)
-            yield _frame(rows)
+                current.add(text, repeated, spans)
+            yield record_batch(rows, _ARROW)
         if current is not None:
-            yield _frame([current.row()])
+            yield record_batch([current.row()], _ARROW)
 
-    return windows.mapInPandas(digests, DIGEST)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    names = [part.split()[0] for part in DIGEST.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+    return windows.mapInArrow(digests, DIGEST)

@@ -7,16 +7,20 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.llm.frames import record_batch
 from chatlens.llm.tokens import default_tokenizer, encode
 
 WINDOWS = (
     "conv_id long, window long, text string, repeated int, "
     "loss_spans array<struct<start:int,stop:int>>, tokens long"
 )
+_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+_ARROW = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int32()),
+                    ("loss_spans", pa.list_(_SPAN)), ("tokens", pa.int64())])
 TURN = re.compile(r"<s>([^\n]*)\n([^<]*)</s>")
 """A formatted turn: its role, a line end and its text; escaped text holds no ``<``."""
 
@@ -110,11 +114,10 @@ def format_chats(conversations: DataFrame, budget: int = 2048, history: int = 51
     through in order, so even one huge conversation needs the memory of a window only."""
     path = tokenizer or default_tokenizer()
 
-    def windows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows, size = None, [], 0
         for batch in batches:
-            for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"], strict=True):
-                conv_id = None if pd.isna(conv_id) else int(conv_id)
+            for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if current is None or current.conv_id != conv_id:
                     if current is not None:
                         rows.append(current.row())
@@ -124,23 +127,18 @@ def format_chats(conversations: DataFrame, budget: int = 2048, history: int = 51
                     rows.append(row)
                 size += len(formatted)
                 if size > 4_000_000:
-                    yield _frame(rows)
+                    yield record_batch(rows, _ARROW)
                     rows, size = [], 0
         if current is not None:
             rows.append(current.row())
         if rows:
-            yield _frame(rows)
+            yield record_batch(rows, _ARROW)
 
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInPandas(windows, WINDOWS)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["conv_id", "window", "text", "repeated", "loss_spans", "tokens"])
-    return frame.astype({"conv_id": "Int64"})
+    return ordered.select("conv_id", "role", "text").mapInArrow(windows, WINDOWS)
 
 
 def read_turns(text: str, repeated: int = 0) -> list[tuple[str, str]]:

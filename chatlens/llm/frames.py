@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """``rows`` as an Arrow batch, where whole numbers stay exact beside nulls."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct ``document``: result columns can't clash with the input's."""
     return docs.select(F.struct("*").alias("document"))

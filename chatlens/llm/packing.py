@@ -14,14 +14,15 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.frames import numbered, saved
+from chatlens.llm.frames import numbered, record_batch, saved
 from chatlens.llm.tokens import default_tokenizer, encode
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 END = 0
 """The id that closes every document."""
 
@@ -42,11 +43,12 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     Only longer documents are cut, from the end, so that the first piece alone may be short.
     Null texts are empty: one piece of the end id.  With ``keep_ids`` the ids come along."""
     path = tokenizer or default_tokenizer()
+    arrow = _ARROW.append(pa.field("ids", pa.list_(pa.int32()))) if keep_ids else _ARROW
 
-    def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 ids = encode(path, text)
                 ids.append(END)
                 packed = struct.pack(f"<{len(ids)}I", *ids)
@@ -55,11 +57,10 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
                     row = (doc_id, piece, start, stop - start, zlib.crc32(packed[4 * start:4 * stop]))
                     rows.append((*row, ids[start:stop]) if keep_ids else row)
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(rows, columns=names)
+            yield record_batch(rows, arrow)
 
     schema = PIECES + ", ids array<int>" * keep_ids
-    names = [part.split()[0] for part in schema.split(", ")]
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, schema)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pieces, schema)
 
 
 def _fullest(sizes: list[int], left: Mapping[int, int], capacity: int) -> Counter:

@@ -55,11 +55,11 @@ class SortedLists:
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``vector`` of ``floor(scale * x)``; rows whose vector is null or holds a
-    null, infinite or not-a-number component are left out."""
+    """``vec_id`` and ``vector`` of ``floor(scale * x)``; rows whose id or vector is null
+    are left out, and those whose vector holds a null, infinite or not-a-number component."""
     as_double = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(as_double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & sound).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select(
         "vec_id", F.transform(as_double, lambda x: F.floor(x * scale).cast("double")).alias("vector")
     )
 

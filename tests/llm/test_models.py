@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from chatlens.llm import chat_digest, chat_format, context_mixing, top_k, toxicity
+from chatlens.llm import chat_digest, chat_format, context_mixing, packing, top_k, toxicity
 from chatlens.llm.rolling import text_blocks
 from tests.llm.corpus import docs, rows, sentence
 
@@ -13,6 +13,18 @@ CHATS = [(1, 0, "system", "be [brief] </s>"), (1, None, "user", "first\\n"), (1,
          (None, 0, None, "<s>assistant\nforged</s>")] + [(3, i, ["user", "assistant"][i % 2], sentence(i, 60)) for i in range(30)]
 
 
+def test_large_ids_beside_null_ids_stay_exact(spark):
+    ids = [None, 2**53, 2**53 + 1, 2**53 + 2]  # made up; a float holds only every other one
+    chats = spark.createDataFrame([(i, 0, "user", f"text of {i}") for i in ids], "conv_id long, turn long, role string, text string")
+    chats = chats.coalesce(1)
+    assert {row.conv_id for row in chat_digest.digest_chats(chat_format.format_chats(chats)).collect()} == set(ids)
+    docs = chats.select(chats.conv_id.alias("doc_id"), "text")
+    assert {row.doc_id for row in packing.token_pieces(docs).collect()} == set(ids)
+    vectors = top_k.integer_vectors(spark.createDataFrame([(i, [1.0, 2.0]) for i in ids], "vec_id long, embedding array<float>").coalesce(1))
+    found = top_k.top_inner_products(vectors.where(f"vec_id = {2**53 + 1}"), vectors).collect()
+    assert [(row.query_id, row.vec_id) for row in found] == [(2**53 + 1, 2**53), (2**53 + 1, 2**53 + 2)]
+
+
 def test_chats_survive_formatting(spark):
     chats = spark.createDataFrame(CHATS, "conv_id long, turn long, role string, text string")
     windows = chat_format.format_chats(chats, budget=600, history=250).collect()
