@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.session import checkpoint_root
+from chatlens.session import checkpoint_root, job_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -20,6 +20,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table to the shared checkpoint folder and read again.
+
+    For loops: unlike a checkpoint, the table brings no constraints of the plan that made it, which
+    would double from turn to turn, and Spark knows its size when it chooses a join."""
+    path = job_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """``rows`` as an Arrow batch, where whole numbers stay exact beside nulls."""
     columns = zip(*rows, strict=True) if rows else [()] * len(schema)

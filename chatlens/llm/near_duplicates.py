@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.frames import saved
+from chatlens.llm.frames import stored
 from chatlens.llm.repeated_passages import whole_buckets
 from chatlens.llm.rolling import Block, mix, text_blocks, words
 
@@ -178,14 +178,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Each node takes the least label among itself and its neighbours, then that label's label,
     until nothing changes; paths halve, so that this takes few rounds."""
-    edges = saved(links.select("one", "other").union(links.select("other", "one")).distinct())
-    labels = saved(edges.groupBy(F.col("one").alias("node")).agg(F.least("node", F.min("other")).alias("cluster")))
+    edges = stored(links.select("one", "other").union(links.select("other", "one")).distinct())
+    labels = stored(edges.groupBy(F.col("one").alias("node")).agg(F.least("node", F.min("other")).alias("cluster")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "other"), "other").groupBy(F.col("one").alias("node")).agg(F.min("cluster").alias("near"))
         jump = labels.select(F.col("node").alias("cluster"), F.col("cluster").alias("next"))
         new = labels.join(near, "node").join(jump, "cluster").select(
             "node", F.least("near", "next").alias("cluster"), (F.least("near", "next") < F.col("cluster")).alias("moved"))
-        new = saved(new)
+        new = stored(new)
         moved = new.where("moved").limit(1).count()
         labels = new.select("node", "cluster")
         if not moved:
@@ -205,24 +205,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and no link between clusters is passed over.
 
     Documents without words, null ones too, stand alone.  Repeated ``doc_id`` rows count once."""
-    every = saved(sketches(docs))
+    every = stored(sketches(docs))
     classes = every.groupBy("content").agg(F.min("doc_id").alias("node"))
     heads = every.join(classes, (every.content == classes.content) & (every.doc_id == classes.node), "left_semi").dropDuplicates(["doc_id"])
     banded = heads.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
     centres = banded.groupBy("band", "key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    mates = saved(banded.join(centres, ["band", "key"]))
+    mates = stored(banded.join(centres, ["band", "key"]))
     wanted = mates.select(F.col("node").alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
-    pairs = saved(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
-    links = saved(_verified(pairs, texts, threshold))
+    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
+    pairs = stored(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
+    links = stored(_verified(pairs, texts, threshold))
     clusters, signs = components(links), None
     for search in range(SEARCHES + 1):
         mates = _still_apart(mates, clusters)
         if signs is None:
-            signs = saved(parities(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
+            signs = stored(parities(texts.join(mates.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
         found = _likeliest(mates, signs, threshold, search) if search < SEARCHES else _everywhere(mates, signs, threshold)
-        found = saved(found.distinct().join(pairs, ["one", "other"], "left_anti"))
-        new = saved(_verified(found, texts, threshold))
+        found = stored(found.distinct().join(pairs, ["one", "other"], "left_anti"))
+        new = stored(_verified(found, texts, threshold))
         pairs = pairs.unionByName(found)
         if not new.isEmpty():
             links = links.unionByName(new)
@@ -242,7 +242,7 @@ def _still_apart(mates: DataFrame, clusters: DataFrame) -> DataFrame:
         F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("members"),
         F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("too")).where("a < b")
     mixed = mixed.groupBy("members", "same", "too").agg(F.min(F.struct("band", "key")).alias("bucket"))
-    return saved(mates.join(mixed.select("bucket.*", "members"), ["band", "key"]))
+    return stored(mates.join(mixed.select("bucket.*", "members"), ["band", "key"]))
 
 
 def _block(salt: int) -> Column:
@@ -260,12 +260,20 @@ def _likeliest(mates: DataFrame, signs: DataFrame, threshold: float, search: int
 
 
 def _everywhere(mates: DataFrame, signs: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of members of different clusters that can be linked; every two blocks of a bucket
-    meet in one place."""
+    """All pairs of members of different clusters that can be linked, each once; every two blocks of
+    a bucket meet in one place."""
+    mates = mates.withColumn("bucket", F.xxhash64("band", "key"))
+    signs = signs.join(mates.groupBy("node").agg(F.collect_set("bucket").alias("buckets")), "node")
     rows = mates.withColumn("block", _block(0)).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.ceil(F.col("members") / BLOCK).cast("int") - 1)))
-    seed = F.xxhash64("band", "key", F.least("block", "with"), F.greatest("block", "with"))
-    return _compared(rows.select("node", "cluster", "block", seed.alias("seed")).join(signs, "node"), threshold, True)
+    seed = F.xxhash64("bucket", F.least("block", "with"), F.greatest("block", "with"))
+    return _compared(rows.select("node", "cluster", "block", "bucket", seed.alias("seed")).join(signs, "node"), threshold, True)
+
+
+def _met_before(bucket: int, buckets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether rows ``one`` and ``other`` also share a bucket of a lower number than ``bucket``."""
+    lower = {i: set(buckets[i][buckets[i] < bucket].tolist()) for i in np.unique(np.concatenate([one, other])).tolist()}
+    return np.array([not lower[i].isdisjoint(lower[j]) for i, j in zip(one.tolist(), other.tolist(), strict=True)], bool)
 
 
 def _compared(rows: DataFrame, threshold: float, final: bool) -> DataFrame:
@@ -278,6 +286,9 @@ def _compared(rows: DataFrame, threshold: float, final: bool) -> DataFrame:
             sizes = np.stack([table["size"].to_numpy(), table["repeats"].to_numpy()])
             bits = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint64).reshape(len(table), -1)
             edges = [0, *(np.flatnonzero(np.diff(seeds)) + 1), len(seeds)]
+            if final:
+                bucket, lists = table["bucket"].to_numpy(), table["buckets"].combine_chunks()
+                buckets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
             pairs = [np.empty((0, 2), np.int64)]
             for low, high in zip(edges, edges[1:], strict=False):
                 own = np.arange(low, high)
@@ -289,6 +300,8 @@ def _compared(rows: DataFrame, threshold: float, final: bool) -> DataFrame:
                     near[cluster[one][:, None] == cluster[others]] = np.inf
                     if final:
                         i, j = np.nonzero(near < np.inf)
+                        new = ~_met_before(bucket[low], buckets, one[i], others[j])
+                        i, j = i[new], j[new]
                     else:
                         i, j = np.arange(len(one)), near.argmin(axis=1)
                         i, j = i[near[i, j] < np.inf], j[near[i, j] < np.inf]
