@@ -192,6 +192,16 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def joined_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """``clusters`` (``node``, ``cluster``) after further ``links``; a node they don't hold stood alone.
+
+    Only the clusters that links touch are walked through again, not their members."""
+    ends = links.join(clusters.toDF("one", "a"), "one", "left").join(clusters.toDF("other", "b"), "other", "left")
+    merged = components(ends.select(F.coalesce("a", "one").alias("one"), F.coalesce("b", "other").alias("other")))
+    held = clusters.join(merged.toDF("cluster", "least"), "cluster", "left").select("node", F.coalesce("least", "cluster").alias("cluster"))
+    return stored(held.unionByName(merged.join(clusters, "node", "left_anti")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``cluster`` (its least ``doc_id``) for every document.
 
@@ -214,8 +224,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     wanted = mates.select(F.col("node").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     pairs = stored(mates.where("node > centre").select(F.col("centre").alias("one"), F.col("node").alias("other")).distinct())
-    links = stored(_verified(pairs, texts, threshold))
-    clusters, signs = components(links), None
+    clusters, signs = components(stored(_verified(pairs, texts, threshold))), None
     for search in range(SEARCHES + 1):
         mates = _still_apart(mates, clusters)
         if signs is None:
@@ -225,8 +234,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         new = stored(_verified(found, texts, threshold))
         pairs = pairs.unionByName(found)
         if not new.isEmpty():
-            links = links.unionByName(new)
-            clusters = components(links)
+            clusters = joined_clusters(clusters, new)
 
     members = every.select("doc_id", "content").distinct().join(classes, "content")
     members = members.join(clusters, "node", "left").select("doc_id", F.coalesce("cluster", "node").alias("cluster"))

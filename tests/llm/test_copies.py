@@ -83,6 +83,15 @@ def test_split_buckets_compare_all_their_members(spark, monkeypatch):
     assert found == dict(enumerate(cluster)) and 1 < len(set(cluster)) < 60
 
 
+def test_further_links_join_clusters(spark):
+    links = lambda *pairs: spark.createDataFrame(pairs, "one long, other long")
+    first = [(1, 2), (2, 3), (5, 6), (8, 9)]
+    more = [(3, 6), (4, 9), (20, 21), (1, 5), (4, 9)]
+    found = near_duplicates.joined_clusters(near_duplicates.components(links(*first)), links(*more))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, near_duplicates.components(links(*first, *more)).collect()))
+    assert {row.node: row.cluster for row in found.collect()} == {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, 4: 4, 8: 4, 9: 4, 20: 20, 21: 20}
+
+
 def match_brute_force(spark, every, length=200):
     texts = [(row[1] or "").encode() for row in every]
     starts = Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
