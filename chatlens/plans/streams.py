@@ -21,8 +21,8 @@ from chatlens.plans import batch, repair
 from chatlens.plans.queries import LIVE_CHANNELS, LIVE_GAME_ID, LIVE_LANGUAGE, channel_selection, rankings_report
 from chatlens.session import job_folder, use_utc
 from chatlens.sources import archive, quarantine, serving, wire
-from chatlens.sources.tables import stream_path, table_path
-from chatlens.streaming import engagement, live, resends
+from chatlens.sources.tables import read_table, stream_path, table_path
+from chatlens.streaming import engagement, history, live, resends
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -253,3 +253,13 @@ def live_engagement(spark: SparkSession, root: str) -> DataFrame:
     live.await_all(engagement.start_inputs(topic_stream(spark, root), sample_stream(spark, root), cfg))
     engagement.start_engagement(spark, cfg).awaitTermination()
     return engagement.read_engagement(spark, cfg)
+
+
+def live_totals_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Word and user totals that start from the week before and are kept current from the topic."""
+    cfg = job_config(spark, "live_totals_with_history")
+    use_utc(spark)
+    replay = wire.read_wire_stream(spark, table_path(root, "chat_wire_week"), "parquet")
+    week = read_table(spark, root, "chat_wire_week")
+    live.await_all(history.start_totals(spark, week, replay, topic_stream(spark, root), cfg))
+    return history.read_totals(spark, cfg)
