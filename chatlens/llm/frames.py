@@ -24,7 +24,7 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written as a Parquet table to the shared checkpoint folder and read again.
 
     For loops: unlike a checkpoint, the table brings no constraints of the plan that made it, which
-    would double from turn to turn, and Spark knows its size when it chooses a join."""
+    can pile up from turn to turn, and Spark knows its size when it chooses a join."""
     path = job_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
