@@ -63,10 +63,11 @@ def finished_writes(spark: SparkSession, path: str) -> list[int]:
 
 
 def newest_writes(rows: DataFrame, finished: list[int], key: str) -> DataFrame:
-    """Rows of a table whose writes replace each other by ``key``: each value's newest finished write."""
+    """Rows of a table whose writes replace each other by ``key``, which has few values: each value's
+    newest finished write."""
     rows = rows.where(F.col(WRITE).isin(finished))
     newest = rows.groupBy(key).agg(F.max(WRITE).alias(WRITE))
-    return rows.join(newest, [key, WRITE], "left_semi")
+    return rows.join(F.broadcast(newest), [key, WRITE], "left_semi")
 
 
 def newest_base(spark: SparkSession, path: str) -> int:
@@ -127,8 +128,10 @@ def attempt_path(root: str, epoch: int) -> str:
 
 
 def latest_attempts(rows: DataFrame) -> DataFrame:
-    """Rows of the newest attempt at each micro-batch (``batch`` is kept)."""
+    """Rows of the newest attempt at each micro-batch (``batch`` is kept).
+
+    The list of attempts is sent to the rows: dealt out by batch, all rows of one would meet in one task."""
     if ATTEMPT not in rows.columns:
         return rows
     latest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return rows.join(latest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+    return rows.join(F.broadcast(latest), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
