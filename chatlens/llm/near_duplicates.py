@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.frames import stored
 from chatlens.llm.repeated_passages import whole_buckets
 from chatlens.llm.rolling import Block, mix, text_blocks, words
+from chatlens.session import stored
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6

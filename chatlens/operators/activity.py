@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.operators.rankings import top_k_per_group
-from chatlens.session import kept
+from chatlens.session import stored
 
 
 def channel_summary(messages: DataFrame) -> DataFrame:
@@ -131,37 +131,36 @@ def channel_chatter_overlap(messages: DataFrame, min_shared: int = 20) -> DataFr
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    edges = messages.select("channel", "author").dropna().distinct()
+    edges = stored(messages.select("channel", "author").dropna().distinct())
+    # Numbers stand for names from here on: pairs by the million are compared and counted much faster.
+    number = F.monotonically_increasing_id()
     sizes = edges.groupBy("channel").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= F.lit(min_shared))
-    reach = edges.groupBy("author").agg(F.count(F.lit(1)).alias("reach"))
-    edges = kept(edges.join(sizes.select("channel"), "channel", "left_semi").join(reach, "author"))
-    apart = top_k_per_group(edges, ["channel"], [F.desc("reach"), F.asc("author")], min_shared - 1).select("channel", "author")
-    rest = edges.select("channel", "author").join(apart, ["channel", "author"], "left_anti")
-    a, b = rest.alias("a"), rest.alias("b")
-    pairs = kept(
-        a.join(b, (F.col("a.author") == F.col("b.author")) & (F.col("a.channel") < F.col("b.channel")))
-        .groupBy(F.col("a.channel").alias("channel_a"), F.col("b.channel").alias("channel_b"))
-        .agg(F.count(F.lit(1)).alias("found"))
-    )
-    names = apart.groupBy("channel").agg(F.collect_list("author").alias("names"))
-    of = lambda side: names.select(F.col("channel").alias(f"channel_{side}"), F.col("names").alias(f"names_{side}"))
-    none = F.array().cast("array<string>")
-    looked_up = pairs.join(of("a"), "channel_a", "left").join(of("b"), "channel_b", "left").select(
-        "channel_a", "channel_b", F.coalesce("names_a", none).alias("names_a"), F.coalesce("names_b", none).alias("names_b"))
-    looked_up = looked_up.select("channel_a", "channel_b", F.explode(F.concat(
-        F.transform("names_a", lambda x: F.struct(F.col("channel_b").alias("channel"), x.alias("author"))),
-        F.transform(F.array_except("names_b", "names_a"), lambda x: F.struct(F.col("channel_a").alias("channel"), x.alias("author"))),
-    )).alias("at")).select("channel_a", "channel_b", "at.*")
-    more = looked_up.join(edges.select("channel", "author"), ["channel", "author"], "left_semi").groupBy("channel_a", "channel_b").agg(
-        F.count(F.lit(1)).alias("more"))
-    size_of = lambda side: sizes.select(F.col("channel").alias(f"channel_{side}"), F.col("size").alias(f"size_{side}"))
+    sizes = stored(sizes.withColumn("c", number))
+    reach = stored(edges.groupBy("author").agg(F.count(F.lit(1)).alias("reach")).where("reach > 1").withColumn("u", number))
+    links = stored(edges.join(sizes, "channel").join(reach, "author").select("c", "u", "reach"))
+    apart = top_k_per_group(links, ["c"], [F.desc("reach"), F.asc("u")], min_shared - 1).select("c", "u")
+    rest = links.select("c", "u").join(apart, ["c", "u"], "left_anti")
+    a, b = rest.select("u", F.col("c").alias("a")), rest.select("u", F.col("c").alias("b"))
+    pairs = stored(a.join(b, "u").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("found")))
+    names = apart.groupBy("c").agg(F.collect_list("u").alias("us"))
+    of = lambda side: names.select(F.col("c").alias(side), F.col("us").alias(f"us_{side}"))
+    none = F.array().cast("array<bigint>")
+    looked_up = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", F.coalesce("us_a", none).alias("us_a"), F.coalesce("us_b", none).alias("us_b"))
+    looked_up = looked_up.select("a", "b", F.explode(F.concat(
+        F.transform("us_a", lambda u: F.struct(F.col("b").alias("c"), u.alias("u"))),
+        F.transform(F.array_except("us_b", "us_a"), lambda u: F.struct(F.col("a").alias("c"), u.alias("u"))),
+    )).alias("at")).select("a", "b", "at.*")
+    more = looked_up.join(links.select("c", "u"), ["c", "u"], "left_semi").groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
+    side = lambda name: sizes.select(F.col("c").alias(name), F.struct("channel", "size").alias(f"of_{name}"))
     shared = F.col("shared")
     return (
-        pairs.join(more, ["channel_a", "channel_b"], "left")
+        pairs.join(more, ["a", "b"], "left")
         .withColumn("shared", F.col("found") + F.coalesce("more", F.lit(0)))
         .where(shared >= F.lit(min_shared))
-        .join(size_of("a"), "channel_a").join(size_of("b"), "channel_b")
-        .select("channel_a", "channel_b", "shared", (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
+        .join(side("a"), "a").join(side("b"), "b")
+        .select(F.least("of_a.channel", "of_b.channel").alias("channel_a"), F.greatest("of_a.channel", "of_b.channel").alias("channel_b"),
+                "shared", (shared / (F.col("of_a.size") + F.col("of_b.size") - shared)).alias("jaccard"))
     )
 
 
