@@ -58,18 +58,22 @@ def windowed_counts(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORD
     message gives one empty word).  Every resulting row emits up to three typed
     facts: on the first word, the message's words for its minute (``rate``) and
     one message for its author's 5-minute window (``user``); on every kept
-    word, one occurrence for the word's 5-minute window (``word``).  One
-    partially-aggregated shuffle sums them: ``kind, channel, key, start, value``.
+    word, one occurrence for the word's 5-minute window (``word``).  They are
+    summed as ``kind, channel, key, start, value``.  Messages are first brought
+    together by channel and 5-minute window, so each task sums whole windows and
+    its memory follows its share of the shuffle, not the size of an input split.
     The message text is scanned and cleaned once instead of once per ranking,
     and everything stays in generated code (no per-element lambdas).
     """
-    clean = msg.normalize_messages(messages).where(F.col("timestamp").isNotNull())
+    five = window_start(F.col("timestamp"), 300)
+    together = messages.where(F.col("timestamp").isNotNull()).withColumn("five", five).repartition("channel", "five")
+    clean = msg.normalize_messages(together)
     rows = clean.select(
         "channel",
         "author",
         "word_count",
         window_start(F.col("timestamp"), 60).alias("minute"),
-        window_start(F.col("timestamp"), 300).alias("five"),
+        "five",
         F.posexplode(F.split(F.coalesce(F.col("content"), F.lit("")), " ")).alias("pos", "word"),
     )
     first = F.col("pos") == F.lit(0)
@@ -79,8 +83,9 @@ def windowed_counts(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORD
         F.when(first, _fact("user", F.col("author"), F.col("five"), F.lit(1))),
         F.when(kept, _fact("word", F.col("word"), F.col("five"), F.lit(1))),
     )
-    exploded = rows.select("channel", F.explode(facts).alias("f")).where(F.col("f").isNotNull())
-    return exploded.groupBy("f.kind", "channel", "f.key", "f.start").agg(F.sum("f.value").alias("value"))
+    exploded = rows.select("channel", "five", F.explode(facts).alias("f")).where(F.col("f").isNotNull())
+    sums = exploded.groupBy("channel", "five", "f.kind", "f.key", "f.start").agg(F.sum("f.value").alias("value"))
+    return sums.select("kind", "channel", "key", "start", "value")
 
 
 def rank_messages(messages: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> Rankings:
