@@ -91,7 +91,8 @@ def read_archive(
     if not finished:
         return rows
     fixed = layout.newest_writes(in_range(spark.read.schema(schema).parquet(path + CORRECTIONS)), finished, start)
-    return rows.join(fixed.select(start).distinct(), start, "left_anti").select(columns).unionByName(fixed.select(columns))
+    # Windows of time are few, and each may hold a large part of the rows.
+    return rows.join(F.broadcast(fixed.select(start).distinct()), start, "left_anti").select(columns).unionByName(fixed.select(columns))
 
 
 def correct_archive(windows: DataFrame, path: str) -> None:
