@@ -24,9 +24,14 @@ STOP = 255
 """Closes every text; no UTF-8 text holds this byte."""
 END_TOKEN = 1
 CACHE_BITS = 20
+COUNTED = "kind int, key long, count long"
+SMALL, LARGE = 1 << 18, 1 << 22
+"""Bytes of text for which wide arrays are held at once, and of the texts that are mixed side by side."""
 STEP = 4
 """Bytes of a text after which its weights change."""
 RATE = 0.006
+ONE, BOUND, TURN = np.float32(1), np.float32(15), np.float32(0.2)
+"""One, the largest log-odds of a mix, and the largest change of a weight."""
 TUNING = 16
 """One in so many training texts is kept from the first counts, to learn the first weights on."""
 
@@ -107,20 +112,53 @@ def contexts(block: Block) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """``kind``, ``key``, ``count`` over all texts: kind -1 counts tokens, kind k the bytes that
     follow each slot of the k-th predictor."""
+    return token_counts(docs).union(slot_counts(docs))
 
+
+def token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {kind: [] for kind in range(-1, len(SLOT_BITS))}
+        held = []
         for number, block in enumerate(text_blocks(batches), 1):
-            symbols, _, slots = contexts(plain(block))
-            for kind, slot in enumerate(slots):
-                held[kind].append(_runs(np.sort(slot * 256 + symbols)))
             tokens = np.append(words(block).hashes, np.full(len(block.rows), END_TOKEN, np.uint64))
-            held[-1].append(_runs(np.sort(tokens.view(np.int64))))
+            held.append(_runs(np.sort(tokens.view(np.int64))))
             if number % 16 == 0:
-                yield from (_merged(kind, held[kind]) for kind in held)
-        yield from (_merged(kind, held[kind]) for kind in held if held[kind])
+                yield _counted(-1, *_merged(held))
+        if held:
+            yield _counted(-1, *_merged(held))
+
+    return docs.select("text").mapInArrow(count, COUNTED).groupBy("kind", "key").agg(F.sum("count").alias("count"))
+
 
-    return docs.select("text").mapInArrow(count, "kind int, key long, count long").groupBy("kind", "key").agg(F.sum("count").alias("count"))
+def slot_counts(docs: DataFrame) -> DataFrame:
+    """Bytes after each slot.  Tasks send their counts as one row for every 256 slots, not one for every
+    slot and byte, and these rows are added up one span of slots after the other."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list] = [[] for _ in SLOT_BITS]
+        for number, block in enumerate(text_blocks(batches), 1):
+            symbols, _, slots = contexts(plain(block))
+            for runs, slot in zip(held, slots, strict=True):
+                runs.append(_runs(np.sort((slot << 8 | symbols).astype(np.int32))))
+            if number % 16 == 0:
+                yield from (_by_span(kind, *_merged(runs)) for kind, runs in enumerate(held))
+        yield from (_by_span(kind, *_merged(runs)) for kind, runs in enumerate(held) if runs)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sums = None, np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for kind, span, keys, counts in zip(
+                    batch["kind"].to_pylist(), batch["span"].to_pylist(), batch["keys"], batch["counts"], strict=True):
+                if now != (kind, span):
+                    if now:
+                        yield _span_sums(*now, sums)
+                    now = kind, span
+                    sums[:] = 0
+                sums[np.frombuffer(keys.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
+        if now:
+            yield _span_sums(*now, sums)
+
+    sent = docs.select("text").mapInArrow(count, "kind int, span int, keys binary, counts binary")
+    return sent.repartition("kind", "span").sortWithinPartitions("kind", "span").mapInArrow(add, COUNTED)
 
 
 def _runs(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -129,15 +167,33 @@ def _runs(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarra
     return keys[heads], np.diff(np.append(heads, len(keys))) if counts is None else np.add.reduceat(counts, heads)
 
 
-def _merged(kind: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(part) for part in zip(*held, strict=True))
     held.clear()
     order = np.argsort(keys, kind="stable")
-    keys, counts = _runs(keys[order], counts[order])
+    return _runs(keys[order], counts[order])
+
+
+def _counted(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)), pa.array(counts)], names=["kind", "key", "count"])
 
 
+def _by_span(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts as one row for each 2^16 possible keys."""
+    spans, sizes = _runs(keys >> 16)
+    ends = np.append(0, np.cumsum(sizes))
+    packed = [pa.Array.from_buffers(pa.binary(), len(spans), [None, pa.py_buffer((ends * part.itemsize).astype(np.int32)), pa.py_buffer(part)])
+              for part in (keys.astype(np.uint16), counts.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(spans), kind, np.int32)), pa.array(spans.astype(np.int32)), *packed], names=["kind", "span", "keys", "counts"])
+
+
+def _span_sums(kind: int, span: int, sums: np.ndarray) -> pa.RecordBatch:
+    keys = np.flatnonzero(sums)
+    return _counted(kind, keys + (span << 16), sums[keys])
+
+
 class Model(NamedTuple):
     """Log-odds of each decision in each slot, how well known a word is, frequent tokens, and the
     weights of each predictor and level that a text starts with."""
@@ -192,9 +248,48 @@ def fit(counts: DataFrame) -> Model:
     return Model(code, odds, levels, tokens.view(np.uint64), logs)
 
 
+def outcomes(symbols: np.ndarray, slots: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For each predictor, the log-odds of what was decided for some bytes; and the decisions per byte."""
+    code, lengths = model.code, model.code.length[symbols]
+    path = np.repeat(code.at[symbols] - np.cumsum(lengths) + lengths, lengths)
+    path += np.arange(len(path))
+    node, sign = code.nodes[path], code.signs[path]
+    free, odds = np.flatnonzero(node >= DECISIONS), np.empty((len(slots), len(path)), np.float32)
+    for x, table, slot in zip(odds, model.odds, slots, strict=True):
+        at = np.repeat(slot.astype(np.int64) * DECISIONS, lengths)
+        at[free] = len(table) - 256
+        at += node
+        np.multiply(table[at], sign, out=x)
+    return odds, lengths
+
+
+class Texts(NamedTuple):
+    """The bytes and stops of whole texts, one text after the other, and their slots for each predictor."""
+
+    symbols: np.ndarray
+    slots: list[np.ndarray]
+    levels: np.ndarray
+    sizes: np.ndarray
+
+
+def with_contexts(block: Block, model: Model) -> Texts:
+    """The texts of a large block, prepared in small ones: what is kept is compact, the way to it is not."""
+    count = len(block.data) + len(block.rows)
+    symbols, levels = np.empty(count, np.uint8), np.empty(count, np.int8)
+    slots, sizes, end = [np.empty(count, np.uint16 if bits <= 16 else np.uint32) for bits in SLOT_BITS], [], 0
+    for part in text_blocks([block.rows], limit=SMALL):
+        data, text, found = contexts(plain(part))
+        here, end = slice(end, end + len(data)), end + len(data)
+        symbols[here], levels[here] = data, model.levels[found[-1]]
+        for held, slot in zip(slots, found, strict=True):
+            held[here] = slot
+        sizes.append(np.bincount(text))
+    return Texts(symbols[:end], [held[:end] for held in slots], levels[:end], np.concatenate(sizes))
+
+
 class Decisions(NamedTuple):
-    """All decisions of a block in the order in which they are mixed: by stretch of ``STEP`` bytes,
-    then by text and level.  Those of one stretch, text and level are a run and share weights."""
+    """Decisions in the order in which they are mixed: by stretch of ``STEP`` bytes, then by text and
+    level.  Those of one stretch, text and level are a run and share weights."""
 
     odds: np.ndarray
     """For each predictor, the log-odds of what was decided."""
@@ -205,25 +300,29 @@ class Decisions(NamedTuple):
     """The first run of each stretch, and the number of runs."""
 
 
-def decisions(block: Block, model: Model) -> Decisions:
-    symbols, text, slots = contexts(plain(block))
-    code, sizes = model.code, np.bincount(text)
-    steps = (np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // STEP
-    keys = (steps * len(sizes) + text) * LEVELS + model.levels[slots[-1]]
-    order = np.argsort(keys, kind="stable")
-    keys, symbols = keys[order], symbols[order]
-    lengths = code.length[symbols]
-    ends = np.cumsum(lengths)
-    byte = np.repeat(np.arange(len(keys)), lengths)
-    path = np.arange(len(byte)) + (code.at[symbols] - ends + lengths)[byte]
-    node, sign = code.nodes[path], code.signs[path]
-    near, odds = node < DECISIONS, np.empty((len(slots), len(byte)), np.float32)
-    for x, table, slot in zip(odds, model.odds, slots, strict=True):
-        x[:] = table[np.where(near, (slot[order] * DECISIONS)[byte] + node, len(table) - 256 + node)]
-        x *= sign
-    heads = np.flatnonzero(np.diff(keys, prepend=-1))
-    step, groups = np.divmod(keys[heads], len(sizes) * LEVELS)
-    return Decisions(odds, np.append((ends - lengths)[heads], len(byte)), groups, np.append(np.flatnonzero(np.diff(step, prepend=-1)), len(heads)))
+def decisions(texts: Texts, model: Model) -> Iterator[Decisions]:
+    """All decisions of some texts, a few stretches of every text at a time."""
+    order = np.argsort(-texts.sizes, kind="stable")
+    sizes, starts = texts.sizes[order], (np.cumsum(texts.sizes) - texts.sizes)[order]
+    done, inside = 0, np.arange(STEP, dtype=np.int8)
+    while count := int(np.searchsorted(-sizes, -done)):  # the texts that go on
+        ends = np.arange(done, done + max(1, SMALL // (count * STEP)) * STEP, STEP)[:, None]
+        left = (sizes[:count] - ends).ravel()
+        first = (starts[:count] + ends).ravel()
+        near = np.minimum(first[:, None] + inside, len(texts.levels) - 1)
+        ranks = np.where(left[:, None] > inside, texts.levels[near] * STEP + inside, LEVELS * STEP)
+        ranks.sort(axis=1)  # by level within a stretch of a text; what lies behind its end comes last
+        ranks = ranks.ravel()
+        place = np.flatnonzero(ranks < LEVELS * STEP)
+        cell, (level, byte) = place // STEP, np.divmod(ranks[place], STEP)
+        at, runs = first[cell] + byte, cell * LEVELS + level
+        odds, lengths = outcomes(texts.symbols[at], [slot[at] for slot in texts.slots], model)
+        heads = np.flatnonzero(np.diff(runs, prepend=-1))
+        step, group = np.divmod(runs[heads], count * LEVELS)
+        begins = np.append((np.cumsum(lengths) - lengths)[heads], odds.shape[1])
+        groups = order[group // LEVELS] * LEVELS + group % LEVELS
+        yield Decisions(odds, begins, groups, np.append(np.flatnonzero(np.diff(step, prepend=-1)), len(heads)))
+        done += len(ends) * STEP
 
 
 def text_scores(block: Block, model: Model) -> np.ndarray:
@@ -233,18 +332,31 @@ def text_scores(block: Block, model: Model) -> np.ndarray:
     weights that the text has for the present level of knowledge.  After every few bytes the
     weights follow the slope of their coding cost, in all texts of the block at once, so they are
     refined as the text goes on, and only by what came before."""
-    odds, begins, groups, steps = decisions(block, model)
-    count, sizes = len(block.starts) - 1, np.diff(begins)
-    weights, mixed = np.tile(model.weights, count), np.empty(odds.shape[1], np.float32)
-    for first, last in zip(steps, steps[1:], strict=False):
-        low, high, group = begins[first], begins[last], groups[first:last]
-        x, own = odds[:, low:high], weights[:, group]
-        now = (np.repeat(own, sizes[first:last], axis=1) * x).sum(0)
-        now = np.minimum(np.maximum(now, -15), 15, out=mixed[low:high])
-        slope = np.add.reduceat(x / (1 + np.exp(now)), begins[first:last] - low, axis=1)
-        weights[:, group] = own + np.minimum(np.maximum(RATE * slope, -0.2), 0.2)
-    costs = np.add.reduceat(np.log1p(np.exp(-mixed)), begins[:-1])
-    return -np.bincount(groups // LEVELS, costs, count) / np.log(10)
+    count = len(block.starts) - 1
+    weights, total = np.tile(model.weights, count), np.zeros(count)
+    for odds, begins, groups, steps in decisions(with_contexts(block, model), model):
+        own = np.repeat(groups, np.diff(begins))
+        mixed = np.empty(len(own), np.float32)
+        edges, cuts = begins[steps].tolist(), steps.tolist()
+        for low, high, first, last in zip(edges, edges[1:], cuts, cuts[1:], strict=False):
+            x, now = odds[:, low:high], mixed[low:high]
+            parts = weights.take(own[low:high], 1)
+            parts *= x
+            np.add.reduce(parts, 0, out=now)
+            np.maximum(now, -BOUND, out=now)
+            np.minimum(now, BOUND, out=now)
+            against = np.exp(now)
+            against += ONE
+            np.divide(x, against, out=parts)
+            change = np.add.reduceat(parts, begins[first:last] - low, 1)
+            change *= RATE
+            np.maximum(change, -TURN, out=change)
+            np.minimum(change, TURN, out=change)
+            change += weights.take(groups[first:last], 1)
+            weights[:, groups[first:last]] = change
+        costs = np.log1p(np.exp(-mixed))
+        total += np.bincount(groups // LEVELS, np.add.reduceat(costs, begins[:-1]), count)
+    return -total / np.log(10)
 
 
 def first_weights(docs: DataFrame, model: Model) -> np.ndarray:
@@ -254,9 +366,10 @@ def first_weights(docs: DataFrame, model: Model) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=1 << 18):
-            odds, begins, groups, _ = decisions(block, shared.value)
-            level = np.repeat(groups % LEVELS, np.diff(begins))
+        for block in text_blocks(batches, limit=SMALL):
+            symbols, _, slots = contexts(plain(block))
+            odds, lengths = outcomes(symbols, slots, shared.value)
+            level = np.repeat(shared.value.levels[slots[-1]], lengths)
             for number in range(LEVELS):
                 x, weights = odds[:, level == number].astype(float), np.array(START)[:, number]
                 for _ in range(6):
@@ -283,19 +396,22 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for block in text_blocks(batches, limit=1 << 18):
-            found = words(block)
-            place = (found.hashes & np.uint64((1 << CACHE_BITS) - 1)).astype(np.int64)
-            hit = model.tokens[place] == found.hashes
-            count = len(block.rows)
-            rare = np.bincount(found.texts[~hit], minlength=count)
-            offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                block.rows.column("doc_id"), pa.array(text_scores(block, model)), pa.array(found.counts + 1),
-                pa.array(np.bincount(found.texts[hit], minlength=count)),
-                pa.array(np.bincount(found.texts[hit], model.token_logs[place[hit]], count).astype(float)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hashes[~hit].view(np.int64))),
-            ], names=["doc_id", "score", "n_tokens", "known", "logs", "rare"])
+        for large in text_blocks(batches, limit=LARGE, most=10_000):
+            scores, done = text_scores(large, model), 0
+            for block in text_blocks([large.rows], limit=SMALL):
+                found = words(block)
+                place = (found.hashes & np.uint64((1 << CACHE_BITS) - 1)).astype(np.int64)
+                hit = model.tokens[place] == found.hashes
+                count = len(block.rows)
+                rare = np.bincount(found.texts[~hit], minlength=count)
+                offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    block.rows.column("doc_id"), pa.array(scores[done:done + count]), pa.array(found.counts + 1),
+                    pa.array(np.bincount(found.texts[hit], minlength=count)),
+                    pa.array(np.bincount(found.texts[hit], model.token_logs[place[hit]], count).astype(float)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hashes[~hit].view(np.int64))),
+                ], names=["doc_id", "score", "n_tokens", "known", "logs", "rare"])
+                done += count
 
     return docs.select("doc_id", "text").mapInArrow(
         score, "doc_id long, score double, n_tokens long, known long, logs double, rare array<long>")

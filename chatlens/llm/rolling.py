@@ -26,9 +26,9 @@ class Block(NamedTuple):
     starts: np.ndarray
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[Block]:
-    """Whole texts in blocks of about ``limit`` bytes; a longer text is a block of its own."""
-    for rows in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 20, most: int = 1000) -> Iterator[Block]:
+    """Whole texts in blocks of about ``limit`` bytes and ``most`` rows; a longer text is a block of its own."""
+    for rows in (batch.slice(start, most) for batch in batches for start in range(0, len(batch), most)):
         texts = pc.fill_null(rows.column(column), "").cast(pa.large_binary())
         _, offsets, data = texts.buffers()
         ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]

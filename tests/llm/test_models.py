@@ -112,3 +112,31 @@ def test_weights_are_learnt_and_follow_short_texts(spark, monkeypatch):
     assert total(learnt) > total(model) and followed > total(model)
     none = context_mixing.first_weights(made.limit(0), model)
     assert np.array_equal(none, np.array(context_mixing.START, np.float32))
+
+
+def mixed_alone(block, model):
+    """The score of a block's only text, one decision after the other."""
+    symbols, _, slots = context_mixing.contexts(context_mixing.plain(block))
+    odds, lengths = context_mixing.outcomes(symbols, slots, model)
+    levels, weights, cost = np.repeat(model.levels[slots[-1]], lengths), model.weights.astype(float), 0.0
+    stretch = np.repeat(np.arange(len(symbols)) // context_mixing.STEP, lengths)
+    for number in range(stretch[-1] + 1):
+        slope = np.zeros_like(weights)
+        for i in np.flatnonzero(stretch == number):
+            mix = np.clip(weights[:, levels[i]] @ odds[:, i], -15, 15)
+            cost += np.log1p(np.exp(-mix))
+            slope[:, levels[i]] += odds[:, i] / (1 + np.exp(mix))
+        weights += np.clip(context_mixing.RATE * slope, -0.2, 0.2)
+    return -cost / np.log(10)
+
+
+def test_texts_of_a_large_block_are_mixed_side_by_side(spark):
+    made = docs(spark).where("doc_id <> 9").select("doc_id", "text")
+    model = context_mixing.fit(context_mixing.corpus_counts(made.where("doc_id % 2 = 0")))
+    batches = made.toArrow().combine_chunks().to_batches()
+    block, = text_blocks(batches, limit=context_mixing.LARGE)
+    alone = [mixed_alone(single, model) for single in text_blocks(batches, most=1)]
+    assert np.allclose(context_mixing.text_scores(block, model), alone, rtol=1e-5)
+    texts = context_mixing.with_contexts(block, model)
+    stretches = sum(len(part.steps) - 1 for part in context_mixing.decisions(texts, model))
+    assert stretches == -(-texts.sizes.max() // context_mixing.STEP)
